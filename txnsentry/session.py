@@ -79,3 +79,14 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
+
+    Used where a table feeds many joins or an iteration: it cuts the lineage
+    (a lost executor recomputes from the stored copy, not from the sources)
+    and keeps plans small.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
