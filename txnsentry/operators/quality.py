@@ -14,7 +14,10 @@ from txnsentry.operators.gold import as_of_timestamp, ts_literal
 from txnsentry.sources.schemas import SOURCE_SCHEMAS
 
 # Columns the source schema allows to be NULL; every other column is NOT NULL.
-NULLABLE_COLUMNS = ("phone", "city", "closed_at", "to_account_id", "merchant_id", "flag_reason")
+# (merchant_id is optional on a transaction but is the merchant table's key.)
+NULLABLE_COLUMNS = (("dim_customer", "phone"), ("dim_merchant", "city"), ("dim_account", "closed_at"),
+                    ("fact_transaction", "to_account_id"), ("fact_transaction", "merchant_id"),
+                    ("fact_transaction", "flag_reason"))
 
 PRIMARY_KEYS = {"dim_customer": "customer_id", "dim_merchant": "merchant_id", "dim_account": "account_id",
                 "fact_transaction": "txn_id"}
@@ -70,7 +73,7 @@ def check_constraints(sources: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table, df in sources.items():
         cols = [c for c in SOURCE_SCHEMAS[table].fieldNames()]
-        checks = [("not_null", c, F.col(c).isNull()) for c in cols if c not in NULLABLE_COLUMNS]
+        checks = [("not_null", c, F.col(c).isNull()) for c in cols if (table, c) not in NULLABLE_COLUMNS]
         checks += [("enum", c, ~F.col(c).isin(*allowed)) for t, c, allowed in ENUMS if t == table]
         checks += [("length", c, F.length(c) > MAX_LENGTHS[c]) for c in cols if c in MAX_LENGTHS]
         if table == "fact_transaction":
