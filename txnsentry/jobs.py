@@ -10,13 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnsentry.operators import detectors, graph as graph_ops, paths, quality, reports
-from txnsentry.operators.feed import feed_rejects as _feed_rejects
+from txnsentry.operators.feed import feed_rejects as _feed_rejects, valid_messages
 from txnsentry.operators.gold import Gold, account_activity as _account_activity, build_gold_tables
 from txnsentry.operators.graph import Graph, build_graph
 from txnsentry.operators.silver import Silver, build_silver_tables, silver_rejects as _silver_rejects
-from txnsentry.session import fresh_work_dir
-from txnsentry.sources.layers import write_layer, read_layer
-from txnsentry.sources.tables import read_sources, read_table
+from txnsentry.operators.upsert import merge_increment
+from txnsentry.plans import assistant, catalog, pipeline
+from txnsentry.plans.catalog import register_views
+from txnsentry.session import fresh_work_dir, materialize
+from txnsentry.sources import responses
+from txnsentry.sources.layers import read_layer, write_layer
+from txnsentry.sources.tables import read_sources, read_table, table_glob
+from txnsentry.streaming import ingest, velocity
+from txnsentry.streaming.ingest import read_feed_stream
 
 
 def silver_tables(spark: SparkSession, folder: str) -> Silver:
@@ -263,3 +269,115 @@ def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_work_dir(spark, "feed_rejects")
     write_layer(rejects, path)
     return read_layer(spark, path)
+
+
+# Assistant logs.
+
+def parse_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    return responses.parse_envelopes(read_table(spark, folder, "assistant_responses"))
+
+
+def flatten_graph_results(spark: SparkSession, folder: str) -> DataFrame:
+    return responses.flatten_graph_results(read_table(spark, folder, "graph_responses"))
+
+
+def register_all_views(spark: SparkSession, folder: str, cached: bool = False) -> Graph:
+    """Expose silver, gold and graph tables by name; returns the graph.
+
+    With ``cached``, each layer is persisted before the next is built from it,
+    so many queries over the views do not each re-derive the tables.
+    """
+    def keep(df: DataFrame) -> DataFrame:
+        return df.persist() if cached else df
+
+    s = Silver(*(keep(df) for df in silver_tables(spark, folder).as_dict().values()))
+    g = build_gold_tables(s.transaction, s.customer, s.account, s.merchant)
+    g = Gold(*(keep(df) for df in g.as_dict().values()))
+    graph = build_graph(g.customer_features, g.account_features, g.transaction_pairs, g.merchant_risk)
+    graph = Graph(*(keep(df) for df in graph.as_dict().values()))
+    register_views({**s.as_dict(), **g.as_dict(), **graph.as_dict()})
+    return graph
+
+
+# A question the analysts ask often: transaction count and amount per sender country.
+DEFAULT_SQL = ("SELECT from_country, COUNT(*) AS txn_count, SUM(amount) AS total_amount "
+               "FROM silver_transaction GROUP BY from_country")
+
+
+def run_sql(spark: SparkSession, folder: str, text: str = DEFAULT_SQL) -> DataFrame:
+    register_all_views(spark, folder)
+    return catalog.run_sql(spark, text)
+
+
+def answer_logged_questions(spark: SparkSession, folder: str) -> DataFrame:
+    graph = register_all_views(spark, folder, cached=True)
+    return assistant.answer_logged_questions(read_table(spark, folder, "assistant_responses"), graph)
+
+
+# Transaction-level graph and incremental merge.
+
+def transaction_graph(spark: SparkSession, folder: str) -> DataFrame:
+    s = silver_tables(spark, folder)
+    return graph_ops.transaction_graph(s.account, s.transaction)
+
+
+def merge_transaction_increment(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the feed's valid messages into fact_transaction, written to a new path and read back."""
+    current = read_table(spark, folder, "fact_transaction")
+    batch = valid_messages(read_table(spark, folder, "txn_feed"))
+    path = fresh_work_dir(spark, "merged_transactions")
+    write_layer(merge_increment(current, batch), path)
+    return read_layer(spark, path)
+
+
+# Layered refresh.
+
+def _sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return read_sources(spark, folder).as_dict()
+
+
+def ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    return pipeline.ingest_bronze(spark, _sources(spark, folder), fresh_work_dir(spark, "layers"))
+
+
+def build_silver(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_work_dir(spark, "layers")
+    pipeline.ingest_bronze(spark, _sources(spark, folder), root)
+    return pipeline.build_silver(spark, root)
+
+
+def build_gold(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_work_dir(spark, "layers")
+    pipeline.ingest_bronze(spark, _sources(spark, folder), root)
+    pipeline.build_silver(spark, root)
+    return pipeline.build_gold(spark, root)
+
+
+def export_graph(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_work_dir(spark, "layers")
+    pipeline.ingest_bronze(spark, _sources(spark, folder), root)
+    pipeline.build_silver(spark, root)
+    pipeline.build_gold(spark, root)
+    return pipeline.export_graph(spark, root)
+
+
+def refresh_all_layers(spark: SparkSession, folder: str) -> DataFrame:
+    return pipeline.refresh_all_layers(spark, _sources(spark, folder), fresh_work_dir(spark, "layers"))
+
+
+# Streams over the feed (run to completion of the available input).
+
+def stream_ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    s = silver_tables(spark, folder)
+    root = fresh_work_dir(spark, "stream_ingest")
+    accounts, merchants = materialize(s.account), materialize(s.merchant)
+    feed = read_feed_stream(spark, table_glob(folder, "txn_feed"))
+    ingest.stream_ingest(feed, accounts, merchants, root).awaitTermination()
+    return ingest.read_ingested(spark, root)
+
+
+def stream_velocity_windows(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_work_dir(spark, "stream_velocity")
+    feed = read_feed_stream(spark, table_glob(folder, "txn_feed"))
+    velocity.stream_velocity(feed, root).awaitTermination()
+    return velocity.read_windows(spark, root)

@@ -195,3 +195,21 @@ def cross_border_flows(g: Graph, limit: int | None = 25) -> DataFrame:
                    "receiver_country", F.col("to_account_id").alias("to_account"), "total_amount", "txn_count",
                    F.col("has_flagged_txn").alias("has_flag")))
     return top_k(out, [F.desc("total_amount"), "from_account", "to_account"], limit)
+
+
+def transaction_graph(accounts: DataFrame, txn: DataFrame) -> DataFrame:
+    """Transaction-level edges: relationship, src_id, dst_id, since.
+
+    OWNS links a customer to each account (since = opened_at); SENT links the
+    sending account to the transaction; RECEIVED_BY and AT_MERCHANT link the
+    transaction to its receiver and merchant when present, unknown ids kept.
+    """
+    no_time = F.lit(None).cast("timestamp")
+    owns = accounts.select(F.lit("OWNS").alias("relationship"), F.col("customer_id").alias("src_id"),
+                           F.col("account_id").alias("dst_id"), F.col("opened_at").alias("since"))
+    sent = txn.select(F.lit("SENT"), F.col("from_account_id"), F.col("txn_id"), no_time)
+    received = txn.filter(F.col("to_account_id").isNotNull()).select(
+        F.lit("RECEIVED_BY"), F.col("txn_id"), F.col("to_account_id"), no_time)
+    at_merchant = txn.filter(F.col("merchant_id").isNotNull()).select(
+        F.lit("AT_MERCHANT"), F.col("txn_id"), F.col("merchant_id"), no_time)
+    return owns.unionAll(sent).unionAll(received).unionAll(at_merchant)

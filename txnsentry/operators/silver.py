@@ -72,10 +72,14 @@ def dedup_transactions(txn: DataFrame) -> DataFrame:
                       tiebreak=list(TXN_TIEBREAK))
 
 
-def silver_transaction(txn: DataFrame, accounts: DataFrame, merchants: DataFrame) -> DataFrame:
-    base = dedup_transactions(drop_lineage(txn)).filter(F.col("amount") > 0)
-    source_cols = base.columns
+def enrich_transactions(base: DataFrame, accounts: DataFrame, merchants: DataFrame,
+                        keep: tuple[str, ...] = ()) -> DataFrame:
+    """Sender (inner), receiver and merchant (left) attributes plus derived time, country and size columns.
 
+    ``keep`` names extra columns of ``base`` to carry through after the
+    transaction columns.
+    """
+    source_cols = [c for c in base.columns if c not in keep]
     senders = accounts.select(F.col("account_id").alias("from_account_id"),
                               F.col("customer_id").alias("from_customer_id"),
                               F.col("customer_name").alias("from_customer_name"),
@@ -97,7 +101,7 @@ def silver_transaction(txn: DataFrame, accounts: DataFrame, merchants: DataFrame
 
     ts = F.col("txn_timestamp")
     return df.select(
-        *source_cols,
+        *source_cols, *keep,
         "from_customer_id", "from_customer_name", "from_country", "from_account_type", "to_country",
         "merchant_name", "merchant_category", "merchant_country", "merchant_risk_tier",
         F.hour(ts).alias("hour_of_day"),
@@ -108,6 +112,11 @@ def silver_transaction(txn: DataFrame, accounts: DataFrame, merchants: DataFrame
     )
 
 
+def silver_transaction(txn: DataFrame, accounts: DataFrame, merchants: DataFrame) -> DataFrame:
+    base = dedup_transactions(drop_lineage(txn)).filter(F.col("amount") > 0)
+    return enrich_transactions(base, accounts, merchants)
+
+
 @dataclass(frozen=True)
 class Silver:
     customer: DataFrame

@@ -15,6 +15,11 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def table_glob(folder: str, name: str) -> str:
+    """A path pattern matching exactly the table's file; file streams need a pattern or a folder."""
+    return os.path.join(folder, "{" + f"{name}.parquet" + "}")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan ``<folder>/<name>.parquet`` with its declared schema.
 
