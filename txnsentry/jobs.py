@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnsentry.operators import detectors, graph as graph_ops, paths, quality, reports
+from txnsentry.operators import (associations, centrality, components, detectors, graph as graph_ops, paths, quality,
+                                 reports)
 from txnsentry.operators.feed import feed_rejects as _feed_rejects, valid_messages
-from txnsentry.operators.gold import Gold, account_activity as _account_activity, build_gold_tables
+from txnsentry.operators.gold import (Gold, account_activity as _account_activity,
+                                     approx_customer_distincts as _approx_customer_distincts, build_gold_tables)
 from txnsentry.operators.graph import Graph, build_graph
 from txnsentry.operators.silver import Silver, build_silver_tables, silver_rejects as _silver_rejects
 from txnsentry.operators.upsert import merge_increment
@@ -381,3 +383,33 @@ def stream_velocity_windows(spark: SparkSession, folder: str) -> DataFrame:
     feed = read_feed_stream(spark, table_glob(folder, "txn_feed"))
     velocity.stream_velocity(feed, root).awaitTermination()
     return velocity.read_windows(spark, root)
+
+
+# Graph extensions.
+
+def associated_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return associations.associated_customers(silver_tables(spark, folder).customer)
+
+
+def merchant_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return associations.merchant_overlap(silver_tables(spark, folder).transaction)
+
+
+def communities(spark: SparkSession, folder: str) -> DataFrame:
+    g = graph_tables(spark, folder)
+    return components.communities(materialize(g.accounts.select("account_id")), g.transfers)
+
+
+def betweenness(spark: SparkSession, folder: str) -> DataFrame:
+    g = graph_tables(spark, folder)
+    return centrality.betweenness(materialize(g.accounts.select("account_id")), g.transfers)
+
+
+def approx_betweenness(spark: SparkSession, folder: str) -> DataFrame:
+    g = graph_tables(spark, folder)
+    return centrality.approx_betweenness(materialize(g.accounts.select("account_id")), g.transfers)
+
+
+def approx_customer_distincts(spark: SparkSession, folder: str) -> DataFrame:
+    s = silver_tables(spark, folder)
+    return _approx_customer_distincts(s.transaction, s.customer)

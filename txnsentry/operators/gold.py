@@ -195,3 +195,18 @@ def account_activity(txn: DataFrame) -> DataFrame:
         "active_days",
         F.round(F.col("txn_count").cast("decimal(20,0)") / F.col("active_days").cast("decimal(20,0)"), 2)
         .cast("double").alias("avg_daily_txn_count"))
+
+
+def approx_customer_distincts(txn: DataFrame, customers: DataFrame, as_of=None, rsd: float = 0.02) -> DataFrame:
+    """Customer distinct-merchant counts estimated with HyperLogLog++ (relative error about ``rsd``).
+
+    Sketches merge on the map side, so no (customer, merchant) pairs are
+    shuffled; an empty set is estimated as exactly 0.
+    """
+    as_of = as_of_timestamp(as_of)
+    in7 = within(7, as_of)
+    feats = (txn.groupBy(F.col("from_customer_id").alias("customer_id"))
+             .agg(F.count(F.lit(1)).alias("total_txn_count"),
+                  F.approx_count_distinct("merchant_id", rsd).alias("unique_merchants_total"),
+                  F.approx_count_distinct(F.when(in7, F.col("merchant_id")), rsd).alias("unique_merchants_7d")))
+    return feats.join(customers.select("customer_id"), "customer_id", "left_semi")
