@@ -21,10 +21,13 @@ OUTPUT_COLUMNS = ("window_start", "window_end", "from_account_id", "txn_count")
 
 def velocity_windows(feed_stream: DataFrame, window: str = "1 hour", slide: str = "5 minutes",
                      more_than: int = 10, delay: str = "1 hour") -> DataFrame:
+    """Windows above ``more_than``; on a static feed the same counts are computed in one batch."""
     valid = parse_feed(feed_stream).filter(F.col("reject_reason").isNull())
-    once = (valid.select("txn_id", "from_account_id", "txn_timestamp")
-            .withWatermark("txn_timestamp", delay)
-            .dropDuplicatesWithinWatermark(["txn_id"]))
+    rows = valid.select("txn_id", "from_account_id", "txn_timestamp")
+    if feed_stream.isStreaming:
+        once = rows.withWatermark("txn_timestamp", delay).dropDuplicatesWithinWatermark(["txn_id"])
+    else:
+        once = rows.dropDuplicates(["txn_id"])
     counts = (once.groupBy(F.window("txn_timestamp", window, slide).alias("w"), "from_account_id")
               .agg(F.count(F.lit(1)).alias("txn_count")))
     return counts.filter(F.col("txn_count") > more_than).select(
