@@ -7,6 +7,7 @@ collecting it.  Parameters keep their documented defaults.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from txnsentry.operators import (associations, centrality, components, detectors, graph as graph_ops, paths, quality,
@@ -27,18 +28,33 @@ from txnsentry.streaming import ingest, velocity
 from txnsentry.streaming.ingest import read_feed_stream
 
 
-def silver_tables(spark: SparkSession, folder: str) -> Silver:
+def _shared(df: DataFrame) -> DataFrame:
+    """Compute once, reuse in every branch: the cached plan is matched before column pruning."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def silver_tables(spark: SparkSession, folder: str, stored: bool = False) -> Silver:
+    """The silver layer of the extract; ``stored`` keeps it so later joins reuse it instead of rebuilding it."""
     src = read_sources(spark, folder)
-    return build_silver_tables(src.customer, src.merchant, src.account, src.transaction)
+    s = build_silver_tables(src.customer, src.merchant, src.account, src.transaction)
+    return Silver(*(_shared(df) for df in s.as_dict().values())) if stored else s
 
 
-def gold_tables(spark: SparkSession, folder: str, as_of=None) -> tuple[Silver, Gold]:
-    s = silver_tables(spark, folder)
-    return s, build_gold_tables(s.transaction, s.customer, s.account, s.merchant, as_of)
+def gold_tables(spark: SparkSession, folder: str, as_of=None, stored: bool = False) -> tuple[Silver, Gold]:
+    """Silver and gold; ``stored`` writes each layer once before the next reads it.
+
+    Jobs that read one gold table keep the single pass from the sources;
+    jobs that join several layers (the graph, the detectors) keep them so the
+    silver subtree is not rebuilt in every branch of the plan.
+    """
+    s = silver_tables(spark, folder, stored=stored)
+    g = build_gold_tables(s.transaction, s.customer, s.account, s.merchant, as_of)
+    return s, (Gold(*(_shared(df) for df in g.as_dict().values())) if stored else g)
 
 
 def graph_tables(spark: SparkSession, folder: str, as_of=None) -> Graph:
-    _, g = gold_tables(spark, folder, as_of)
+    """The graph built from stored gold tables, as an export would."""
+    _, g = gold_tables(spark, folder, as_of, stored=True)
     return build_graph(g.customer_features, g.account_features, g.transaction_pairs, g.merchant_risk)
 
 
@@ -183,7 +199,7 @@ def high_risk_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _alerts(spark: SparkSession, folder: str) -> tuple[Silver, DataFrame]:
-    s, g = gold_tables(spark, folder)
+    s, g = gold_tables(spark, folder, stored=True)
     graph = build_graph(g.customer_features, g.account_features, g.transaction_pairs, g.merchant_risk)
     return s, detectors.fraud_alerts(s.transaction, s.account, graph)
 

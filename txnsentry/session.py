@@ -83,11 +83,14 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and continue from it.
 
     Used where a table feeds many joins or an iteration: it cuts the lineage
-    (a lost executor recomputes from the stored copy, not from the sources)
-    and keeps plans small.
+    (a lost executor re-reads the stored table instead of recomputing from the
+    sources), keeps plans small, and the read-back still prunes columns and
+    pushes filters into the scan.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), f"stage-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
