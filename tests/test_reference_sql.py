@@ -37,6 +37,7 @@ CASES = {
     "merchant_hotspots": graph_sql.MERCHANT_HOTSPOTS_SQL,
     "cross_border_flows": graph_sql.CROSS_BORDER_FLOWS_SQL,
     "cluster_stats": graph_sql.CLUSTER_STATS_SQL,
+    "neighbourhood_sizes": graph_sql.NEIGHBOURHOOD_SIZES_SQL,
     "cycles": graph_sql.CYCLES_SQL,
     "velocity_spikes": detectors_sql.VELOCITY_SPIKES_SQL,
     "structuring": detectors_sql.STRUCTURING_SQL,

@@ -429,3 +429,11 @@ def approx_betweenness(spark: SparkSession, folder: str) -> DataFrame:
 def approx_customer_distincts(spark: SparkSession, folder: str) -> DataFrame:
     s = silver_tables(spark, folder)
     return _approx_customer_distincts(s.transaction, s.customer)
+
+
+def neighbourhood_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account node, the distinct accounts within three undirected hops (the rows behind cluster_stats)."""
+    g = graph_tables(spark, folder)
+    return paths.neighbourhood_sizes(materialize(g.accounts.select("account_id")),
+                                     materialize(g.transfers.select("from_account_id", "to_account_id",
+                                                                    "total_amount", "txn_count")))

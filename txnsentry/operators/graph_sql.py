@@ -181,16 +181,7 @@ ORDER BY total_amount DESC, from_account, to_account
 LIMIT 25
 """)
 
-CLUSTER_STATS_SQL = with_graph("""
-SELECT CAST(min(size) AS BIGINT) AS min_cluster, CAST(max(size) AS BIGINT) AS max_cluster,
-       avg(size) AS avg_cluster, CAST(count(*) AS BIGINT) AS total_accounts
-FROM (
-  SELECT a.account_id,
-         (SELECT count(*) FROM reach r WHERE r.root = a.account_id)
-         + CASE WHEN a.account_id IN (SELECT account_id FROM closes) THEN 1 ELSE 0 END AS size
-  FROM account_nodes a
-)
-""", """
+CLUSTER_CTES = """
 adj AS (
   SELECT DISTINCT from_account_id AS node, to_account_id AS nbr FROM transfer_edges
   WHERE from_account_id <> to_account_id
@@ -216,7 +207,25 @@ closes AS (
   SELECT a1.node FROM adj a1 JOIN adj a2 ON a1.nbr = a2.node JOIN adj a3 ON a2.nbr = a3.node
   WHERE a3.nbr = a1.node AND a1.node <> a2.nbr
 )
-""")
+"""
+
+CLUSTER_STATS_SQL = with_graph("""
+SELECT CAST(min(size) AS BIGINT) AS min_cluster, CAST(max(size) AS BIGINT) AS max_cluster,
+       avg(size) AS avg_cluster, CAST(count(*) AS BIGINT) AS total_accounts
+FROM (
+  SELECT a.account_id,
+         (SELECT count(*) FROM reach r WHERE r.root = a.account_id)
+         + CASE WHEN a.account_id IN (SELECT account_id FROM closes) THEN 1 ELSE 0 END AS size
+  FROM account_nodes a
+)
+""", CLUSTER_CTES)
+
+NEIGHBOURHOOD_SIZES_SQL = with_graph("""
+SELECT a.account_id,
+       CAST((SELECT count(*) FROM reach r WHERE r.root = a.account_id)
+            + CASE WHEN a.account_id IN (SELECT account_id FROM closes) THEN 1 ELSE 0 END AS BIGINT) AS cluster_size
+FROM account_nodes a
+""", CLUSTER_CTES)
 
 CYCLES_SQL = "WITH RECURSIVE" + with_graph("""
 SELECT CAST(len AS INTEGER) AS cycle_length, accounts, amt AS total_amount, cnt AS txn_count FROM closed
