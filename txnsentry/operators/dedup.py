@@ -47,6 +47,23 @@ def keep_first(df: DataFrame, keys: Sequence[str], ranking: Sequence[Column],
     return best.select(*[F.col(f"__best.`{c}`").alias(c) for c in cols])
 
 
+def keep_first_by_id(df: DataFrame, keys: Sequence[str], ranking: Sequence[Column], id_col: str) -> DataFrame:
+    """As ``keep_first`` with ``id_col`` as the tie-break, for tables whose ids are unique.
+
+    The winner of each group is chosen from the keys, the ranking and the id
+    alone, and the winning rows are fetched back with a semi-join on the id,
+    so columns the caller never uses are pruned from the scan.
+    """
+    order = [r.alias(f"__r{i}") for i, r in enumerate(ranking)]
+    packed = F.struct(*order, F.col(f"`{id_col}`").alias("__id"))
+    key_cols = [F.col(f"`{k}`").alias(f"__k{i}") for i, k in enumerate(keys)]
+    winners = (df.select(*key_cols, packed.alias("__best"))
+               .groupBy(*[f"__k{i}" for i in range(len(keys))])
+               .agg(F.min("__best").alias("__best"))
+               .select(F.col("__best.__id").alias(id_col)))
+    return df.join(winners, id_col, "left_semi")
+
+
 def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One arbitrary row per key (Spark's own choice)."""
     return df.dropDuplicates(list(keys))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from txnsentry.functions.cleaning import (ACCOUNT_STATUSES, MERCHANT_TIERS, amount_bucket, clamp,
                                           is_international, lower_trimmed, spread_null_key, upper_trimmed,
                                           valid_email)
-from txnsentry.operators.dedup import drop_lineage, keep_first, largest_first, newest_first
+from txnsentry.operators.dedup import drop_lineage, keep_first, keep_first_by_id, largest_first, newest_first
 
 CUSTOMER_REQUIRED = ("name", "email", "country")
 RISK_SCORE_RANGE = (0.0, 100.0)
@@ -29,7 +29,7 @@ TXN_TIEBREAK = ("from_account_id", "to_account_id", "merchant_id", "currency", "
 
 def dedup_customers(customer: DataFrame) -> DataFrame:
     """Newest ``created_at`` per raw email (case and spaces matter, NULL times last)."""
-    return keep_first(customer, ["email"], newest_first("created_at"), tiebreak=["customer_id"])
+    return keep_first_by_id(customer, ["email"], newest_first("created_at"), "customer_id")
 
 
 def silver_customer(customer: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def normalize_merchants(merchant: DataFrame) -> DataFrame:
 
 def silver_merchant(merchant: DataFrame) -> DataFrame:
     df = normalize_merchants(merchant).filter(F.col("risk_tier").isin(*MERCHANT_TIERS))
-    return keep_first(df, ["name", "country"], newest_first("created_at"), tiebreak=["merchant_id"])
+    return keep_first_by_id(df, ["name", "country"], newest_first("created_at"), "merchant_id")
 
 
 def normalize_accounts(account: DataFrame) -> DataFrame:
