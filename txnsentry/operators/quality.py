@@ -115,14 +115,21 @@ UNIQUE_CHECKED = (("dim_customer", "customer_id"), ("dim_customer", "email"), ("
                   ("dim_account", "account_id"), ("fact_transaction", "txn_id"))
 
 
+def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Key values (all non-NULL) that occur in more than one row, with their count."""
+    present = df
+    for k in keys:
+        present = present.filter(F.col(k).isNotNull())
+    return present.groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences")).filter(F.col("occurrences") > 1)
+
+
 def check_unique(sources: dict[str, DataFrame]) -> DataFrame:
     """Non-NULL values occurring in more than one row of a column that must be unique."""
     out = None
     for table, col in UNIQUE_CHECKED:
-        dups = (sources[table].filter(F.col(col).isNotNull()).groupBy(col)
-                .agg(F.count(F.lit(1)).alias("occurrences")).filter(F.col("occurrences") > 1)
-                .select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                        F.col(col).cast("string").alias("key_value"), "occurrences"))
+        dups = duplicate_keys(sources[table], [col]).select(
+            F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
+            F.col(col).cast("string").alias("key_value"), "occurrences")
         out = dups if out is None else out.unionByName(dups)
     return out
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnsentry.operators.cleaning import preview
 from txnsentry.operators.graph import top_k
 
 
@@ -52,8 +53,8 @@ def volume_by_country(txn: DataFrame) -> DataFrame:
 
 def derived_sample(txn: DataFrame, n: int = 10) -> DataFrame:
     """Any ``n`` enriched transactions with their derived columns, for inspection."""
-    return txn.select("txn_id", "amount", "amount_bucket", "hour_of_day", "day_of_week", "is_international",
-                      "from_customer_name", "merchant_name").limit(n)
+    return preview(txn.select("txn_id", "amount", "amount_bucket", "hour_of_day", "day_of_week",
+                              "is_international", "from_customer_name", "merchant_name"), n)
 
 
 def metric_alerts(previous: DataFrame, current: DataFrame, key: str = "merchant_id", metric: str = "flag_rate",

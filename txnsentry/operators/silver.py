@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnsentry.functions.cleaning import (ACCOUNT_STATUSES, MERCHANT_TIERS, amount_bucket, clamp,
-                                          is_international, lower_trimmed, spread_null_key, upper_trimmed,
-                                          valid_email)
+                                          is_international, spread_null_key, upper_trimmed, valid_email)
+from txnsentry.operators.cleaning import (keep_enum, normalize, positive_amount, project, repair_status,
+                                          require_not_null, time_parts)
 from txnsentry.operators.dedup import drop_lineage, keep_first, keep_first_by_id, largest_first, newest_first
 
 CUSTOMER_REQUIRED = ("name", "email", "country")
@@ -33,36 +34,29 @@ def dedup_customers(customer: DataFrame) -> DataFrame:
 
 
 def silver_customer(customer: DataFrame) -> DataFrame:
-    df = dedup_customers(drop_lineage(customer))
-    return (df.filter(valid_email("email"))
-            .withColumn("country", upper_trimmed("country"))
-            .na.drop(subset=list(CUSTOMER_REQUIRED))
-            .withColumn("risk_score", clamp("risk_score", *RISK_SCORE_RANGE)))
+    df = dedup_customers(drop_lineage(customer)).filter(valid_email("email"))
+    df = require_not_null(normalize(df, upper=["country"]), CUSTOMER_REQUIRED)
+    return df.withColumn("risk_score", clamp("risk_score", *RISK_SCORE_RANGE))
 
 
 def normalize_merchants(merchant: DataFrame) -> DataFrame:
-    return (drop_lineage(merchant)
-            .withColumn("category", lower_trimmed("category"))
-            .withColumn("risk_tier", lower_trimmed("risk_tier"))
-            .withColumn("country", upper_trimmed("country")))
+    return normalize(drop_lineage(merchant), upper=["country"], lower=["category", "risk_tier"])
 
 
 def silver_merchant(merchant: DataFrame) -> DataFrame:
-    df = normalize_merchants(merchant).filter(F.col("risk_tier").isin(*MERCHANT_TIERS))
+    df = keep_enum(normalize_merchants(merchant), "risk_tier", MERCHANT_TIERS)
     return keep_first_by_id(df, ["name", "country"], newest_first("created_at"), "merchant_id")
 
 
 def normalize_accounts(account: DataFrame) -> DataFrame:
-    return drop_lineage(account).withColumn("status", lower_trimmed("status"))
+    return normalize(drop_lineage(account), lower=["status"])
 
 
 def silver_account(account: DataFrame, customers: DataFrame) -> DataFrame:
     """Valid status, closed-without-date repaired to active, owner name and country attached."""
-    df = normalize_accounts(account).filter(F.col("status").isin(*ACCOUNT_STATUSES))
-    df = df.withColumn("status", F.when((F.col("status") == "closed") & F.col("closed_at").isNull(), "active")
-                       .otherwise(F.col("status")))
-    owners = customers.select("customer_id", F.col("name").alias("customer_name"),
-                              F.col("country").alias("customer_country"))
+    df = repair_status(keep_enum(normalize_accounts(account), "status", ACCOUNT_STATUSES))
+    owners = project(customers, {"customer_id": "customer_id", "customer_name": "name",
+                                 "customer_country": "country"})
     return df.join(owners, "customer_id", "inner").select(*df.columns, "customer_name", "customer_country")
 
 
@@ -99,21 +93,18 @@ def enrich_transactions(base: DataFrame, accounts: DataFrame, merchants: DataFra
           .join(receivers, "__to_key", "left")
           .join(payees, "__m_key", "left"))
 
-    ts = F.col("txn_timestamp")
-    return df.select(
+    return time_parts(df).select(
         *source_cols, *keep,
         "from_customer_id", "from_customer_name", "from_country", "from_account_type", "to_country",
         "merchant_name", "merchant_category", "merchant_country", "merchant_risk_tier",
-        F.hour(ts).alias("hour_of_day"),
-        F.dayofweek(ts).alias("day_of_week"),
-        F.to_date(ts).alias("txn_date"),
+        "hour_of_day", "day_of_week", "txn_date",
         is_international("from_country", "merchant_country", "to_country").alias("is_international"),
         amount_bucket("amount").alias("amount_bucket"),
     )
 
 
 def silver_transaction(txn: DataFrame, accounts: DataFrame, merchants: DataFrame) -> DataFrame:
-    base = dedup_transactions(drop_lineage(txn)).filter(F.col("amount") > 0)
+    base = positive_amount(dedup_transactions(drop_lineage(txn)))
     return enrich_transactions(base, accounts, merchants)
 
 
