@@ -55,9 +55,13 @@ def _edge_view(edges: DataFrame, src: str, dst: str, suffix: str) -> DataFrame:
                         F.col("txn_count").alias(f"cnt{suffix}"))
 
 
-def rings_3(g, limit: int | None = 20) -> DataFrame:
-    """Directed rings node_1 -> node_2 -> node_3 -> node_1 with node_1 < node_2 < node_3."""
-    edges = _edges(g, stored=True)
+def rings_3(g, limit: int | None = 20, store_edges: bool = True) -> DataFrame:
+    """Directed rings node_1 -> node_2 -> node_3 -> node_1 with node_1 < node_2 < node_3.
+
+    ``store_edges`` writes the edge table once before its several joins; pass
+    False when the edges are already a stored table.
+    """
+    edges = _edges(g, stored=store_edges)
     t = triangles(edges)
     out = (t.join(_edge_view(edges, "x", "y", "1"), ["x", "y"])
            .join(_edge_view(edges, "y", "z", "2"), ["y", "z"])
@@ -84,13 +88,13 @@ def rings_4(g, limit: int | None = 20) -> DataFrame:
     return top_k(out, [F.desc("ring_total_amount"), "node_1", "node_2", "node_3", "node_4"], limit)
 
 
-def ring_rotations(g, limit: int | None = 20) -> DataFrame:
+def ring_rotations(g, limit: int | None = 20, store_edges: bool = True) -> DataFrame:
     """Closed three-edge walks a1 -> a2 -> a3 -> a1 over three distinct edges with a1 != a2 != a3.
 
     Every directed triangle appears once per starting account; a self-loop on
     a1 plus a reciprocal pair (a1, a2) gives the walk (a1, a2, a1).
     """
-    edges = _edges(g, stored=True)
+    edges = _edges(g, stored=store_edges)
     pair = edges.select(F.col(SRC).alias("s"), F.col(DST).alias("d"))
     t = triangles(edges)
 
@@ -114,7 +118,7 @@ def ring_rotations(g, limit: int | None = 20) -> DataFrame:
     return top_k(out, ["account_1", "account_2", "account_3"], limit)
 
 
-def cycles(g, min_len: int = 3, max_len: int = 5) -> DataFrame:
+def cycles(g, min_len: int = 3, max_len: int = 5, store_edges: bool = True) -> DataFrame:
     """Every simple directed cycle with min_len..max_len accounts, once, smallest id first.
 
     Paths grow one edge per step from their smallest account, only through
@@ -122,7 +126,7 @@ def cycles(g, min_len: int = 3, max_len: int = 5) -> DataFrame:
     """
     if not 2 <= min_len <= max_len <= 6:
         raise ValueError("cycle lengths must satisfy 2 <= min_len <= max_len <= 6")
-    edges = _edges(g, stored=True).filter(F.col(SRC) != F.col(DST))
+    edges = _edges(g, stored=store_edges).filter(F.col(SRC) != F.col(DST))
     e = edges.select(F.col(SRC).alias("last"), F.col(DST).alias("nxt"), F.col("total_amount").alias("e_amt"),
                      F.col("txn_count").alias("e_cnt"))
     close = edges.select(F.col(SRC).alias("last"), F.col(DST).alias("start"), F.col("total_amount").alias("c_amt"),
@@ -193,8 +197,10 @@ def neighbourhood_sizes(accounts: DataFrame, edges: DataFrame, hops: int = 3, ch
                     .cast("bigint").alias("cluster_size")))
 
 
-def cluster_stats(g: Graph, hops: int = 3) -> DataFrame:
-    sizes = neighbourhood_sizes(materialize(g.accounts.select("account_id")), _edges(g, stored=True), hops)
+def cluster_stats(g: Graph, hops: int = 3, store_edges: bool = True) -> DataFrame:
+    accounts = g.accounts.select("account_id")
+    sizes = neighbourhood_sizes(materialize(accounts) if store_edges else accounts, _edges(g, stored=store_edges),
+                                hops)
     return sizes.agg(F.min("cluster_size").alias("min_cluster"), F.max("cluster_size").alias("max_cluster"),
                      F.avg("cluster_size").alias("avg_cluster"),
                      F.count(F.lit(1)).alias("total_accounts"))

@@ -66,7 +66,28 @@ def _status_row(spark: SparkSession, key: str, query_name: str | None, status: s
     return spark.createDataFrame([(key, query_name, status, error, None)], RESULT_SCHEMA)
 
 
-def _answer(spark: SparkSession, g: Graph, target: str, query: str, key: str) -> DataFrame:
+class _GraphAnswers:
+    """Each graph operator computed once, at the largest limit any question asks of it.
+
+    Rankings are total orders (ids break ties), so a smaller LIMIT is a prefix
+    of the larger answer and is taken from it instead of planning the operator again.
+    """
+
+    def __init__(self, g: Graph, wanted: dict[str, int | None]):
+        self.g = g
+        self.wanted = wanted
+        self.computed: dict[str, DataFrame] = {}
+
+    def result(self, name: str, limit: int | None) -> DataFrame:
+        if name in ("node_counts", "edge_counts"):
+            return getattr(graph_ops, name)(self.g)
+        if name not in self.computed:
+            self.computed[name] = GRAPH_OPERATORS[name](self.g, limit=self.wanted[name]).persist()
+        full = self.computed[name]
+        return full if limit is None or limit == self.wanted[name] else full.limit(limit)
+
+
+def _answer(spark: SparkSession, answers: _GraphAnswers, target: str, query: str, key: str) -> DataFrame:
     if target == "sql":
         if not is_plain_query(query):
             return _status_row(spark, key, None, "refused", "not a single read-only query")
@@ -78,11 +99,7 @@ def _answer(spark: SparkSession, g: Graph, target: str, query: str, key: str) ->
         name, limit = route_graph_query(query)
         if name is None:
             return _status_row(spark, key, None, "unsupported", "no graph operator answers this query")
-        if name == "node_counts":
-            return _rows_as_json(graph_ops.node_counts(g), key, name)
-        if name == "edge_counts":
-            return _rows_as_json(graph_ops.edge_counts(g), key, name)
-        return _rows_as_json(GRAPH_OPERATORS[name](g, limit=limit), key, name)
+        return _rows_as_json(answers.result(name, limit), key, name)
     return _status_row(spark, key, None, "unsupported", f"unknown target {target!r}")
 
 
@@ -97,7 +114,15 @@ def answer_logged_questions(responses: DataFrame, g: Graph) -> DataFrame:
         F.concat_ws("\u0001", F.lower(F.col("target")), F.col("query")), 256))
     distinct = (env.filter(F.col("ok")).select("route_key", F.lower("target").alias("target"), "query")
                 .dropDuplicates(["route_key"]).collect())
-    results = [_answer(spark, g, r.target, r.query, r.route_key) for r in distinct]
+    wanted: dict[str, int | None] = {}
+    for r in distinct:
+        if r.target == "cypher":
+            name, limit = route_graph_query(r.query)
+            if name is not None:
+                prev = wanted.get(name, 0)
+                wanted[name] = None if limit is None or prev is None else max(prev, limit)
+    answers = _GraphAnswers(g, wanted)
+    results = [_answer(spark, answers, r.target, r.query, r.route_key) for r in distinct]
     if results:
         answers = results[0]
         for df in results[1:]:
