@@ -23,7 +23,8 @@ def scale_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "txnsentry-tests", shuffle_partitions=4)
+    session = build_session("local[4]", "txnsentry-tests", shuffle_partitions=4,
+                            extra={"spark.driver.memory": "4g"})
     if not session.conf.get("spark.checkpoint.dir", None):
         root = tempfile.mkdtemp(prefix="txnsentry-tests-")
         session.conf.set("spark.checkpoint.dir", root)

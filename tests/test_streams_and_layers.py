@@ -153,3 +153,18 @@ def test_trailing_counts_split_buckets_match_brute_force(spark):
         want.append((k, t.replace(tzinfo=None), n))
     assert got == sorted(want)
 
+
+
+def test_sketch_neighbourhoods_close_to_exact(spark, sf001):
+    from txnsentry.operators import paths
+
+    from txnsentry.session import materialize
+
+    g = jobs.graph_tables(spark, sf001)
+    accounts = materialize(g.accounts.select("account_id"))
+    edges = materialize(g.transfers)
+    exact = {r.account_id: r.cluster_size for r in paths.neighbourhood_sizes(accounts, edges).collect()}
+    approx = {r.account_id: r.cluster_size for r in paths.approx_neighbourhood_sizes(accounts, edges).collect()}
+    assert set(approx) == set(exact)
+    for a, x in exact.items():
+        assert abs(approx[a] - x) <= max(2, 0.06 * x), (a, x, approx[a])

@@ -437,3 +437,10 @@ def neighbourhood_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return paths.neighbourhood_sizes(materialize(g.accounts.select("account_id")),
                                      materialize(g.transfers.select("from_account_id", "to_account_id",
                                                                     "total_amount", "txn_count")))
+
+
+def approx_neighbourhood_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based estimate of neighbourhood_sizes, for graphs whose hubs make the exact measure quadratic."""
+    g = graph_tables(spark, folder)
+    return paths.approx_neighbourhood_sizes(materialize(g.accounts.select("account_id")),
+                                            materialize(g.transfers.select("from_account_id", "to_account_id")))

@@ -154,6 +154,22 @@ def cycles(g, min_len: int = 3, max_len: int = 5, store_edges: bool = True) -> D
     return out
 
 
+def _self_closers(edges: DataFrame, hops: int) -> DataFrame:
+    """account_id, itself = 1 for accounts that close a trail of at most ``hops`` distinct edges."""
+    closers = [edges.filter(F.col(SRC) == F.col(DST)).select(F.col(SRC).alias("account_id"))]
+    if hops >= 2:
+        directed = edges.filter(F.col(SRC) != F.col(DST)).select(SRC, DST)
+        recip = directed.join(directed.select(F.col(DST).alias(SRC), F.col(SRC).alias(DST)), [SRC, DST], "left_semi")
+        closers.append(recip.select(F.col(SRC).alias("account_id")))
+    if hops >= 3:
+        t = triangles(edges)
+        closers += [t.select(F.col(c).alias("account_id")) for c in ("x", "y", "z")]
+    selfs = closers[0]
+    for df in closers[1:]:
+        selfs = selfs.unionAll(df)
+    return selfs.distinct().withColumn("itself", F.lit(1))
+
+
 def neighbourhood_sizes(accounts: DataFrame, edges: DataFrame, hops: int = 3, checkpoint: bool = True) -> DataFrame:
     """account_id and the number of distinct accounts reachable over 1..hops undirected edges without reusing one.
 
@@ -174,24 +190,12 @@ def neighbourhood_sizes(accounts: DataFrame, edges: DataFrame, hops: int = 3, ch
                 .filter(F.col("root") != F.col("node")).distinct()
                 .join(visited, ["root", "node"], "left_anti"))
         if checkpoint:
-            step = step.checkpoint()
+            step = materialize(step)
         visited = visited.unionAll(step)
         frontier = step
     others = visited.groupBy(F.col("root").alias("account_id")).agg(F.count(F.lit(1)).alias("others"))
 
-    closers = [edges.filter(F.col(SRC) == F.col(DST)).select(F.col(SRC).alias("account_id"))]
-    if hops >= 2:
-        directed = edges.filter(F.col(SRC) != F.col(DST)).select(SRC, DST)
-        recip = directed.join(directed.select(F.col(DST).alias(SRC), F.col(SRC).alias(DST)), [SRC, DST], "left_semi")
-        closers.append(recip.select(F.col(SRC).alias("account_id")))
-    if hops >= 3:
-        t = triangles(edges)
-        closers += [t.select(F.col(c).alias("account_id")) for c in ("x", "y", "z")]
-    selfs = closers[0]
-    for df in closers[1:]:
-        selfs = selfs.unionAll(df)
-    selfs = selfs.distinct().withColumn("itself", F.lit(1))
-
+    selfs = _self_closers(edges, hops)
     return (accounts.select("account_id").join(others, "account_id", "left").join(selfs, "account_id", "left")
             .select("account_id", (F.coalesce("others", F.lit(0)) + F.coalesce("itself", F.lit(0)))
                     .cast("bigint").alias("cluster_size")))
@@ -204,3 +208,33 @@ def cluster_stats(g: Graph, hops: int = 3, store_edges: bool = True) -> DataFram
     return sizes.agg(F.min("cluster_size").alias("min_cluster"), F.max("cluster_size").alias("max_cluster"),
                      F.avg("cluster_size").alias("avg_cluster"),
                      F.count(F.lit(1)).alias("total_accounts"))
+
+
+def approx_neighbourhood_sizes(accounts: DataFrame, edges: DataFrame, hops: int = 3, lg_k: int = 12) -> DataFrame:
+    """account_id and an estimate of ``neighbourhood_sizes`` from mergeable HyperLogLog sketches.
+
+    Each account starts with a sketch of itself; every hop unions the sketches
+    of its undirected neighbours into its own, so after ``hops`` rounds the
+    sketch covers the ball of that radius.  Work per hop is one sketch per
+    edge, however large the neighbourhoods grow around hubs.  The account
+    itself is then counted by the exact closed-trail rule, as in the exact
+    measure.  Relative error is about 1.04 / sqrt(2 ** lg_k).
+    """
+    if not 1 <= hops <= 3:
+        raise ValueError("hops must be between 1 and 3")
+    pairs = undirected_pairs(edges)
+    adj = (pairs.select(F.col("a").alias("node"), F.col("b").alias("nbr"))
+           .unionAll(pairs.select(F.col("b").alias("node"), F.col("a").alias("nbr"))))
+    ids = accounts.select(F.col("account_id").alias("node"))
+    nodes = ids.unionAll(adj.select("node")).distinct()
+    sketches = materialize(nodes.groupBy("node").agg(F.hll_sketch_agg("node", lg_k).alias("sk")))
+    for _ in range(hops):
+        incoming = adj.join(sketches.withColumnRenamed("node", "nbr"), "nbr").select("node", "sk")
+        sketches = materialize(incoming.unionAll(sketches).groupBy("node")
+                               .agg(F.hll_union_agg("sk", True).alias("sk")))
+    others = sketches.select(F.col("node").alias("account_id"),
+                             (F.hll_sketch_estimate("sk") - 1).alias("others"))
+    closers = _self_closers(edges, hops)
+    return (accounts.select("account_id").join(others, "account_id", "left").join(closers, "account_id", "left")
+            .select("account_id", (F.greatest(F.coalesce("others", F.lit(0)), F.lit(0))
+                                   + F.coalesce("itself", F.lit(0))).cast("bigint").alias("cluster_size")))
