@@ -154,10 +154,8 @@ def test_trailing_counts_split_buckets_match_brute_force(spark):
     assert got == sorted(want)
 
 
-
 def test_sketch_neighbourhoods_close_to_exact(spark, sf001):
     from txnsentry.operators import paths
-
     from txnsentry.session import materialize
 
     g = jobs.graph_tables(spark, sf001)
