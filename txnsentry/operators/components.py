@@ -34,15 +34,14 @@ def component_labels(accounts: DataFrame, edges: DataFrame, max_rounds: int = 10
         nbr_min = (adj.join(labels.withColumnRenamed("node", "nbr"), "nbr")
                    .groupBy("node").agg(F.min("label").alias("nbr_label")))
         stepped = (labels.join(nbr_min, "node", "left")
-                   .select("node", F.least("label", F.coalesce("nbr_label", "label")).alias("label")))
+                   .select("node", F.col("label").alias("old"),
+                           F.least("label", F.coalesce("nbr_label", "label")).alias("label")))
         jumped = (stepped.join(labels.select(F.col("node").alias("label"), F.col("label").alias("hop")), "label",
                                "left")
-                  .select("node", F.least("label", F.coalesce("hop", "label")).alias("label")))
-        jumped = materialize(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .filter(F.col("label") != F.col("old")).count())
-        labels = jumped
-        if changed == 0:
+                  .select("node", "old", F.least("label", F.coalesce("hop", "label")).alias("label")))
+        stored = materialize(jumped.select("node", "label", (F.col("label") != F.col("old")).alias("changed")))
+        labels = stored.select("node", "label")
+        if stored.filter(F.col("changed")).isEmpty():
             break
     else:
         raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
