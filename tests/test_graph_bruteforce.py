@@ -135,6 +135,12 @@ def test_cycles_match_brute_force(graph):
     assert got == brute_cycles(pairs)
 
 
+def test_cycles_from_two_to_six_accounts(graph):
+    _, pairs, e, _ = graph
+    got = {tuple(r.accounts) for r in paths.cycles(e, 2, 6).collect()}
+    assert got == brute_cycles(pairs, 2, 6)
+
+
 def test_rings_match_ascending_cycles(graph):
     _, pairs, e, _ = graph
     cyc = brute_cycles(pairs, 3, 4)

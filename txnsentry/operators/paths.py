@@ -72,15 +72,20 @@ def rings_3(g, limit: int | None = 20, store_edges: bool = True) -> DataFrame:
     return top_k(out, [F.desc("ring_total_amount"), "node_1", "node_2", "node_3"], limit)
 
 
-def rings_4(g, limit: int | None = 20) -> DataFrame:
-    """Directed rings of four accounts whose ids ascend along the path."""
-    edges = _edges(g)
+def rings_4(g, limit: int | None = 20, store_edges: bool = True) -> DataFrame:
+    """Directed rings of four accounts whose ids ascend along the path.
+
+    The ring is met in the middle: two-edge paths n1 -> n2 -> n3 and
+    n3 -> n4 -> n1 are built separately and joined on (n1, n3), so no
+    three-edge paths are ever materialised.
+    """
+    edges = _edges(g, stored=store_edges)
     up = edges.filter(F.col(SRC) < F.col(DST))
-    e1 = _edge_view(up, "n1", "n2", "1")
-    e2 = _edge_view(up, "n2", "n3", "2")
-    e3 = _edge_view(up, "n3", "n4", "3")
-    e4 = _edge_view(edges.filter(F.col(SRC) > F.col(DST)), "n4", "n1", "4")
-    out = (e1.join(e2, "n2").join(e3, "n3").join(e4, ["n4", "n1"])
+    down = edges.filter(F.col(SRC) > F.col(DST))
+    first = _edge_view(up, "n1", "n2", "1").join(_edge_view(up, "n2", "n3", "2"), "n2")
+    second = (_edge_view(up, "n3", "n4", "3").join(_edge_view(down, "n4", "n1", "4"), "n4")
+              .filter(F.col("n1") < F.col("n3")))
+    out = (first.join(second, ["n1", "n3"])
            .select(F.col("n1").alias("node_1"), F.col("n2").alias("node_2"), F.col("n3").alias("node_3"),
                    F.col("n4").alias("node_4"),
                    (F.col("amt1") + F.col("amt2") + F.col("amt3") + F.col("amt4")).alias("ring_total_amount"),
@@ -121,33 +126,57 @@ def ring_rotations(g, limit: int | None = 20, store_edges: bool = True) -> DataF
 def cycles(g, min_len: int = 3, max_len: int = 5, store_edges: bool = True) -> DataFrame:
     """Every simple directed cycle with min_len..max_len accounts, once, smallest id first.
 
-    Paths grow one edge per step from their smallest account, only through
-    larger ids not yet on the path, and are closed by an edge back to the start.
+    A cycle of L accounts starting at its smallest id s is met in the middle:
+    a forward path of ceil(L/2) edges from s and a backward path of the
+    remaining edges into s, both only through ids larger than s, joined on
+    their shared end and kept when all L accounts differ.  Paths never grow
+    beyond half a cycle.  Edge amounts travel as arrays and are summed in path
+    order at the end.
     """
     if not 2 <= min_len <= max_len <= 6:
         raise ValueError("cycle lengths must satisfy 2 <= min_len <= max_len <= 6")
     edges = _edges(g, stored=store_edges).filter(F.col(SRC) != F.col(DST))
-    e = edges.select(F.col(SRC).alias("last"), F.col(DST).alias("nxt"), F.col("total_amount").alias("e_amt"),
-                     F.col("txn_count").alias("e_cnt"))
-    close = edges.select(F.col(SRC).alias("last"), F.col(DST).alias("start"), F.col("total_amount").alias("c_amt"),
-                         F.col("txn_count").alias("c_cnt"))
-    paths = edges.filter(F.col(SRC) < F.col(DST)).select(
-        F.col(SRC).alias("start"), F.col(DST).alias("last"), F.array(SRC, DST).alias("accounts"),
-        F.col("total_amount").alias("amt"), F.col("txn_count").alias("cnt"))
+    e = edges.select(F.col(SRC).alias("u"), F.col(DST).alias("v"), F.col("total_amount").alias("amt"),
+                     F.col("txn_count").alias("cnt"))
+
+    forward = {1: e.filter(F.col("u") < F.col("v")).select(
+        F.col("u").alias("start"), F.col("v").alias("meet"), F.array("u", "v").alias("nodes"),
+        F.array("amt").alias("amts"), F.array("cnt").alias("cnts"))}
+    backward = {1: e.filter(F.col("u") > F.col("v")).select(
+        F.col("v").alias("start"), F.col("u").alias("meet"), F.array("u", "v").alias("nodes"),
+        F.array("amt").alias("amts"), F.array("cnt").alias("cnts"))}
+    lengths = range(min_len, max_len + 1)
+    for k in range(2, max((length + 1) // 2 for length in lengths) + 1):
+        prev = forward[k - 1]
+        forward[k] = (prev.join(e.withColumnRenamed("u", "meet"), "meet")
+                      .filter((F.col("v") > F.col("start")) & ~F.array_contains("nodes", F.col("v")))
+                      .select("start", F.col("v").alias("meet"), F.concat("nodes", F.array("v")).alias("nodes"),
+                              F.concat("amts", F.array("amt")).alias("amts"),
+                              F.concat("cnts", F.array("cnt")).alias("cnts")))
+    for j in range(2, max(length // 2 for length in lengths) + 1):
+        prev = backward[j - 1]
+        backward[j] = (prev.join(e.withColumnRenamed("v", "meet"), "meet")
+                       .filter((F.col("u") > F.col("start")) & ~F.array_contains("nodes", F.col("u")))
+                       .select("start", F.col("u").alias("meet"), F.concat(F.array("u"), "nodes").alias("nodes"),
+                               F.concat(F.array("amt"), "amts").alias("amts"),
+                               F.concat(F.array("cnt"), "cnts").alias("cnts")))
+
     found = []
-    for length in range(2, max_len + 1):
-        if length >= min_len:
-            found.append(paths.join(close, ["last", "start"]).select(
-                F.lit(length).alias("cycle_length"), "accounts",
-                (F.col("amt") + F.col("c_amt")).alias("total_amount"),
-                (F.col("cnt") + F.col("c_cnt")).alias("txn_count")))
-        if length < max_len:
-            paths = (paths.join(e, "last")
-                     .filter((F.col("nxt") > F.col("start")) & ~F.array_contains("accounts", F.col("nxt")))
-                     .select("start", F.col("nxt").alias("last"),
-                             F.concat("accounts", F.array("nxt")).alias("accounts"),
-                             (F.col("amt") + F.col("e_amt")).alias("amt"),
-                             (F.col("cnt") + F.col("e_cnt")).alias("cnt")))
+    for length in lengths:
+        k, j = (length + 1) // 2, length // 2
+        fw = forward[k].select("start", "meet", F.col("nodes").alias("f_nodes"), F.col("amts").alias("f_amts"),
+                               F.col("cnts").alias("f_cnts"))
+        bw = backward[j].select("start", "meet", F.col("nodes").alias("b_nodes"), F.col("amts").alias("b_amts"),
+                                F.col("cnts").alias("b_cnts"))
+        joined = fw.join(bw, ["start", "meet"])
+        accounts = F.concat("f_nodes", F.slice("b_nodes", 2, j - 1)) if j > 1 else F.col("f_nodes")
+        amts = F.concat("f_amts", "b_amts")
+        cnts = F.concat("f_cnts", "b_cnts")
+        found.append(joined.select(accounts.alias("accounts"), amts.alias("amts"), cnts.alias("cnts"))
+                     .filter(F.size(F.array_distinct("accounts")) == length)
+                     .select(F.lit(length).alias("cycle_length"), "accounts",
+                             F.aggregate("amts", F.lit(0.0), lambda acc, x: acc + x).alias("total_amount"),
+                             F.aggregate("cnts", F.lit(0).cast("bigint"), lambda acc, x: acc + x).alias("txn_count")))
     out = found[0]
     for df in found[1:]:
         out = out.unionAll(df)
