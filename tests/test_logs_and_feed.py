@@ -127,3 +127,21 @@ def test_plain_query_guard():
     assert not is_plain_query("DROP TABLE silver_customer")
     assert not is_plain_query("SELECT 1; DROP TABLE t")
     assert not is_plain_query(None)
+
+
+def test_graph_questions_route_to_operators():
+    from txnsentry.plans.assistant import route_graph_query
+
+    # Made-up graph query texts for the test.
+    cases = {
+        "MATCH (s)-[:TRANSACTED_WITH]->(m)-[:TRANSACTED_WITH]->(r) WITH m, count(DISTINCT s) AS i "
+        "RETURN m LIMIT 15": ("money_mules", 15),
+        "MATCH (c1)-[:OWNS]->(a)-[r:TRANSACTED_WITH]->(b)<-[:OWNS]-(c2) WHERE c1.country <> c2.country "
+        "RETURN c1.name": ("cross_border_flows", None),
+        "MATCH (a)-[r:TRANSACTED_WITH]->(b) WHERE r.txn_count >= 5 RETURN a LIMIT 25": ("high_velocity_pairs", 25),
+        "MATCH (a)-[r1]->(b)-[r2]->(c)-[r3:TRANSACTED_WITH]->(a) RETURN a LIMIT 20": ("rings_3", 20),
+        "MATCH (n) RETURN labels(n)[0], count(*)": ("node_counts", None),
+        "RETURN 1": (None, None),
+    }
+    for text, expected in cases.items():
+        assert route_graph_query(text) == expected, text
