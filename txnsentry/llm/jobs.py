@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnsentry.llm import bpe, language, mixing, neighbours, token_counts
+from txnsentry.llm import bpe, language, mixing, neighbours, pages, token_counts
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -35,6 +35,13 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    rows = table(spark, folder, "pages").select("page_id", "url", "html")
+    found = pages.extract(rows, pages.fit_weights(rows)).drop("html")
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def count_section_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every paragraph of every document, from one encoding of each document."""
     return token_counts.count_tokens(table(spark, folder, "documents"), vocabulary(BYTE_VOCABULARY))
