@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnsentry.llm import bpe, language, mixing, neighbours, pages, token_counts
+from txnsentry.llm import bpe, language, minhash, mixing, neighbours, pages, token_counts
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -65,3 +65,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     vectors = table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of exact and near copies that each document belongs to."""
+    return minhash.near_duplicates(table(spark, folder, "documents"))
