@@ -154,7 +154,8 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
 def similar_pairs(docs: DataFrame, pairs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """The pairs (id, leader) whose sets of word runs have at least the given Jaccard similarity."""
     pairs = materialize(pairs)
-    wanted = pairs.select("id").unionAll(pairs.select("leader")).distinct()
+    # The candidates grow with the corpus, so texts meet them by key at any size and aren't sent a copy.
+    wanted = pairs.select("id").unionAll(pairs.select("leader")).distinct().hint("merge")
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
