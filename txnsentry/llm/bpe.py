@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import tempfile
 import unicodedata
 import uuid
@@ -28,7 +29,10 @@ from txnsentry.session import materialize
 
 # White space as Unicode defines it; the separators U+001C to U+001F are not part of it.
 SPACE = r"\t-\r \x85\xa0  -     　"
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 500_000
+PART = 1_000
+NO_MERGE = 1 << 30
+LONG_WORD = 64
 TRACKED_WORDS = 2_000_000
 
 
@@ -40,6 +44,12 @@ def byte_letters() -> dict[int, str]:
     return letters | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
+def character_class(kind: str) -> str:
+    """Ranges of the characters below U+10000 with a Unicode property, for the faster built-in engine."""
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    return "".join(f"{re.escape(m[0][0])}-{re.escape(m[0][-1])}" for m in regex.finditer(rf"\p{{{kind}}}+", every))
+
+
 class WordBpe:
     """Splits texts into words and words into token ids, as a vocabulary file defines them."""
 
@@ -51,8 +61,19 @@ class WordBpe:
         merges = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
         self.ranks = {tuple(m): i for i, m in enumerate(merges)}
         self.letters = byte_letters()
+        self.byte_ids = np.array([[self.ids[x + end] for x in map(self.letters.get, range(256))] for end in ("", self.end)])
+        pairs = [(self.ids[a] * len(self.ids) + self.ids[b], i, self.ids[a + b]) for (a, b), i in self.ranks.items()]
+        self.pairs, self.pair_ranks, merged = np.array(sorted(pairs)).reshape(-1, 3).T
+        self.merged = np.zeros(len(merged), np.int64)
+        self.merged[self.pair_ranks] = merged
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.find_words = regex.compile(split.replace(r"[^\s", f"[^{SPACE}")).findall
+        split = split.replace(r"[^\s", f"[^{SPACE}")
+        self.find_words = regex.compile(split).findall
+        for kind in "LN":
+            ranges = character_class(kind)
+            split = split.replace(rf"[\p{{{kind}}}]", f"[{ranges}]").replace(rf"\p{{{kind}}}", ranges)
+        self.find_common = re.compile(split).findall
+        self.is_rare = re.compile("[\U00010000-\U0010ffff]").search
         self.cut_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
 
     def words(self, text: str) -> list[str]:
@@ -63,10 +84,11 @@ class WordBpe:
         return self._plain(text)
 
     def _plain(self, text: str) -> list[str]:
-        if not text.isascii():
-            # Characters are lowered one by one, so a final sigma has no form of its own.
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        return self.find_words(text.lower())
+        if text.isascii():
+            return self.find_common(text.lower())
+        # Characters are lowered one by one, so a final sigma has no form of its own.
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        return (self.find_words if self.is_rare(text) else self.find_common)(text)
 
     def merge(self, word: str) -> list[int]:
         """Apply the merges to one word, lowest rank first and leftmost among equals."""
@@ -89,27 +111,63 @@ class WordBpe:
             parts = merged
         return [self.ids[p] for p in parts]
 
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the merge of each pair of ids; ``NO_MERGE`` if there is none or one is missing (-1)."""
+        pair = left * len(self.ids) + right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where((self.pairs[at] == pair) & (left >= 0) & (right >= 0), self.pair_ranks[at], NO_MERGE)
+
+    def merge_many(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of many words as packed bytes; all words take their next merge together."""
+        short = sorted((w for w in words if len(w.encode()) <= LONG_WORD and w not in self.special), key=len)
+        done = {w: np.asarray(self.merge(w), "<i4").tobytes() for w in set(words).difference(short)}
+        for part in (short[i:i + 20_000] for i in range(0, len(short), 20_000)):
+            raw = [w.encode() for w in part]
+            sizes = np.array([len(r) for r in raw])
+            column = np.arange(sizes.max() + 1)
+            ids = np.full((len(part), len(column)), -1)
+            ids[column < sizes[:, None]] = self.byte_ids[0][np.frombuffer(b"".join(raw), np.uint8)]
+            ids[np.arange(len(part)), sizes - 1] = self.byte_ids[1][[r[-1] for r in raw]]
+            rows, now = np.arange(len(part)), ids
+            ranks = self._rank(ids[:, :-1], ids[:, 1:])
+            while len(rows):
+                at = ranks.argmin(axis=1)
+                best = ranks[np.arange(len(rows)), at]
+                ids[rows] = now
+                go = best < NO_MERGE
+                rows, now, ranks, at, best = (x[go] for x in (rows, now, ranks, at, best))
+                each = np.arange(len(rows))
+                now[each, at] = self.merged[best]
+                now = np.take_along_axis(now, np.minimum(column + (column > at[:, None]), len(column) - 1), 1)
+                ranks = np.take_along_axis(ranks, np.minimum(column[:-1] + (column[:-1] > at[:, None]), len(column) - 2), 1)
+                ranks[each, at] = self._rank(now[each, at], now[each, at + 1])
+                before = np.maximum(at - 1, 0)
+                ranks[each, before] = np.where(at > 0, self._rank(now[each, before], now[each, at]), ranks[each, before])
+            packed, ends = ids[ids >= 0].astype("<i4").tobytes(), np.cumsum(4 * (ids >= 0).sum(axis=1)).tolist()
+            done |= {w: packed[a:b] for w, a, b in zip(part, [0, *ends], ends, strict=False)}
+        return done
+
     def tokens(self) -> list[str]:
         """Token texts by id."""
         table = {i: t for t, i in (self.ids | self.special).items()}
         return [table.get(i, "") for i in range(max(table) + 1)]
 
 
-class WordIds(dict):
-    """Ids of words as packed bytes, filled from the lexicon or else by merging."""
+class WordIds:
+    """Ids of words as packed bytes, from the lexicon or else by merging."""
 
     def __init__(self, bpe: WordBpe, lexicon: Lexicon):
-        super().__init__()
         self.bpe, self.lexicon = bpe, lexicon
+        self.known: dict[str, bytes] = {}
 
-    def __missing__(self, word: str) -> bytes:
-        found = self.lexicon.get(word)
-        if found is None:
-            found = np.asarray(self.bpe.merge(word), "<i4").tobytes()
-        if len(self) >= MEMO_WORDS:
-            self.clear()
-        self[word] = found
-        return found
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The packed ids of each text."""
+        words = [self.bpe.words(t) if t else [] for t in texts]
+        if len(self.known) > MEMO_WORDS:
+            self.known = {}
+        new = {w: self.lexicon.get(w) for w in set().union(*words).difference(self.known)}
+        self.known |= new | self.bpe.merge_many([w for w, ids in new.items() if ids is None])
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
 def read_definition(tokenizer: str) -> str:
@@ -153,7 +211,8 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
     spark = docs.sparkSession
     definition = read_definition(tokenizer)
     bpe = WordBpe(definition)
-    compiled = build_lexicon((w, bpe.merge(w)) for w in frequent_words(docs, definition, share, text))
+    frequent = bpe.merge_many(frequent_words(docs, definition, share, text))
+    compiled = build_lexicon((w, np.frombuffer(ids, "<i4").tolist()) for w, ids in frequent.items())
     name = f"lexicon-{uuid.uuid4().hex}.bin"
     path = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="lexicon-")), name)
     with open(path, "wb") as file:
@@ -166,7 +225,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordIds(WordBpe(shared.value), Lexicon(SparkFiles.get(name)))
         for batch in batches:
-            coded = [b"".join(map(words.__getitem__, words.bpe.words(t))) if t else b"" for t in batch.column(at).to_pylist()]
+            coded = [c for i in range(0, len(batch), PART) for c in words.encode(batch.column(at).slice(i, PART).to_pylist())]
             bounds = np.cumsum([0, *(len(c) // 4 for c in coded)])
             values = pa.array(np.frombuffer(b"".join(coded), "<i4"))
             column = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
