@@ -125,7 +125,7 @@ def cut_segments(docs: DataFrame, buckets: int, span: int) -> DataFrame:
                 columns = [c[repeat == known] for c in (anchor, content, doc, place, size)]
                 groups = bucket[repeat == known]
                 cuts = np.flatnonzero(runs(groups)) if len(groups) else np.empty(0, int)
-                ends = np.append(cuts[1:], len(groups))
+                ends = np.append(cuts[1:], len(groups))[:len(cuts)]
                 packed = [pa.array([c[a:b].astype(t).tobytes() for a, b in zip(cuts, ends, strict=True)], pa.binary())
                           for c, (_, t) in zip(columns, FIELDS, strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(groups[cuts]), pa.array([known] * len(cuts), pa.bool_()), *packed],
