@@ -35,6 +35,7 @@ INLINE = frozenset({
 EMPTY = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"})
 SELF_ENDING = frozenset({"p", "li", "dt", "dd", "tr", "td", "th", "option"})
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+LEAST_TAG = -0.1
 WORD, TAG, SKIPPED = "word", "tag", "skipped"
 
 
@@ -101,14 +102,15 @@ def fit_weights(pages: DataFrame, *, html: str = "html", bound: int = 2_000) ->
     weights = {}
     for row in rows:
         odds = math.log((row.inside + 1) / (row.outside + 1))
-        weights[row.kind, row.name] = max(odds, 0.1) if row.kind == WORD else min(odds, -0.1)
+        weights[row.kind, row.name] = max(odds, 0.1) if row.kind == WORD else min(odds, LEAST_TAG)
     return weights
 
 
 def best_stretch(html: str, weights: dict[tuple[str, str], float]) -> list[tuple[str, str, str, bool]]:
     """The tokens of the highest-scoring contiguous stretch; none if no word scores.
 
-    Words outside the main element of a page that has one count against a stretch.
+    Words outside the main element of a page that has one count against a stretch, and tags
+    inside it cost least.
     """
     found = list(tokens(html))
     marked = any(inside for *_, inside in found)
@@ -118,7 +120,7 @@ def best_stretch(html: str, weights: dict[tuple[str, str], float]) -> list[tuple
             score = len(text.split()) * weights.get((kind, name), 1.0)
             total += score if inside or not marked else -score
         else:
-            total += weights.get((kind, name), -1.0)
+            total += LEAST_TAG if inside else weights.get((kind, name), -1.0)
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
