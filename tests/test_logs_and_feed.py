@@ -139,7 +139,8 @@ def test_graph_questions_route_to_operators():
         "MATCH (c1)-[:OWNS]->(a)-[r:TRANSACTED_WITH]->(b)<-[:OWNS]-(c2) WHERE c1.country <> c2.country "
         "RETURN c1.name": ("cross_border_flows", None),
         "MATCH (a)-[r:TRANSACTED_WITH]->(b) WHERE r.txn_count >= 5 RETURN a LIMIT 25": ("high_velocity_pairs", 25),
-        "MATCH (a)-[r1]->(b)-[r2]->(c)-[r3:TRANSACTED_WITH]->(a) RETURN a LIMIT 20": ("rings_3", 20),
+        "MATCH (a)-[r1]->(b)-[r2]->(c)-[r3]->(a) WHERE a.account_id < b.account_id RETURN a LIMIT 20": ("rings", 20),
+        "MATCH (a)-[r1]->(b)-[r2]->(c)-[r3]->(a) RETURN a LIMIT 20": (None, 20),
         "MATCH (n) RETURN labels(n)[0], count(*)": ("node_counts", None),
         "RETURN 1": (None, None),
     }

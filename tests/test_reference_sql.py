@@ -52,7 +52,6 @@ CASES = {
     "merchants_above_rate": detectors_sql.MERCHANTS_ABOVE_RATE_SQL,
     "dormant_high_velocity": detectors_sql.DORMANT_HIGH_VELOCITY_SQL,
     "volume_by_country": detectors_sql.VOLUME_BY_COUNTRY_SQL,
-    "source_summary": quality_sql.SOURCE_SUMMARY_SQL,
     "layer_counts": quality_sql.LAYER_COUNTS_SQL,
     "flag_breakdown": quality_sql.FLAG_BREAKDOWN_SQL,
     "check_unique": quality_sql.CHECK_UNIQUE_SQL,

@@ -1,9 +1,8 @@
 """Answering the assistant's logged replies: SQL runs on Spark, graph questions
 go to the matching graph operator.
 
-Each distinct (target, query) pair is planned once, however many replies
-carry it; the results of all of them form one lazy DataFrame of JSON rows that
-is joined back to the replies.  Only the distinct query texts reach the driver.
+Each distinct (target, query) pair is answered once, however many replies
+carry it; the stored results of all of them are joined back to the replies.  Only the distinct query texts reach the driver.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +18,7 @@ from txnsentry.operators import graph as graph_ops
 from txnsentry.operators import paths
 from txnsentry.operators.graph import Graph
 from txnsentry.plans.catalog import is_plain_query, run_sql
+from txnsentry.session import materialize
 from txnsentry.sources.responses import parse_envelopes
 
 # Recognisable features of the graph questions the assistant answers, mapped to
@@ -28,19 +29,33 @@ GRAPH_ROUTES: tuple[tuple[str, str], ...] = (
     (r"has_flagged_txn", "flagged_network"),
     (r"txn_count\s*>=", "high_velocity_pairs"),
     (r"flag_rate\s*>", "merchant_hotspots"),
-    (r"\]->\s*\(\s*a\s*\)", "rings_3"),
+    (r"\]->\s*\(\s*a\s*\)\s*where\s+a\.account_id\s*<\s*b\.account_id\s+return", "rings"),
     (r":OWNS\]->.*count\s*\(", "multi_account_customers"),
     (r"labels\s*\(", "node_counts"),
     (r"type\s*\(", "edge_counts"),
 )
 
+# Thresholds in a question's text and the operator parameters they set.
+THRESHOLDS: dict[str, tuple[tuple[str, str, type], ...]] = {
+    "high_velocity_pairs": ((r"txn_count\s*>=\s*(\d+)", "min_count", int),),
+    "merchant_hotspots": ((r"flag_rate\s*>\s*(\d+(?:\.\d+)?)", "min_rate", float),),
+    "money_mules": ((r"\bi\s*>=\s*(\d+)", "min_in", int), (r"\bo\s*>=\s*(\d+)", "min_out", int)),
+}
+
+
+def ascending_rings(g: Graph, limit: int | None = None) -> DataFrame:
+    """Closed three-transfer walks whose first account has a smaller id than the second."""
+    found = paths.ring_rotations(g, limit=None).where("account_1 < account_2")
+    return graph_ops.top_k(found, ["account_1", "account_2", "account_3"], limit)
+
+
 GRAPH_OPERATORS: dict[str, Callable[..., DataFrame]] = {
     "money_mules": graph_ops.money_mules,
     "cross_border_flows": graph_ops.cross_border_flows,
     "flagged_network": graph_ops.flagged_network,
     "high_velocity_pairs": graph_ops.high_velocity_pairs,
     "merchant_hotspots": graph_ops.merchant_hotspots,
-    "rings_3": paths.rings_3,
+    "rings": ascending_rings,
     "multi_account_customers": graph_ops.multi_account_customers,
 }
 
@@ -66,40 +81,32 @@ def _status_row(spark: SparkSession, key: str, query_name: str | None, status: s
     return spark.createDataFrame([(key, query_name, status, error, None)], RESULT_SCHEMA)
 
 
-class _GraphAnswers:
-    """Each graph operator computed once, at the largest limit any question asks of it.
-
-    Rankings are total orders (ids break ties), so a smaller LIMIT is a prefix
-    of the larger answer and is taken from it instead of planning the operator again.
-    """
-
-    def __init__(self, g: Graph, wanted: dict[str, int | None]):
-        self.g = g
-        self.wanted = wanted
-        self.computed: dict[str, DataFrame] = {}
-
-    def result(self, name: str, limit: int | None) -> DataFrame:
-        if name in ("node_counts", "edge_counts"):
-            return getattr(graph_ops, name)(self.g)
-        if name not in self.computed:
-            self.computed[name] = GRAPH_OPERATORS[name](self.g, limit=self.wanted[name]).persist()
-        full = self.computed[name]
-        return full if limit is None or limit == self.wanted[name] else full.limit(limit)
-
-
-def _answer(spark: SparkSession, answers: _GraphAnswers, target: str, query: str, key: str) -> DataFrame:
-    if target == "sql":
-        if not is_plain_query(query):
-            return _status_row(spark, key, None, "refused", "not a single read-only query")
-        try:
-            return _rows_as_json(run_sql(spark, query), key, None)
-        except Exception as exc:
-            return _status_row(spark, key, None, "error", str(exc).splitlines()[0][:500])
-    if target == "cypher":
-        name, limit = route_graph_query(query)
-        if name is None:
-            return _status_row(spark, key, None, "unsupported", "no graph operator answers this query")
-        return _rows_as_json(answers.result(name, limit), key, name)
+def answer_graph_question(g: Graph, text: str) -> tuple[str | None, DataFrame | None]:
+    """The operator that a graph question asks for and its answer under the question's thresholds and LIMIT."""
+    name, limit = route_graph_query(text)
+    if name is None:
+        return None, None
+    if name not in GRAPH_OPERATORS:
+        return name, getattr(graph_ops, name)(g)
+    found = ((parameter, kind, re.search(pattern, text, re.IGNORECASE)) for pattern, parameter, kind in THRESHOLDS.get(name, ()))
+    return name, GRAPH_OPERATORS[name](g, limit=limit, **{parameter: kind(m[1]) for parameter, kind, m in found if m})
+
+
+def _answer(spark: SparkSession, g: Graph, target: str, query: str, key: str) -> DataFrame:
+    """One question's result rows, computed and stored here so that a failure stays its own."""
+    name = None
+    try:
+        if target == "sql":
+            if not is_plain_query(query):
+                return _status_row(spark, key, None, "refused", "not a single read-only query")
+            return materialize(_rows_as_json(run_sql(spark, query), key, None))
+        if target == "cypher":
+            name, answer = answer_graph_question(g, query)
+            if name is None:
+                return _status_row(spark, key, None, "unsupported", "no graph operator answers this query")
+            return materialize(_rows_as_json(answer, key, name))
+    except PySparkException as error:
+        return _status_row(spark, key, name, "error", str(error))
     return _status_row(spark, key, None, "unsupported", f"unknown target {target!r}")
 
 
@@ -114,15 +121,7 @@ def answer_logged_questions(responses: DataFrame, g: Graph) -> DataFrame:
         F.concat_ws("\u0001", F.lower(F.col("target")), F.col("query")), 256))
     distinct = (env.filter(F.col("ok")).select("route_key", F.lower("target").alias("target"), "query")
                 .dropDuplicates(["route_key"]).collect())
-    wanted: dict[str, int | None] = {}
-    for r in distinct:
-        if r.target == "cypher":
-            name, limit = route_graph_query(r.query)
-            if name is not None:
-                prev = wanted.get(name, 0)
-                wanted[name] = None if limit is None or prev is None else max(prev, limit)
-    answers = _GraphAnswers(g, wanted)
-    results = [_answer(spark, answers, r.target, r.query, r.route_key) for r in distinct]
+    results = [_answer(spark, g, r.target, r.query, r.route_key) for r in distinct]
     if results:
         answers = results[0]
         for df in results[1:]:

@@ -1,38 +1,23 @@
 """Decoding the assistant's and the graph endpoint's logged replies.
 
-Both are JSON documents stored as text.  They are parsed with Spark's JSON
-reader against declared schemas (a column collects unparseable input), so
-decoding stays inside the JVM and scales with the log.
+Both are JSON documents stored as text.  They are parsed strictly with Spark's
+JSON reader against declared schemas, so decoding stays inside the JVM and
+scales with the log.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt"
+from txnsentry.functions.json_text import json_object
 
 # The parts of a chat-completion reply that are used: the first choice's content.
-REPLY_SCHEMA = f"choices array<struct<message: struct<content: string>>>, {CORRUPT} string"
+REPLY_FIELDS = "choices: array<struct<message: struct<content: string>>>"
 # The envelope the assistant is asked to answer with.
-ENVELOPE_SCHEMA = f"target string, query string, explanation string, {CORRUPT} string"
+ENVELOPE_FIELDS = "target: string, query: string, explanation: string"
 # A graph reply: result blocks of named columns and positional rows.
-GRAPH_REPLY_SCHEMA = (f"results array<struct<columns: array<string>, data: array<struct<row: array<string>>>>>, "
-                      f"errors array<string>, {CORRUPT} string")
-
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-
-
-def _looks_like_object(text: Column) -> Column:
-    t = F.trim(text)
-    return t.startswith("{") & t.endswith("}")
-
-
-def _parsed_object(text: Column, schema: str) -> Column:
-    """The parsed struct when ``text`` is a whole JSON object, else NULL."""
-    parsed = F.from_json(text, schema, JSON_OPTIONS)
-    ok = text.isNotNull() & _looks_like_object(text) & parsed.isNotNull() & parsed[CORRUPT].isNull()
-    return F.when(ok, parsed)
+GRAPH_REPLY_FIELDS = "results: array<struct<columns: array<string>, data: array<struct<row: array<variant>>>>>, errors: array<string>"
 
 
 def parse_envelopes(responses: DataFrame) -> DataFrame:
@@ -42,10 +27,10 @@ def parse_envelopes(responses: DataFrame) -> DataFrame:
     first '{' to its last '}', so prose around it is ignored.  Absent fields
     give ''; replies that cannot be decoded give ok = false and NULL fields.
     """
-    reply = _parsed_object(F.col("body"), REPLY_SCHEMA)
-    content = reply["choices"][0]["message"]["content"]
+    reply = json_object(F.col("body"), REPLY_FIELDS)
+    content = F.get(reply["choices"], F.lit(0))["message"]["content"]
     envelope_text = F.regexp_extract(content, r"(?s)(\{.*\})", 1)
-    envelope = _parsed_object(F.when(envelope_text != "", envelope_text), ENVELOPE_SCHEMA)
+    envelope = json_object(envelope_text, ENVELOPE_FIELDS)
     df = responses.select("response_id", envelope.alias("__env"))
     ok = F.col("__env").isNotNull()
     fields = [F.when(ok, F.coalesce(F.col(f"__env.{f}"), F.lit(""))).alias(f)
@@ -60,7 +45,7 @@ def flatten_graph_results(responses: DataFrame) -> DataFrame:
     JSON null as NULL.  Replies with errors or without data give no rows;
     row positions beyond the column list are dropped.
     """
-    reply = _parsed_object(F.col("body"), GRAPH_REPLY_SCHEMA)
+    reply = json_object(F.col("body"), GRAPH_REPLY_FIELDS)
     df = (responses.select("response_id", reply.alias("r"))
           .filter(F.col("r").isNotNull() & (F.coalesce(F.size("r.errors"), F.lit(0)) <= 0)))
     blocks = df.select("response_id", F.posexplode("r.results").alias("result_index", "block"))
@@ -70,4 +55,4 @@ def flatten_graph_results(responses: DataFrame) -> DataFrame:
                          F.posexplode("entry.row").alias("k", "value"))
     return (values.filter(F.col("k") < F.size("columns"))
             .select("response_id", F.col("result_index").cast("int"), F.col("row_index").cast("int"),
-                    F.col("columns")[F.col("k")].alias("column_name"), "value"))
+                    F.col("columns")[F.col("k")].alias("column_name"), F.col("value").cast("string").alias("value")))

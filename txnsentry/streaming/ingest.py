@@ -3,8 +3,8 @@
 Each micro-batch: parse payloads against the declared schema; quarantine the
 messages that do not convert; keep the first received copy of every txn_id
 (received_at, then partition, then offset), dropping ids already ingested by
-an earlier batch within ``delay`` of reception; append the raw messages to a
-bronze table with lineage; enrich them exactly like silver transactions and
+an earlier batch within ``delay`` of reception; append these with their raw
+payload to a bronze table with lineage; enrich them exactly like silver transactions and
 append them to the output table.
 
 Every batch writes into folders named by its batch id, replacing what a
@@ -66,10 +66,7 @@ class FeedIngestor:
     def _earlier_ids(self, spark: SparkSession, batch_id: int, since) -> DataFrame | None:
         if batch_id == 0 or since is None:
             return None
-        try:
-            done = spark.read.parquet(self.path("stream_transactions"))
-        except Exception:
-            return None
+        done = spark.read.parquet(self.path("bronze_txn_feed"))  # holds every first copy, whatever its amount
         lo = since - dt.timedelta(seconds=self.delay_seconds)
         return (done.filter((F.col("batch_id") < batch_id) & (F.col("received_at") >= F.lit(lo)))
                 .select("txn_id"))

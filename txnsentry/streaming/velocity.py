@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnsentry.operators.feed import parse_feed
+from txnsentry.streaming.ingest import first_received
 
 OUTPUT_COLUMNS = ("window_start", "window_end", "from_account_id", "txn_count")
 
@@ -27,7 +28,7 @@ def velocity_windows(feed_stream: DataFrame, window: str = "1 hour", slide: str
     if feed_stream.isStreaming:
         once = rows.withWatermark("txn_timestamp", delay).dropDuplicatesWithinWatermark(["txn_id"])
     else:
-        once = rows.dropDuplicates(["txn_id"])
+        once = first_received(valid)
     counts = (once.groupBy(F.window("txn_timestamp", window, slide).alias("w"), "from_account_id")
               .agg(F.count(F.lit(1)).alias("txn_count")))
     return counts.filter(F.col("txn_count") > more_than).select(
