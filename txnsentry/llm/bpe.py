@@ -14,12 +14,12 @@ import tempfile
 import unicodedata
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import SparkFiles
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,8 +29,8 @@ from txnsentry.session import materialize
 
 # White space as Unicode defines it; the separators U+001C to U+001F are not part of it.
 SPACE = r"\t-\r \x85\xa0  -     　"
-MEMO_WORDS = 500_000
-PART = 1_000
+MEMO_WORDS = 400_000
+PART = 500
 NO_MERGE = 1 << 30
 LONG_WORD = 64
 TRACKED_WORDS = 2_000_000
@@ -175,6 +175,14 @@ def read_definition(tokenizer: str) -> str:
         return file.read()
 
 
+def once(shared: Broadcast, name: str, build: Callable[[str], object]) -> object:
+    """What ``build`` makes of the broadcast definition; a worker process keeps it for its later tasks."""
+    kept = shared.value
+    if name not in kept:
+        kept[name] = build(kept["definition"])
+    return kept[name]
+
+
 def frequent_words(docs: DataFrame, definition: str, share: float, text: str = "text") -> list[str]:
     """Words that make up at least ``share`` of all words, so at most 1 / ``share`` of them.
 
@@ -182,10 +190,10 @@ def frequent_words(docs: DataFrame, definition: str, share: float, text: str = "
     frequent words and no full vocabulary is shuffled.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(definition)
+    shared = spark.sparkContext.broadcast({"definition": definition})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, seen, total = WordBpe(shared.value), Counter(), 0
+        bpe, seen, total = once(shared, "bpe", WordBpe), Counter(), 0
         for batch in batches:
             for value in batch.column(0).to_pylist():
                 found = bpe.words(value or "")
@@ -218,12 +226,12 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
     with open(path, "wb") as file:
         file.write(compiled)
     spark.sparkContext.addFile(path)  # every executor fetches its copy from the driver, new ones too
-    shared = spark.sparkContext.broadcast(definition)
+    shared = spark.sparkContext.broadcast({"definition": definition})
     kept = docs.drop(ids)
     at = kept.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(WordBpe(shared.value), Lexicon(SparkFiles.get(name)))
+        words = once(shared, "words", lambda text: WordIds(WordBpe(text), Lexicon(SparkFiles.get(name))))
         for batch in batches:
             coded = [c for i in range(0, len(batch), PART) for c in words.encode(batch.column(at).slice(i, PART).to_pylist())]
             bounds = np.cumsum([0, *(len(c) // 4 for c in coded)])
@@ -240,17 +248,19 @@ def decode(coded: DataFrame, tokenizer: str, ids: str = "ids", text: str = "deco
     The vocabulary has no decoder of its own, so tokens keep their word-end marks.  A null
     or empty list gives an empty text.
     """
-    shared = coded.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
+    shared = coded.sparkSession.sparkContext.broadcast({"definition": read_definition(tokenizer)})
     kept = coded.drop(text)
     at = kept.columns.index(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordBpe(shared.value).tokens()
+        tokens = once(shared, "tokens", lambda definition: WordBpe(definition).tokens())
         for batch in batches:
-            lists = batch.column(at)
-            values = list(map(tokens.__getitem__, lists.flatten().to_pylist()))
-            bounds = np.cumsum([0, *np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(int)]).tolist()
-            texts = [" ".join(values[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
+            texts = []
+            for i in range(0, len(batch), PART):
+                lists = batch.column(at).slice(i, PART)
+                values = list(map(tokens.__getitem__, lists.flatten().to_pylist()))
+                bounds = np.cumsum([0, *np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(int)]).tolist()
+                texts += [" ".join(values[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text])
 
     return kept.mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField(text, T.StringType())]))
