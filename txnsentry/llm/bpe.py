@@ -61,11 +61,12 @@ class WordBpe:
         merges = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
         self.ranks = {tuple(m): i for i, m in enumerate(merges)}
         self.letters = byte_letters()
-        self.byte_ids = np.array([[self.ids[x + end] for x in map(self.letters.get, range(256))] for end in ("", self.end)])
+        self.byte_ids = np.array([[self.ids[x + end] for x in map(self.letters.get, range(256))] for end in ("", self.end)], np.int32)
         pairs = [(self.ids[a] * len(self.ids) + self.ids[b], i, self.ids[a + b]) for (a, b), i in self.ranks.items()]
         self.pairs, self.pair_ranks, merged = np.array(sorted(pairs)).reshape(-1, 3).T
-        self.merged = np.zeros(len(merged), np.int64)
+        self.merged = np.zeros(len(merged), np.int32)
         self.merged[self.pair_ranks] = merged
+        self.pair_ranks = self.pair_ranks.astype(np.int32)
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         split = split.replace(r"[^\s", f"[^{SPACE}")
         self.find_words = regex.compile(split).findall
@@ -113,19 +114,19 @@ class WordBpe:
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the merge of each pair of ids; ``NO_MERGE`` if there is none or one is missing (-1)."""
-        pair = left * len(self.ids) + right
+        pair = left.astype(np.int64) * len(self.ids) + right
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where((self.pairs[at] == pair) & (left >= 0) & (right >= 0), self.pair_ranks[at], NO_MERGE)
+        return np.where((self.pairs[at] == pair) & (left >= 0) & (right >= 0), self.pair_ranks[at], np.int32(NO_MERGE))
 
     def merge_many(self, words: list[str]) -> dict[str, bytes]:
         """The ids of many words as packed bytes; all words take their next merge together."""
         short = sorted((w for w in words if len(w.encode()) <= LONG_WORD and w not in self.special), key=len)
         done = {w: np.asarray(self.merge(w), "<i4").tobytes() for w in set(words).difference(short)}
-        for part in (short[i:i + 20_000] for i in range(0, len(short), 20_000)):
+        for part in (short[i:i + 5_000] for i in range(0, len(short), 5_000)):
             raw = [w.encode() for w in part]
             sizes = np.array([len(r) for r in raw])
             column = np.arange(sizes.max() + 1)
-            ids = np.full((len(part), len(column)), -1)
+            ids = np.full((len(part), len(column)), -1, np.int32)
             ids[column < sizes[:, None]] = self.byte_ids[0][np.frombuffer(b"".join(raw), np.uint8)]
             ids[np.arange(len(part)), sizes - 1] = self.byte_ids[1][[r[-1] for r in raw]]
             rows, now = np.arange(len(part)), ids
@@ -147,10 +148,12 @@ class WordBpe:
             done |= {w: packed[a:b] for w, a, b in zip(part, [0, *ends], ends, strict=False)}
         return done
 
-    def tokens(self) -> list[str]:
-        """Token texts by id."""
-        table = {i: t for t, i in (self.ids | self.special).items()}
-        return [table.get(i, "") for i in range(max(table) + 1)]
+
+def token_texts(definition: str) -> list[str]:
+    """Token texts by id."""
+    spec = json.loads(definition)
+    table = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return [table.get(i, "") for i in range(max(table) + 1)]
 
 
 class WordIds:
@@ -253,7 +256,7 @@ def decode(coded: DataFrame, tokenizer: str, ids: str = "ids", text: str = "deco
     at = kept.columns.index(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = once(shared, "tokens", lambda definition: WordBpe(definition).tokens())
+        tokens = once(shared, "tokens", token_texts)
         for batch in batches:
             texts = []
             for i in range(0, len(batch), PART):
