@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from txnsentry.operators import (associations, centrality, components, detectors, graph as graph_ops, paths, quality,
                                  reports)
 from txnsentry.operators.feed import feed_rejects as _feed_rejects, valid_messages
-from txnsentry.operators.gold import (Gold, account_activity as _account_activity,
-                                     approx_customer_distincts as _approx_customer_distincts, build_gold_tables)
+from txnsentry.operators.gold import (CUSTOMER_INPUTS, Gold, account_activity as _account_activity,
+                                     approx_customer_distincts as _approx_customer_distincts, build_gold_tables,
+                                     gold_customer_features as _gold_customer_features)
 from txnsentry.operators.graph import Graph, build_graph
 from txnsentry.operators.silver import Silver, build_silver_tables, silver_rejects as _silver_rejects
 from txnsentry.operators.upsert import merge_increment
@@ -86,7 +87,9 @@ def silver_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_customer_features(spark: SparkSession, folder: str) -> DataFrame:
-    return gold_tables(spark, folder)[1].customer_features
+    """Customer features from stored transactions, of which only the columns they need are written."""
+    s = silver_tables(spark, folder)
+    return _gold_customer_features(materialize(s.transaction.select(*CUSTOMER_INPUTS)), s.customer)
 
 
 def gold_account_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,7 +219,7 @@ def score_detectors(spark: SparkSession, folder: str) -> DataFrame:
 # Reports.
 
 def top_risk_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_risk_customers(gold_tables(spark, folder)[1].customer_features)
+    return reports.top_risk_customers(gold_customer_features(spark, folder))
 
 
 def top_risk_merchants(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,7 +227,7 @@ def top_risk_merchants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flagged_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.flagged_customers(gold_tables(spark, folder)[1].customer_features)
+    return reports.flagged_customers(gold_customer_features(spark, folder))
 
 
 def flagged_merchants(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,7 +52,20 @@ def mean2(c: Column) -> Column:
     return F.round(F.avg(c), 2)
 
 
+CUSTOMER_INPUTS = ("from_customer_id", "merchant_id", "txn_timestamp", "amount", "hour_of_day", "is_flagged",
+                   "is_international")
+
+
+def merchants_per_customer(txn: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Distinct merchants a customer paid, ever and in the last week, from one row per customer and merchant."""
+    pairs = (payments(txn).groupBy(F.col("from_customer_id").alias("customer_id"), "merchant_id")
+             .agg(F.count_if(within(7, as_of)).alias("recent")))
+    return pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("unique_merchants_total"),
+                                            F.count_if(F.col("recent") > 0).alias("unique_merchants_7d"))
+
+
 def gold_customer_features(txn: DataFrame, customers: DataFrame, as_of=None) -> DataFrame:
+    """Reads ``txn`` twice (``CUSTOMER_INPUTS`` only), so pass a stored table."""
     as_of = as_of_timestamp(as_of)
     amount = F.col("amount")
     in1, in7, in30 = within(1, as_of), within(7, as_of), within(30, as_of)
@@ -67,12 +80,12 @@ def gold_customer_features(txn: DataFrame, customers: DataFrame, as_of=None) ->
                   F.round(F.stddev_samp(F.when(in30, amount)), 2).alias("stddev_amount_30d"),
                   F.round(F.max(amount), 2).cast("decimal(16,2)").alias("max_single_txn"),
                   F.round(F.min(amount), 2).cast("decimal(16,2)").alias("min_single_txn"),
-                  F.count_distinct(F.col("merchant_id")).alias("unique_merchants_total"),
-                  F.count_distinct(F.when(in7, F.col("merchant_id"))).alias("unique_merchants_7d"),
                   F.count_if(F.col("is_flagged")).alias("flagged_count"),
                   F.count_if(F.col("is_international")).alias("international_txn_count"),
                   F.round(F.avg("hour_of_day"), 1).alias("avg_txn_hour")))
-    feats = feats.withColumn("pct_flagged", percent(F.col("flagged_count"), F.col("total_txn_count")))
+    feats = (feats.withColumn("pct_flagged", percent(F.col("flagged_count"), F.col("total_txn_count")))
+             .join(merchants_per_customer(txn, as_of), "customer_id", "left")
+             .fillna(0, ["unique_merchants_total", "unique_merchants_7d"]))
     dims = customers.select("customer_id", "name", "country", "risk_score")
     return feats.join(dims, "customer_id", "inner").select(
         "customer_id", "total_txn_count", "txn_count_24h", "txn_count_7d", "txn_count_30d", "avg_amount",

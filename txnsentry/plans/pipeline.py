@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from txnsentry.operators.dedup import drop_lineage
 from txnsentry.operators.gold import as_of_timestamp, build_gold_tables
-from txnsentry.operators.graph import TRANSFER_EDGE_COLUMNS, build_graph
+from txnsentry.operators.graph import TRANSFER_EDGE_COLUMNS, between_nodes, build_graph
 from txnsentry.operators.silver import build_silver_tables
 from txnsentry.operators.upsert import upsert_edges, upsert_nodes
 from txnsentry.plans.catalog import register_views
@@ -109,7 +109,7 @@ def export_graph(spark: SparkSession, root: str) -> DataFrame:
     """Upsert node tables, then edge tables between the upserted nodes; report rows per table."""
     gold = {name: read_layer(spark, _table_path(root, name)) for name in GOLD_TABLES}
     g = build_graph(gold["gold_customer_features"], gold["gold_account_features"],
-                    gold["gold_transaction_pairs"], gold["gold_merchant_risk"])
+                    gold["gold_transaction_pairs"], gold["gold_merchant_risk"], keep_dangling=True)
     fresh = g.as_dict()
     version = "v=" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     paths: dict[str, str] = {}
@@ -130,13 +130,15 @@ def export_graph(spark: SparkSession, root: str) -> DataFrame:
     prev_owns = current_version(spark, root, "owns_edges")
     new_owns = fresh["owns_edges"].join(customers.select("customer_id"), "customer_id", "left_semi").join(
         accounts.select("account_id"), "account_id", "left_semi").select(*fresh["owns_edges"].columns)
-    owns = new_owns if prev_owns is None else upsert_nodes(read_layer(spark, prev_owns), new_owns, "account_id")
+    owns = new_owns if prev_owns is None else upsert_nodes(read_layer(spark, prev_owns), new_owns,
+                                                                  ["customer_id", "account_id"])
     write("owns_edges", owns)
 
+    # An end may be a node of an earlier run, so edges are checked against the upserted nodes.
     prev_edges = current_version(spark, root, "transfer_edges")
     new_edges = fresh["transfer_edges"]
     if prev_edges is None:
-        edges = new_edges
+        edges = between_nodes(new_edges, accounts)
     else:
         edges = upsert_edges(read_layer(spark, prev_edges), new_edges, accounts)
     write("transfer_edges", edges.select(*TRANSFER_EDGE_COLUMNS))
