@@ -12,7 +12,7 @@ from txnsentry.operators import paths
 from txnsentry.operators.detectors import velocity_spikes
 from txnsentry.operators.gold import build_gold_tables
 from txnsentry.operators.graph import build_graph
-from txnsentry.operators.silver import build_silver_tables, silver_rejects
+from txnsentry.operators.silver import build_silver_tables, numbered_copies, silver_rejects
 
 
 def silver(spark, **kw):
@@ -158,3 +158,9 @@ def test_reject_counts_add_up(spark):
     assert sorted(by_table["dim_customer"]) == ["invalid_email", "superseded"]
     assert sorted(by_table["fact_transaction"]) == ["duplicate_id", "non_positive_amount", "unknown_sender"]
     assert s.transaction.count() + len(by_table["fact_transaction"]) == 4
+
+
+def test_numbered_copies_in_several_parts(spark):
+    df = spark.createDataFrame([("a", 7), ("b", 1), ("c", 3)], "id string, n bigint")
+    got = sorted((r.id, r.copy) for r in numbered_copies(df, "n", "copy", part=3).collect())
+    assert got == [("a", i) for i in range(1, 8)] + [("b", 1)] + [("c", i) for i in range(1, 4)]

@@ -141,6 +141,14 @@ def test_cycles_from_two_to_six_accounts(graph):
     assert got == brute_cycles(pairs, 2, 6)
 
 
+def test_cycle_through_a_hub_starts_at_its_smallest_account(spark):
+    """A hub with 4,000 neighbours on either side has two cycles; paths through it alone would number 16 million."""
+    spokes = [(f"in{i}", "hub") for i in range(4000)] + [("hub", f"out{i}") for i in range(4000)]
+    e = edges(spark, spokes + [("out1", "in2"), ("out3", "a"), ("a", "in4")])
+    got = {tuple(r.accounts): (r.total_amount, r.txn_count) for r in paths.cycles(e, 3, 5).collect()}
+    assert got == {("hub", "out1", "in2"): (30.0, 3), ("a", "in4", "hub", "out3"): (40.0, 4)}
+
+
 def test_rings_match_ascending_cycles(graph):
     _, pairs, e, _ = graph
     cyc = brute_cycles(pairs, 3, 4)

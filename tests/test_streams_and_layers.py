@@ -17,6 +17,7 @@ from txnsentry.operators.feed import valid_messages
 from txnsentry.operators.gold import approx_customer_distincts
 from txnsentry.operators.upsert import merge_increment, upsert_nodes
 from txnsentry.plans.pipeline import refresh_all_layers
+from txnsentry.sources.schemas import TXN_FEED
 from txnsentry.sources.tables import read_sources, read_table
 from txnsentry.streaming import ingest, velocity
 
@@ -92,6 +93,22 @@ def test_velocity_stream_emits_closed_windows_exactly(spark, sf001, tmp_path):
     assert closed <= got
 
 
+def test_velocity_stream_counts_the_first_received_copy(spark, tmp_path):
+    """Made-up messages: the copy received first names account a1, a later one in the same batch a2."""
+    def message(offset: int, minute: int, txn_id: str, sender: str, sent: str) -> tuple:
+        payload = f'{{"txn_id": "{txn_id}", "from_account_id": "{sender}", "amount": 5, "txn_timestamp": "{sent}"}}'
+        return (0, offset, dt.datetime(2026, 1, 1, 10, minute, tzinfo=dt.timezone.utc), txn_id, payload)
+
+    rows = [message(1, 9, "t1", "a2", "2026-01-01T10:00:00Z"), message(2, 1, "t1", "a1", "2026-01-01T10:00:00Z"),
+            message(3, 5, "t1", "a2", "2026-01-01T10:00:00Z"), message(4, 9, "t2", "a3", "2026-01-02T10:00:00Z")]
+    feed = str(tmp_path / "feed")
+    spark.createDataFrame(rows, TXN_FEED).write.parquet(feed)
+    root = str(tmp_path / "out")
+    ingest.stream_ingest(ingest.read_feed_stream(spark, feed), None, None, root).awaitTermination()
+    velocity.stream_velocity(ingest.read_first_copies_stream(spark, root), root, more_than=0).awaitTermination()
+    assert {r.from_account_id for r in velocity.read_windows(spark, root).collect()} == {"a1"}
+
+
 def test_layers_restart_from_stored_layer(spark, sf0001, tmp_path):
     sources = read_sources(spark, sf0001).as_dict()
     root = str(tmp_path / "layers")

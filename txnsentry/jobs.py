@@ -7,13 +7,12 @@ collecting it.  Parameters keep their documented defaults.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from txnsentry.operators import (associations, centrality, components, detectors, graph as graph_ops, paths, quality,
                                  reports)
 from txnsentry.operators.feed import feed_rejects as _feed_rejects, valid_messages
-from txnsentry.operators.gold import (CUSTOMER_INPUTS, Gold, account_activity as _account_activity,
+from txnsentry.operators.gold import (CUSTOMER_INPUTS, GOLD_INPUTS, Gold, account_activity as _account_activity,
                                      approx_customer_distincts as _approx_customer_distincts, build_gold_tables,
                                      gold_customer_features as _gold_customer_features)
 from txnsentry.operators.graph import Graph, build_graph
@@ -29,34 +28,27 @@ from txnsentry.streaming import ingest, velocity
 from txnsentry.streaming.ingest import read_feed_stream
 
 
-def _shared(df: DataFrame) -> DataFrame:
-    """Compute once, reuse in every branch: the cached plan is matched before column pruning."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def silver_tables(spark: SparkSession, folder: str, stored: bool = False) -> Silver:
-    """The silver layer of the extract; ``stored`` keeps it so later joins reuse it instead of rebuilding it."""
+def silver_tables(spark: SparkSession, folder: str) -> Silver:
     src = read_sources(spark, folder)
-    s = build_silver_tables(src.customer, src.merchant, src.account, src.transaction)
-    return Silver(*(_shared(df) for df in s.as_dict().values())) if stored else s
+    return build_silver_tables(src.customer, src.merchant, src.account, src.transaction)
 
 
-def gold_tables(spark: SparkSession, folder: str, as_of=None, stored: bool = False) -> tuple[Silver, Gold]:
-    """Silver and gold; ``stored`` writes each layer once before the next reads it.
+def gold_tables(spark: SparkSession, folder: str, as_of=None) -> tuple[Silver, Gold]:
+    s = silver_tables(spark, folder)
+    return s, build_gold_tables(s.transaction, s.customer, s.account, s.merchant, as_of)
 
-    Jobs that read one gold table keep the single pass from the sources;
-    jobs that join several layers (the graph, the detectors) keep them so the
-    silver subtree is not rebuilt in every branch of the plan.
-    """
-    s = silver_tables(spark, folder, stored=stored)
-    g = build_gold_tables(s.transaction, s.customer, s.account, s.merchant, as_of)
-    return s, (Gold(*(_shared(df) for df in g.as_dict().values())) if stored else g)
+
+def _graph(s: Silver, txn: DataFrame, as_of=None) -> Graph:
+    """The graph over stored transactions.  The tables that nearly every pattern joins repeatedly are stored too."""
+    g = build_gold_tables(txn, s.customer, s.account, s.merchant, as_of)
+    return build_graph(g.customer_features, materialize(g.account_features), materialize(g.transaction_pairs),
+                       g.merchant_risk)
 
 
 def graph_tables(spark: SparkSession, folder: str, as_of=None) -> Graph:
-    """The graph built from stored gold tables, as an export would."""
-    _, g = gold_tables(spark, folder, as_of, stored=True)
-    return build_graph(g.customer_features, g.account_features, g.transaction_pairs, g.merchant_risk)
+    """The graph of the extract; only the transaction columns it needs are stored on the way."""
+    s = silver_tables(spark, folder)
+    return _graph(s, materialize(s.transaction.select(*GOLD_INPUTS)), as_of)
 
 
 # Silver and gold tables.
@@ -111,15 +103,15 @@ def account_activity(spark: SparkSession, folder: str) -> DataFrame:
 # Graph tables and pattern queries.
 
 def customer_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    return graph_tables(spark, folder).customers
+    return graph_ops.customer_nodes(gold_customer_features(spark, folder))
 
 
 def account_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    return graph_tables(spark, folder).accounts
+    return graph_ops.account_nodes(gold_account_features(spark, folder))
 
 
 def merchant_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    return graph_tables(spark, folder).merchants
+    return graph_ops.merchant_nodes(gold_merchant_risk(spark, folder))
 
 
 def owns_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,10 +193,11 @@ def high_risk_payments(spark: SparkSession, folder: str) -> DataFrame:
     return detectors.high_risk_payments(silver_tables(spark, folder).transaction)
 
 
-def _alerts(spark: SparkSession, folder: str) -> tuple[Silver, DataFrame]:
-    s, g = gold_tables(spark, folder, stored=True)
-    graph = build_graph(g.customer_features, g.account_features, g.transaction_pairs, g.merchant_risk)
-    return s, detectors.fraud_alerts(s.transaction, s.account, graph)
+def _alerts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The stored transactions and the alerts found in them."""
+    s = silver_tables(spark, folder)
+    txn = materialize(s.transaction.select(*dict.fromkeys(GOLD_INPUTS + detectors.ALERT_INPUTS)))
+    return txn, detectors.fraud_alerts(txn, s.account, _graph(s, txn))
 
 
 def fraud_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,8 +205,8 @@ def fraud_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_detectors(spark: SparkSession, folder: str) -> DataFrame:
-    s, alerts = _alerts(spark, folder)
-    return detectors.score_detectors(alerts, s.transaction)
+    txn, alerts = _alerts(spark, folder)
+    return detectors.score_detectors(alerts, txn)
 
 
 # Reports.
@@ -302,14 +295,14 @@ def flatten_graph_results(spark: SparkSession, folder: str) -> DataFrame:
     return responses.flatten_graph_results(read_table(spark, folder, "graph_responses"))
 
 
-def register_all_views(spark: SparkSession, folder: str, cached: bool = False) -> Graph:
+def register_all_views(spark: SparkSession, folder: str, stored: bool = False) -> Graph:
     """Expose silver, gold and graph tables by name; returns the graph.
 
-    With ``cached``, each layer is persisted before the next is built from it,
+    With ``stored``, each layer is written before the next is built from it,
     so many queries over the views do not each re-derive the tables.
     """
     def keep(df: DataFrame) -> DataFrame:
-        return df.persist() if cached else df
+        return materialize(df) if stored else df
 
     s = Silver(*(keep(df) for df in silver_tables(spark, folder).as_dict().values()))
     g = build_gold_tables(s.transaction, s.customer, s.account, s.merchant)
@@ -331,7 +324,7 @@ def run_sql(spark: SparkSession, folder: str, text: str = DEFAULT_SQL) -> DataFr
 
 
 def answer_logged_questions(spark: SparkSession, folder: str) -> DataFrame:
-    graph = register_all_views(spark, folder, cached=True)
+    graph = register_all_views(spark, folder, stored=True)
     return assistant.answer_logged_questions(read_table(spark, folder, "assistant_responses"), graph)
 
 
@@ -398,9 +391,11 @@ def stream_ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_velocity_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Busy windows of the feed, counted on the first received copy of each transaction."""
     root = fresh_work_dir(spark, "stream_velocity")
     feed = read_feed_stream(spark, table_glob(folder, "txn_feed"))
-    velocity.stream_velocity(feed, root).awaitTermination()
+    ingest.stream_ingest(feed, None, None, root).awaitTermination()
+    velocity.stream_velocity(ingest.read_first_copies_stream(spark, root), root).awaitTermination()
     return velocity.read_windows(spark, root)
 
 

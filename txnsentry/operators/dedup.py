@@ -29,12 +29,12 @@ def largest_first(c: str) -> list[Column]:
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], ranking: Sequence[Column],
-               tiebreak: Sequence[str] = ()) -> DataFrame:
+               tiebreak: Sequence[str] = (), copies: str | None = None) -> DataFrame:
     """One row per ``keys``: the row whose ranking tuple is smallest.
 
     ``tiebreak`` columns (ascending, NULL first) settle ties; the remaining
     columns follow, so the choice is deterministic for any input.  NULL keys
-    form one group.
+    form one group.  ``copies`` names an extra column for the group's row count.
     """
     cols = df.columns
     rest = [c for c in cols if c not in tiebreak]
@@ -43,8 +43,8 @@ def keep_first(df: DataFrame, keys: Sequence[str], ranking: Sequence[Column],
     key_cols = [F.col(f"`{k}`").alias(f"__k{i}") for i, k in enumerate(keys)]
     best = (df.select(*key_cols, packed.alias("__best"))
             .groupBy(*[f"__k{i}" for i in range(len(keys))])
-            .agg(F.min("__best").alias("__best")))
-    return best.select(*[F.col(f"__best.`{c}`").alias(c) for c in cols])
+            .agg(F.min("__best").alias("__best"), *([F.count(F.lit(1)).alias(copies)] if copies else [])))
+    return best.select(*[F.col(f"__best.`{c}`").alias(c) for c in cols], *([copies] if copies else []))
 
 
 def keep_first_by_id(df: DataFrame, keys: Sequence[str], ranking: Sequence[Column], id_col: str) -> DataFrame:
@@ -64,10 +64,5 @@ def keep_first_by_id(df: DataFrame, keys: Sequence[str], ranking: Sequence[Colum
     return df.join(winners, id_col, "left_semi")
 
 
-def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One arbitrary row per key (Spark's own choice)."""
-    return df.dropDuplicates(list(keys))
-
-
 def drop_lineage(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in LINEAGE_COLUMNS if c in df.columns])

@@ -105,6 +105,11 @@ def high_risk_payments(txn: DataFrame, home: str = HOME_COUNTRY, risky=HIGH_RISK
             .select("txn_id", "from_account_id", "merchant_id", "merchant_country", "amount", "txn_timestamp"))
 
 
+# Transaction columns that the detectors and their scores read.
+ALERT_INPUTS = ("txn_id", "from_account_id", "to_account_id", "merchant_id", "amount", "txn_timestamp", "from_country",
+                "merchant_country", "is_flagged", "flag_reason")
+
+
 def fraud_alerts(txn: DataFrame, accounts: DataFrame, g: Graph) -> DataFrame:
     """One row per (account_id, pattern) across all detectors at their defaults, without limits."""
     parts = [

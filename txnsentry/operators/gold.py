@@ -54,6 +54,8 @@ def mean2(c: Column) -> Column:
 
 CUSTOMER_INPUTS = ("from_customer_id", "merchant_id", "txn_timestamp", "amount", "hour_of_day", "is_flagged",
                    "is_international")
+# Every transaction column that the gold tables read.
+GOLD_INPUTS = (*CUSTOMER_INPUTS, "from_account_id", "to_account_id", "txn_date")
 
 
 def merchants_per_customer(txn: DataFrame, as_of: dt.datetime) -> DataFrame:

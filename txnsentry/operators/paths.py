@@ -4,12 +4,13 @@ Cycles are found with chains of equi-joins on the edge table.  Triangles use
 degree ordering: each undirected edge is oriented from the endpoint of lower
 (degree, id) rank to the higher one, so every node's out-list has at most
 sqrt(2E) entries and the two-hop expansion that closes triangles stays within
-O(E^1.5) rows even around hub accounts.
+O(E^1.5) rows even around hub accounts.  Longer cycles start at their account of
+highest degree, so hubs begin paths and never lie in their middle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnsentry.operators.graph import Graph, top_k
@@ -73,24 +74,12 @@ def rings_3(g, limit: int | None = 20, store_edges: bool = True) -> DataFrame:
 
 
 def rings_4(g, limit: int | None = 20, store_edges: bool = True) -> DataFrame:
-    """Directed rings of four accounts whose ids ascend along the path.
-
-    The ring is met in the middle: two-edge paths n1 -> n2 -> n3 and
-    n3 -> n4 -> n1 are built separately and joined on (n1, n3), so no
-    three-edge paths are ever materialised.
-    """
-    edges = _edges(g, stored=store_edges)
-    up = edges.filter(F.col(SRC) < F.col(DST))
-    down = edges.filter(F.col(SRC) > F.col(DST))
-    first = _edge_view(up, "n1", "n2", "1").join(_edge_view(up, "n2", "n3", "2"), "n2")
-    second = (_edge_view(up, "n3", "n4", "3").join(_edge_view(down, "n4", "n1", "4"), "n4")
-              .filter(F.col("n1") < F.col("n3")))
-    out = (first.join(second, ["n1", "n3"])
-           .select(F.col("n1").alias("node_1"), F.col("n2").alias("node_2"), F.col("n3").alias("node_3"),
-                   F.col("n4").alias("node_4"),
-                   (F.col("amt1") + F.col("amt2") + F.col("amt3") + F.col("amt4")).alias("ring_total_amount"),
-                   (F.col("cnt1") + F.col("cnt2") + F.col("cnt3") + F.col("cnt4")).alias("ring_txn_count")))
-    return top_k(out, [F.desc("ring_total_amount"), "node_1", "node_2", "node_3", "node_4"], limit)
+    """Directed rings of four accounts whose ids ascend along the path."""
+    rings = cycles(g, 4, 4, store_edges).filter(F.col("accounts") == F.sort_array("accounts"))
+    nodes = [f"node_{i}" for i in range(1, 5)]
+    out = rings.select(*[F.col("accounts")[i].alias(node) for i, node in enumerate(nodes)],
+                       F.col("total_amount").alias("ring_total_amount"), F.col("txn_count").alias("ring_txn_count"))
+    return top_k(out, [F.desc("ring_total_amount"), *nodes], limit)
 
 
 def ring_rotations(g, limit: int | None = 20, store_edges: bool = True) -> DataFrame:
@@ -123,41 +112,54 @@ def ring_rotations(g, limit: int | None = 20, store_edges: bool = True) -> DataF
     return top_k(out, ["account_1", "account_2", "account_3"], limit)
 
 
+def _ranked_edges(edges: DataFrame) -> DataFrame:
+    """(u, v, amt, cnt) without self-loops; ends are (rank, id), where the account with most edges ranks first."""
+    edges = edges.filter(F.col(SRC) != F.col(DST))
+    ranks = (edges.select(F.explode(F.array(SRC, DST)).alias("id")).groupBy("id")
+             .agg((-F.count(F.lit(1))).alias("rank")).select("id", F.struct("rank", "id").alias("end")))
+    return (edges.join(ranks.select(F.col("id").alias(SRC), F.col("end").alias("u")), SRC)
+            .join(ranks.select(F.col("id").alias(DST), F.col("end").alias("v")), DST)
+            .select("u", "v", F.col("total_amount").alias("amt"), F.col("txn_count").alias("cnt")))
+
+
+def _from_smallest(items: str, ids: str) -> Column:
+    """The array ``items`` turned to begin at the place of the smallest of ``ids``."""
+    at = F.array_position(ids, F.array_min(ids)).cast("int")
+    return F.concat(F.slice(items, at, F.size(items)), F.slice(items, F.lit(1), at - 1))
+
+
 def cycles(g, min_len: int = 3, max_len: int = 5, store_edges: bool = True) -> DataFrame:
     """Every simple directed cycle with min_len..max_len accounts, once, smallest id first.
 
-    A cycle of L accounts starting at its smallest id s is met in the middle:
-    a forward path of ceil(L/2) edges from s and a backward path of the
-    remaining edges into s, both only through ids larger than s, joined on
-    their shared end and kept when all L accounts differ.  Paths never grow
-    beyond half a cycle.  Edge amounts travel as arrays and are summed in path
-    order at the end.
+    A cycle of L accounts is built from its account s with most edges (then the
+    smallest id) and met in the middle: a forward path of ceil(L/2) edges from
+    s and a backward path of the remaining edges into s, both only through
+    accounts ranked after s, joined on their shared end and kept when all L
+    accounts differ.  Paths never grow beyond half a cycle nor run through a
+    busier account than their start.  Edge amounts travel as arrays and are
+    summed from the smallest id on.
     """
     if not 2 <= min_len <= max_len <= 6:
         raise ValueError("cycle lengths must satisfy 2 <= min_len <= max_len <= 6")
-    edges = _edges(g, stored=store_edges).filter(F.col(SRC) != F.col(DST))
-    e = edges.select(F.col(SRC).alias("u"), F.col(DST).alias("v"), F.col("total_amount").alias("amt"),
-                     F.col("txn_count").alias("cnt"))
-
-    forward = {1: e.filter(F.col("u") < F.col("v")).select(
-        F.col("u").alias("start"), F.col("v").alias("meet"), F.array("u", "v").alias("nodes"),
-        F.array("amt").alias("amts"), F.array("cnt").alias("cnts"))}
-    backward = {1: e.filter(F.col("u") > F.col("v")).select(
-        F.col("v").alias("start"), F.col("u").alias("meet"), F.array("u", "v").alias("nodes"),
-        F.array("amt").alias("amts"), F.array("cnt").alias("cnts"))}
+    e = materialize(_ranked_edges(_edges(g, stored=store_edges)))
+
+    def first_edges(start: str, meet: str) -> DataFrame:
+        return e.filter(F.col(start) < F.col(meet)).select(
+            F.col(start).alias("start"), F.col(meet).alias("meet"), F.array("u.id", "v.id").alias("nodes"),
+            F.array("amt").alias("amts"), F.array("cnt").alias("cnts"))
+
+    forward, backward = {1: first_edges("u", "v")}, {1: first_edges("v", "u")}
     lengths = range(min_len, max_len + 1)
     for k in range(2, max((length + 1) // 2 for length in lengths) + 1):
-        prev = forward[k - 1]
-        forward[k] = (prev.join(e.withColumnRenamed("u", "meet"), "meet")
-                      .filter((F.col("v") > F.col("start")) & ~F.array_contains("nodes", F.col("v")))
-                      .select("start", F.col("v").alias("meet"), F.concat("nodes", F.array("v")).alias("nodes"),
+        forward[k] = (forward[k - 1].join(e.withColumnRenamed("u", "meet"), "meet")
+                      .filter((F.col("v") > F.col("start")) & ~F.array_contains("nodes", F.col("v.id")))
+                      .select("start", F.col("v").alias("meet"), F.concat("nodes", F.array("v.id")).alias("nodes"),
                               F.concat("amts", F.array("amt")).alias("amts"),
                               F.concat("cnts", F.array("cnt")).alias("cnts")))
     for j in range(2, max(length // 2 for length in lengths) + 1):
-        prev = backward[j - 1]
-        backward[j] = (prev.join(e.withColumnRenamed("v", "meet"), "meet")
-                       .filter((F.col("u") > F.col("start")) & ~F.array_contains("nodes", F.col("u")))
-                       .select("start", F.col("u").alias("meet"), F.concat(F.array("u"), "nodes").alias("nodes"),
+        backward[j] = (backward[j - 1].join(e.withColumnRenamed("v", "meet"), "meet")
+                       .filter((F.col("u") > F.col("start")) & ~F.array_contains("nodes", F.col("u.id")))
+                       .select("start", F.col("u").alias("meet"), F.concat(F.array("u.id"), "nodes").alias("nodes"),
                                F.concat(F.array("amt"), "amts").alias("amts"),
                                F.concat(F.array("cnt"), "cnts").alias("cnts")))
 
@@ -168,14 +170,14 @@ def cycles(g, min_len: int = 3, max_len: int = 5, store_edges: bool = True) -> D
                                F.col("cnts").alias("f_cnts"))
         bw = backward[j].select("start", "meet", F.col("nodes").alias("b_nodes"), F.col("amts").alias("b_amts"),
                                 F.col("cnts").alias("b_cnts"))
-        joined = fw.join(bw, ["start", "meet"])
-        accounts = F.concat("f_nodes", F.slice("b_nodes", 2, j - 1)) if j > 1 else F.col("f_nodes")
-        amts = F.concat("f_amts", "b_amts")
-        cnts = F.concat("f_cnts", "b_cnts")
-        found.append(joined.select(accounts.alias("accounts"), amts.alias("amts"), cnts.alias("cnts"))
-                     .filter(F.size(F.array_distinct("accounts")) == length)
-                     .select(F.lit(length).alias("cycle_length"), "accounts",
-                             F.aggregate("amts", F.lit(0.0), lambda acc, x: acc + x).alias("total_amount"),
+        nodes = F.concat("f_nodes", F.slice("b_nodes", 2, j - 1)) if j > 1 else F.col("f_nodes")
+        found.append(fw.join(bw, ["start", "meet"])
+                     .select(nodes.alias("nodes"), F.concat("f_amts", "b_amts").alias("amts"),
+                             F.concat("f_cnts", "b_cnts").alias("cnts"))
+                     .filter(F.size(F.array_distinct("nodes")) == length)
+                     .select(F.lit(length).alias("cycle_length"), _from_smallest("nodes", "nodes").alias("accounts"),
+                             F.aggregate(_from_smallest("amts", "nodes"), F.lit(0.0), lambda acc, x: acc + x)
+                             .alias("total_amount"),
                              F.aggregate("cnts", F.lit(0).cast("bigint"), lambda acc, x: acc + x).alias("txn_count")))
     out = found[0]
     for df in found[1:]:

@@ -18,6 +18,7 @@ from txnsentry.functions.cleaning import (ACCOUNT_STATUSES, MERCHANT_TIERS, amou
 from txnsentry.operators.cleaning import (keep_enum, normalize, positive_amount, project, repair_status,
                                           require_not_null, time_parts)
 from txnsentry.operators.dedup import drop_lineage, keep_first, keep_first_by_id, largest_first, newest_first
+from txnsentry.session import materialize
 
 CUSTOMER_REQUIRED = ("name", "email", "country")
 RISK_SCORE_RANGE = (0.0, 100.0)
@@ -60,10 +61,10 @@ def silver_account(account: DataFrame, customers: DataFrame) -> DataFrame:
     return df.join(owners, "customer_id", "inner").select(*df.columns, "customer_name", "customer_country")
 
 
-def dedup_transactions(txn: DataFrame) -> DataFrame:
+def dedup_transactions(txn: DataFrame, copies: str | None = None) -> DataFrame:
     """One row per ``txn_id``: the latest copy, then the largest amount, then the other columns."""
     return keep_first(txn, ["txn_id"], newest_first("txn_timestamp") + largest_first("amount"),
-                      tiebreak=list(TXN_TIEBREAK))
+                      tiebreak=list(TXN_TIEBREAK), copies=copies)
 
 
 def enrich_transactions(base: DataFrame, accounts: DataFrame, merchants: DataFrame,
@@ -130,15 +131,23 @@ def build_silver_tables(customer: DataFrame, merchant: DataFrame, account: DataF
     return Silver(sc, sm, sa, st)
 
 
+def numbered_copies(df: DataFrame, copies: str, name: str, part: int = 10_000) -> DataFrame:
+    """Every row as often as its ``copies`` says, numbered from 1; two steps keep the generated arrays short."""
+    start = F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(part)))
+    return df.withColumn("__start", start).withColumn(
+        name, F.explode(F.sequence(F.col("__start") + 1, F.least(F.col("__start") + part, F.col(copies))))).drop("__start")
+
+
 def silver_rejects(customer: DataFrame, merchant: DataFrame, account: DataFrame, txn: DataFrame) -> DataFrame:
     """Every source row the silver rules remove, with the first rule that removed it.
 
-    Rows are told apart by their full content plus a per-row id, so repeated
-    source rows give repeated reject rows; the surviving copy is recognised by
-    the same choice the silver tables make.
+    Repeated source rows give repeated reject rows; the surviving copy is
+    recognised by the same choice the silver tables make.  Customers and
+    merchants are stored with a row id that tells copies apart; transactions
+    are read once and only their copies counted.
     """
     def tagged(df: DataFrame) -> DataFrame:
-        return drop_lineage(df).withColumn("__row", F.monotonically_increasing_id())
+        return materialize(drop_lineage(df).withColumn("__row", F.monotonically_increasing_id()))
 
     # Customers: superseded, invalid_email, missing_field.
     c = tagged(customer)
@@ -166,7 +175,7 @@ def silver_rejects(customer: DataFrame, merchant: DataFrame, account: DataFrame,
 
     # Accounts: invalid_status, unknown_customer.
     sc = silver_customer(customer).select("customer_id", F.lit(True).alias("__owner"))
-    a = normalize_accounts(tagged(account))
+    a = normalize_accounts(account)
     a_all = a.join(sc, "customer_id", "left")
     a_reason = (F.when(~F.coalesce(F.col("status").isin(*ACCOUNT_STATUSES), F.lit(False)), "invalid_status")
                 .when(F.col("__owner").isNull(), "unknown_customer"))
@@ -174,13 +183,11 @@ def silver_rejects(customer: DataFrame, merchant: DataFrame, account: DataFrame,
                          a_reason.alias("reason"))
 
     # Transactions: duplicate_id, non_positive_amount, unknown_sender.
-    t = tagged(txn)
-    t_best = keep_first(t, ["txn_id"], newest_first("txn_timestamp") + largest_first("amount"),
-                        tiebreak=list(TXN_TIEBREAK) + ["__row"]).select("__row", F.lit(True).alias("__kept"))
+    t = dedup_transactions(drop_lineage(txn), copies="__copies")
     sa = silver_account(account, silver_customer(customer)).select(
         F.col("account_id").alias("from_account_id"), F.lit(True).alias("__sender"))
-    t_all = t.join(t_best, "__row", "left").join(sa, "from_account_id", "left")
-    t_reason = (F.when(F.col("__kept").isNull(), "duplicate_id")
+    t_all = numbered_copies(t.join(sa, "from_account_id", "left"), "__copies", "__copy")
+    t_reason = (F.when(F.col("__copy") > 1, "duplicate_id")
                 .when(~F.coalesce(F.col("amount") > 0, F.lit(False)), "non_positive_amount")
                 .when(F.col("__sender").isNull(), "unknown_sender"))
     t_rej = t_all.select(F.lit("fact_transaction").alias("source_table"), F.col("txn_id").alias("record_id"),

@@ -51,9 +51,9 @@ def first_received(valid: DataFrame) -> DataFrame:
 
 
 class FeedIngestor:
-    """The per-batch function of the ingestion stream."""
+    """The per-batch function of the ingestion stream; without ``accounts`` it stops at the bronze table."""
 
-    def __init__(self, accounts: DataFrame, merchants: DataFrame, root: str, delay_seconds: int):
+    def __init__(self, accounts: DataFrame | None, merchants: DataFrame | None, root: str, delay_seconds: int):
         self.accounts = accounts
         self.merchants = merchants
         self.root = root
@@ -91,16 +91,17 @@ class FeedIngestor:
             bronze = add_lineage(first, "txn_feed", str(batch_id), now)
             write_layer(bronze, self.path("bronze_txn_feed", batch_id))
 
-            txn_cols = list(FACT_TRANSACTION.fieldNames())
-            base = first.select(*txn_cols, "received_at").filter(F.col("amount") > 0)
-            enriched = enrich_transactions(base, self.accounts, self.merchants, keep=("received_at",))
-            write_layer(enriched.select(*OUTPUT_COLUMNS), self.path("stream_transactions", batch_id))
+            if self.accounts is not None:
+                txn_cols = list(FACT_TRANSACTION.fieldNames())
+                base = first.select(*txn_cols, "received_at").filter(F.col("amount") > 0)
+                enriched = enrich_transactions(base, self.accounts, self.merchants, keep=("received_at",))
+                write_layer(enriched.select(*OUTPUT_COLUMNS), self.path("stream_transactions", batch_id))
             first.unpersist()
         finally:
             parsed.unpersist()
 
 
-def stream_ingest(feed_stream: DataFrame, accounts: DataFrame, merchants: DataFrame, root: str,
+def stream_ingest(feed_stream: DataFrame, accounts: DataFrame | None, merchants: DataFrame | None, root: str,
                   delay="1 hour", available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start the ingestion stream; its checkpoint lives under ``root``."""
     ingest = FeedIngestor(accounts, merchants, root, parse_seconds(delay))
@@ -113,3 +114,9 @@ def stream_ingest(feed_stream: DataFrame, accounts: DataFrame, merchants: DataFr
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, "stream_transactions")).select(*OUTPUT_COLUMNS)
+
+
+def read_first_copies_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The bronze table that ingestion writes under ``root``, as a stream for the jobs that follow it."""
+    path = os.path.join(root, "bronze_txn_feed")
+    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)

@@ -22,8 +22,14 @@ OUTPUT_COLUMNS = ("window_start", "window_end", "from_account_id", "txn_count")
 
 def velocity_windows(feed_stream: DataFrame, window: str = "1 hour", slide: str = "5 minutes",
                      more_than: int = 10, delay: str = "1 hour") -> DataFrame:
-    """Windows above ``more_than``; on a static feed the same counts are computed in one batch."""
-    valid = parse_feed(feed_stream).filter(F.col("reject_reason").isNull())
+    """Windows above ``more_than``; on a static feed the same counts are computed in one batch.
+
+    Takes the raw feed or the first copies that ingestion stored.  A stream of
+    the raw feed counts any one of the copies that arrive in the same batch, so
+    read the stored ones where copies can differ.
+    """
+    stored = "txn_id" in feed_stream.columns
+    valid = feed_stream if stored else parse_feed(feed_stream).filter(F.col("reject_reason").isNull())
     rows = valid.select("txn_id", "from_account_id", "txn_timestamp")
     if feed_stream.isStreaming:
         once = rows.withWatermark("txn_timestamp", delay).dropDuplicatesWithinWatermark(["txn_id"])
