@@ -73,6 +73,19 @@ def test_main_text_leaves_page_furniture_out():
     assert pages.main_text("", {}) == pages.main_text("<nav>a b</nav>", {}) == ""
 
 
+@pytest.mark.parametrize("page,text", [
+    ("<div class='content has-sidebar'><article><p>One two.</article><div class='sidebar'>Ad</div></div>", "One two."),
+    ("<div class='no-sidebar'><p>One two.</div>", "One two."),
+    ("<form id='page'><div class='sidebar-layout'><p>Top<main><p>One two.</main></div></form>", "One two."),
+    ("<div class='sidebar-layout'><article><p>One two.</article><div id='comments'><article>First!</article></div></div>", "One two."),
+    ("<div><p>One two.</div><div id='comments'><article class='comment-body'>First!</article></div>", "One two."),
+    ("<article><div class='entry-header'><h1 id='share'>Title</h1></div><p>One.<section id='related-work'><h2>Related work</h2><p>Two."
+     "</section><section id='comments'>First!</section></article>", "Title\nOne.\nRelated work\nTwo."),
+])
+def test_main_text_survives_marked_wrappers(page, text):
+    assert pages.main_text(page, {}) == text
+
+
 def test_page_weights_come_from_marked_pages(spark):
     rows = spark.createDataFrame([(1, "<div>x y</div><article><p>a b c</p></article>"), (2, None), (3, "<p>plain text")], "page_id long, html string")
     weights = pages.fit_weights(rows)

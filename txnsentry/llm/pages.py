@@ -29,51 +29,96 @@ MARKS = frozenset({
     "cookie", "cookies", "footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
     "popup", "promo", "related", "respond", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
     "subscribe", "toolbar", "complementary", "contentinfo"})
+# Labels such as has-sidebar tell what else is on the page; a header inside the main text holds its title.
+LAYOUT = frozenset({"has", "no", "with", "without"})
+TITLES = frozenset({"header", "masthead"})
+HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+# Furniture that holds articles of its own, such as comments and teasers.
+OTHERS = frozenset({
+    "nav", "footer", "aside", "header", "menu", "dialog", "ad", "ads", "advert", "advertisement", "comment", "comments", "promo",
+    "related", "respond", "sponsor", "sponsored"})
 INLINE = frozenset({
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s",
     "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"})
 EMPTY = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"})
 SELF_ENDING = frozenset({"p", "li", "dt", "dd", "tr", "td", "th", "option"})
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 LEAST_TAG = -0.1
 WORD, TAG, SKIPPED = "word", "tag", "skipped"
 
 
-def is_boilerplate(name: str, attributes: str, in_main: bool) -> bool:
-    """Whether an element is page furniture; a header inside the main text holds its title."""
+def furniture(name: str, attributes: str, in_main: bool) -> set[str]:
+    """What marks an element as page furniture: its name, or words of its class, id or role.
+
+    Inside the main text headings never are, and an id made from a title, such as
+    related-work, marks nothing.
+    """
     if name in BOILERPLATE:
-        return not (name == "header" and in_main)
-    if not attributes or name in ("html", "body") or name in MAIN:
-        return False
-    return any(not MARKS.isdisjoint(re.split(r"[^a-z]+", "".join(m).lower())) for m in NAMED.findall(attributes))
+        return set() if name == "header" and in_main else {name}
+    if not attributes or name in ("html", "body") or name in MAIN or (in_main and name in HEADINGS):
+        return set()
+    found = set()
+    for kind, *value in NAMED.findall(attributes):
+        for label in "".join(value).lower().split():
+            words = [w for w in re.split(r"[^a-z]+", label) if w]
+            if LAYOUT.isdisjoint(words[:1]) and not (in_main and kind.lower() == "id" and not MARKS.issuperset(words)):
+                found |= MARKS.intersection(words)
+    return found - TITLES if in_main else found
+
+
+def tokens(html: str) -> list[tuple[str, str, str, bool]]:
+    """(kind, element, text, inside an ``article`` or ``main`` element) of each text and tag in page order.
+
+    Furniture is skipped with all it holds, unless the page's main element lies in it.
+    """
+    found, open_, hidden = scan(html)
+    for wanted in ("main", "article"):
+        if wanted in hidden and wanted not in open_ and (wanted == "main" or not open_):
+            return scan(html, wanted)[0]
+    return found
 
 
-def tokens(html: str) -> Iterator[tuple[str, str, str, bool]]:
-    """(kind, element, text, inside an ``article`` or ``main`` element) of each text and tag in page order."""
-    at, skipping, depth, main, block = 0, "", 0, 0, "body"
-    for match in MARKUP.finditer(html):
+def scan(html: str, wanted: str = "") -> tuple[list[tuple[str, str, str, bool]], set[str], set[str]]:
+    """The tokens, and which of ``article`` and ``main`` were met outside and inside furniture.
+
+    Furniture around the first ``wanted`` element is entered.
+    """
+    found, open_, hidden = [], set(), set()
+    matches, entered = list(MARKUP.finditer(html)), set()
+    at, skipping, depth, main, block, i, first, marks = 0, "", 0, 0, "body", -1, 0, set()
+    while (i := i + 1) < len(matches):
+        match = matches[i]
         if not skipping and match.start() > at:
-            yield WORD, block, html[at:match.start()], main > 0
+            found.append((WORD, block, html[at:match.start()], main > 0))
         at = match.end()
         name, closing = (match[3] or "").lower(), bool(match[2])
         if not name:
             continue
         if skipping:
+            if name in MAIN and not closing and not main and (name == "main" or OTHERS.isdisjoint(marks | furniture("div", match[4], False))):
+                hidden.add(name)
+                if name == wanted and wanted not in open_:
+                    found.pop()
+                    entered.add(first)
+                    i, at, skipping = first - 1, matches[first].start(), ""
+                    continue
             if name == skipping:
                 depth += -1 if closing or name in SELF_ENDING else 1
                 skipping = skipping if depth > 0 else ""
             continue
-        if not closing and name not in EMPTY and is_boilerplate(name, match[4], main > 0):
-            skipping, depth = name, 1
-            yield SKIPPED, name, "", main > 0
+        if not closing and name not in EMPTY and i not in entered and (marks := furniture(name, match[4], main > 0)):
+            skipping, depth, first = name, 1, i
+            found.append((SKIPPED, name, "", main > 0))
             continue
         if name in MAIN:
             main = max(0, main + (-1 if closing else 1))
+            open_.add(name)
         if name not in INLINE and name not in EMPTY:
             block = "body" if closing else name
-        yield TAG, name, "", main > 0
+        found.append((TAG, name, "", main > 0))
     if not skipping and at < len(html):
-        yield WORD, block, html[at:], main > 0
+        found.append((WORD, block, html[at:], main > 0))
+    return found, open_, hidden
 
 
 def fit_weights(pages: DataFrame, *, html: str = "html", bound: int = 2_000) -> dict[tuple[str, str], float]:
@@ -112,7 +157,7 @@ def best_stretch(html: str, weights: dict[tuple[str, str], float]) -> list[tuple
     Words outside the main element of a page that has one count against a stretch, and tags
     inside it cost least.
     """
-    found = list(tokens(html))
+    found = tokens(html)
     marked = any(inside for *_, inside in found)
     best, first, last, total, start = 0.0, 0, 0, 0.0, 0
     for i, (kind, name, text, inside) in enumerate(found):
