@@ -105,6 +105,13 @@ def test_mix_reaches_targets(spark, odd_docs, no_docs):
     assert mixing.mix(odd_docs).count() == odd_docs.count() and mixing.mix(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("long", [64_000, 45_000])
+def test_mix_fills_the_target_around_a_dominant_document(spark, long):
+    docs = spark.createDataFrame([(i, "w " * (long if i == 639 else 100), "a") for i in range(641)], "doc_id long, text string, source string")
+    row = mixing.mix(docs, share=0.4).groupBy("target").agg(F.sum(F.col("size") * F.size("shards")).alias("taken")).first()
+    assert row.target - 200 < row.taken <= row.target + 1
+
+
 def test_targets_share_the_excess_again():
     assert mixing.target_sizes([100, 100, 0, 1000], [5, 2, 1, 5], 1.5, 2).tolist() == [200, 200, 0, 1400]
 

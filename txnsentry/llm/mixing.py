@@ -21,7 +21,7 @@ from txnsentry.session import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_BITS = 16
 BLOCK_DOCS = 64
-PLAN = "source string, source_size long, target double, bits int, copies int, blocks long, rest long, picks array<long>, bounds array<long>"
+PLAN = "source string, source_size long, target double, bits int, copies int, blocks long, passed array<long>, bounds array<long>"
 
 
 def word_count(text: Column) -> Column:
@@ -64,13 +64,14 @@ def split_quotas(quotas: Sequence[int], shards: int, seed: int) -> np.ndarray:
 
 
 def first_fit(rows: pd.DataFrame) -> pd.DataFrame:
-    """Documents of one block that fit into what its source's target leaves, in random order."""
-    left, picks = int(rows["rest"].iloc[0]), []
-    for place, size in rows.groupby("place")["size"].sum().items():
-        if 0 < size <= left:
-            picks.append(place)
+    """Fill what a source's target leaves with documents of its last block, in random order; the others are passed over."""
+    left, passed = int(rows["left"].iloc[0]), []
+    for place, size, last in rows.sort_values("place")[["place", "size", "last"]].itertuples(index=False):
+        if last and 0 < size <= left:
             left -= size
-    return pd.DataFrame({"source": [rows["source"].iloc[0]], "picks": [picks]})
+        else:
+            passed.append(place)
+    return pd.DataFrame({"source": [rows["source"].iloc[0]], "left": [left], "passed": [passed]})
 
 
 def mix(docs: DataFrame, *, key: str = "doc_id", source: str = "source", text: str = "text",
@@ -79,18 +80,16 @@ def mix(docs: DataFrame, *, key: str = "doc_id", source: str = "source", text: s
     """Add ``size``, ``source_size``, ``target`` and ``shards`` (one output shard for each time a document is taken).
 
     Sizes are in words.  Sources, ordered by code point with null last, take the weights in
-    turn.  Documents are taken whole; a source misses its target by less than its smallest
-    document left over in one block.  Null and empty texts have size 0.  Rows with the same
+    turn.  Documents are taken whole; a source misses its target by less than its average
+    document, or no document that is left fits.  Null and empty texts have size 0.  Rows with the same
     key are taken together.  The plan has one row per source and is held by the driver.
     Columns of these names in ``docs`` are replaced.
     """
     spark = docs.sparkSession
     place = F.xxhash64(F.col(key), F.lit(seed))
     sized = materialize(docs.select(F.col(source).cast("string").alias("source"), place.alias("place"),
-                                    word_count(F.col(text)).alias("size")))
-    bucket = F.shiftrightunsigned("place", 64 - BLOCK_BITS)
-    buckets = materialize(sized.groupBy("source", bucket.alias("bucket")).agg(F.sum("size").alias("size"), F.count("*").alias("n")))
-    rows = buckets.groupBy("source").agg(F.sum("size").alias("size"), F.sum("n").alias("n")).collect()
+                                    word_count(F.col(text)).alias("size")).groupBy("source", "place").agg(F.sum("size").alias("size")))
+    rows = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     plan = pd.DataFrame([r.asDict() for r in rows], columns=["source", "size", "n"])
     plan = plan.sort_values("source", key=lambda s: s.map(lambda x: (x is None, x or "")), ignore_index=True)
     plan["target"] = target_sizes(plan["size"], [weights[i % len(weights)] for i in range(len(plan))], share, most)
@@ -98,42 +97,56 @@ def mix(docs: DataFrame, *, key: str = "doc_id", source: str = "source", text: s
     plan["copies"] = [int(t // s) if s else 0 for t, s in zip(plan["target"], plan["size"], strict=True)]
     plan["rest"] = [round(t - c * s) for t, c, s in zip(plan["target"], plan["copies"], plan["size"], strict=True)]
 
-    def table(columns: str) -> DataFrame:
+    def table(plan: pd.DataFrame, columns: str) -> DataFrame:
         names = [c.split()[0] for c in columns.split(", ")]
         return spark.createDataFrame([[None if v is None else v for v in r] for r in plan[names].astype(object).values.tolist()], columns)
 
-    def in_source(rows: DataFrame, columns: str) -> DataFrame:
-        known = table(columns).withColumnRenamed("source", "known")
-        return rows.join(known, F.col("source").eqNullSafe(F.col("known"))).drop("known")
+    def in_source(plan: pd.DataFrame, columns: str) -> DataFrame:
+        known = table(plan, "source string, bits int, " + columns).withColumnRenamed("source", "known")
+        block = F.when(F.col("bits") > 0, F.expr("shiftrightunsigned(place, 64 - bits)")).otherwise(F.lit(0).cast("long"))
+        return sized.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("known"))).drop("known").withColumn("block", block)
 
-    # Whole blocks that fit into the rest of the target, then documents of the next block.
+    # Whole blocks without the documents that are too large for the rest of the target, then what
+    # fits of the next block; so on with later blocks until less than an average document is missing.
+    plan["blocks"], plan["passed"], open_ = 0, [[] for _ in plan.index], plan["rest"] > 0
     order = Window.partitionBy("source").orderBy("block")
-    filled = (in_source(buckets, "source string, bits int, rest long")
-              .groupBy("source", "rest", F.expr(f"shiftrightunsigned(bucket, {BLOCK_BITS} - bits)").alias("block"))
-              .agg(F.sum("size").alias("size")).withColumn("upto", F.sum("size").over(order))
-              .where("upto <= rest").groupBy("source").agg(F.max("block").alias("block"), F.max("upto").alias("upto")).collect())
-    full = {r.source: r for r in filled}
-    plan["rest"] = [r - (full[s].upto if s in full else 0) for s, r in zip(plan["source"], plan["rest"], strict=True)]
-    plan["blocks"] = [full[s].block + 1 if s in full else 0 for s in plan["source"]]
-    block = F.when(F.col("bits") > 0, F.expr("shiftrightunsigned(place, 64 - bits)")).otherwise(F.lit(0).cast("long"))
-    picks = {r.source: r.picks for r in in_source(sized, "source string, bits int, rest long, blocks long")
-             .where((F.col("rest") > 0) & (block == F.col("blocks"))).select("source", "place", "size", "rest")
-             .groupBy("source").applyInPandas(first_fit, "source string, picks array<long>").collect()}
-    plan["picks"] = [picks.get(s, []) for s in plan["source"]]
-
-    quotas = [c * 2**b + k + bool(p) for c, b, k, p in zip(plan["copies"], plan["bits"], plan["blocks"], plan["picks"], strict=True)]
+    while open_.any():
+        plan["last"], plan["left"] = plan["blocks"], plan["rest"]
+        wide = open_ & (plan["rest"] * plan["n"] >= plan["size"])
+        sums = (in_source(plan[wide], "rest long, blocks long").where("block >= blocks AND size <= rest")
+                .groupBy("source", "rest", "block").agg(F.sum("size").alias("size")).withColumn("upto", F.sum("size").over(order)))
+        ends = {r.source: r for r in sums.groupBy("source").agg(F.min(F.expr("IF(upto > rest, block, NULL)")).alias("last"),
+                                                                F.max(F.expr("IF(upto <= rest, upto, 0)")).alias("upto")).collect()}
+        for i in plan.index[wide]:
+            end = ends.get(plan.at[i, "source"])
+            if end:
+                plan.at[i, "last"] = 2 ** plan.at[i, "bits"] if end["last"] is None else end["last"]
+                plan.at[i, "left"] -= end.upto
+        near = (in_source(plan[open_], "rest long, blocks long, last long, left long")
+                .where("block = last OR (block >= blocks AND block < last AND size > rest)"))
+        fills = {r.source: r for r in near.select("source", "place", "size", "left", (F.col("block") == F.col("last")).alias("last"))
+                 .groupBy("source").applyInPandas(first_fit, "source string, left long, passed array<long>").collect()}
+        for i in plan.index[open_]:
+            fill = fills.get(plan.at[i, "source"])
+            plan.at[i, "rest"] = fill.left if fill else plan.at[i, "left"]
+            plan.at[i, "passed"] = plan.at[i, "passed"] + (fill.passed if fill else [])
+            plan.at[i, "blocks"] = min(plan.at[i, "last"] + 1, 2 ** plan.at[i, "bits"])
+        some_fit = np.array([s in ends for s in plan["source"]])
+        open_ &= some_fit & (plan["rest"] > 0) & (plan["rest"] * plan["n"] >= plan["size"]) & (plan["blocks"] < 2 ** plan["bits"])
+
+    quotas = [c * 2**b + k for c, b, k in zip(plan["copies"], plan["bits"], plan["blocks"], strict=True)]
     shards = max(1, int(np.ceil(plan["target"].sum() / shard_words))) if len(plan) else 1
     plan["bounds"] = [b.tolist() for b in np.cumsum(split_quotas(quotas, shards, seed), axis=0).T] if len(plan) else []
     plan["source_size"] = plan["size"]
 
     names = [c.split()[0] for c in PLAN.split(", ")]
-    known = table(PLAN).select(F.struct(*names).alias("mix_plan"))
+    known = table(plan, PLAN).select(F.struct(*names).alias("mix_plan"))
     own = [c for c in docs.columns if c not in ("size", "source_size", "target", "shards")]
     placed = (docs.select(*own, word_count(F.col(text)).alias("size"), F.struct(place.alias("place")).alias("mix_place"))
               .join(known, F.col(source).cast("string").eqNullSafe(F.col("mix_plan.source")), "left"))
     plan_, at = F.col("mix_plan"), F.col("mix_place.place")
     own_block = F.when(plan_["bits"] > 0, F.expr("shiftrightunsigned(mix_place.place, 64 - mix_plan.bits)")).otherwise(F.lit(0).cast("long"))
-    taken = plan_["copies"] + F.when((own_block < plan_["blocks"]) | ((own_block == plan_["blocks"]) & F.array_contains(plan_["picks"], at)), 1).otherwise(0)
+    taken = plan_["copies"] + F.when((own_block < plan_["blocks"]) & ~F.array_contains(plan_["passed"], at), 1).otherwise(0)
     per_pass = F.expr("shiftleft(1L, mix_plan.bits)")
 
     def shard(turn: Column) -> Column:
