@@ -147,6 +147,20 @@ def test_repeated_passages_match_brute_force(spark, odd_docs, no_docs, monkeypat
     assert repeats.remove_repeats(no_docs).count() == 0
 
 
+def test_text_around_a_common_line_is_dealt_out(spark, monkeypatch):
+    line, groups, compare = words(1, 30), [], repeats.compare_stretches
+
+    def watch(cut, *rest):
+        groups.extend(r["count"] for r in cut.groupBy("anchor").count().collect())
+        return compare(cut, *rest)
+
+    monkeypatch.setattr(repeats, "compare_stretches", watch)
+    texts = [(i, f"{words(100 + i, 12)} {line} {words(900 + i, 12)}") for i in range(400)]
+    found = repeats.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string").repartition(4), bucket_bytes=50_000).collect()
+    assert {r.doc_id: bytes(r.kept) for r in found} == removed_by_hand([(i, t.encode()) for i, t in texts], 50)
+    assert max(groups) <= 50
+
+
 def test_language_of_held_out_and_mixed_texts(spark, odd_docs, no_docs):
     draw, parts = random.Random(1), {"en": ["the", "and", "thing", "other", "with"], "de": ["der", "schach", "und", "zwischen", "ich"]}
     text = {x: [" ".join(draw.choices(p, k=30)) for _ in range(40)] for x, p in parts.items()}

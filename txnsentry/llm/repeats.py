@@ -11,8 +11,9 @@ and their results are induced from it:
 2. Where segments agree on the anchor but not throughout, a repeat begins or ends.  Their
    bytes are fetched and their stretches sorted in the same way.
 
-Sorting happens in groups of anchors of bounded size; a segment that is common within a batch
-of documents leaves it once.
+Sorting happens in groups of anchors; a segment that is common within a batch of documents
+leaves it once.  Where very many segments differ around one anchor, as around a line that
+most documents hold, their stretches are dealt out by content instead.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,7 +95,7 @@ def cut_segments(docs: DataFrame, buckets: int, span: int) -> DataFrame:
     """Packed segments of all texts: a row for each batch and group of anchors.
 
     Of segments that repeat within a batch only the earliest document's stay; the others are
-    known to be repeats and travel along as such.
+    known to be repeats and travel along as such, dealt out by document.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,9 +123,14 @@ def cut_segments(docs: DataFrame, buckets: int, span: int) -> DataFrame:
             order = np.lexsort((doc, content, anchor, bucket))
             anchor, content, doc, place, size, bucket = (c[order] for c in (anchor, content, doc, place, size, bucket))
             repeat = doc > earliest(runs(bucket, anchor, content), doc) if len(doc) else np.empty(0, bool)
+            bucket[repeat] = (scatter(doc[repeat]) % np.uint64(buckets)).astype(np.int64)
+            anchor[repeat] = content[repeat] = 0  # not needed any more, and zeros take no room
             for known in (False, True):
-                columns = [c[repeat == known] for c in (anchor, content, doc, place, size)]
-                groups = bucket[repeat == known]
+                which = np.flatnonzero(repeat == known)
+                if known:
+                    which = which[np.lexsort((place[which], doc[which], bucket[which]))]
+                columns = [c[which] for c in (anchor, content, doc, place, size)]
+                groups = bucket[which]
                 cuts = np.flatnonzero(runs(groups)) if len(groups) else np.empty(0, int)
                 ends = np.append(cuts[1:], len(groups))[:len(cuts)]
                 packed = [pa.array([c[a:b].astype(t).tobytes() for a, b in zip(cuts, ends, strict=True)], pa.binary())
@@ -141,7 +148,12 @@ def compare_segments(packed: DataFrame) -> DataFrame:
         sizes = np.array([len(b) for b in table["size"].to_pylist()])
         anchor, content, doc, place, size = (np.frombuffer(b"".join(table[n].to_pylist()), t) for n, t in FIELDS)
         known = np.repeat(known, sizes)
-        done = [c[known] for c in (doc, place, size)]
+        done = [c[known] for c in (doc, place, size.astype(np.int64))]
+        if known.any():  # neighbouring segments leave as one
+            order = np.lexsort((done[1], done[0]))
+            one, at, length = (c[order] for c in done)
+            first = np.flatnonzero(runs(one, at - np.cumsum(length) + length))
+            done = [one[first], at[first], np.add.reduceat(length, first)]
         anchor, content, doc, place, size = (c[~known] for c in (anchor, content, doc, place, size))
         order = np.lexsort((doc, content, anchor))
         anchor, content, doc, place, size = (c[order] for c in (anchor, content, doc, place, size))
@@ -161,34 +173,76 @@ def compare_segments(packed: DataFrame) -> DataFrame:
 
 def fetch_bytes(docs: DataFrame, wanted: DataFrame, span: int) -> DataFrame:
     """The wanted segments with their bytes."""
-    lists = wanted.groupBy("doc").agg(F.collect_list(F.struct("place", "size", "anchor")).alias("wanted"))
+    lists = wanted.groupBy("doc").agg(F.collect_list(F.struct("place", "size", "anchor", "common")).alias("wanted"))
     joined = docs.join(lists, "doc").select("doc", "data", "tag", F.explode("wanted").alias("s"))
     place = F.col("s.place") % (1 << PLACE_BITS)
     return (joined.where(F.shiftright("s.place", PLACE_BITS) == F.col("tag"))
             .select("doc", "s.*", F.substring("data", place.cast("int") + 1, F.col("s.size") + span - 1).alias("data")))
 
 
+def join_neighbours(row: np.ndarray, inner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Segment, first stretch and length of each run of neighbouring stretches."""
+    order = np.lexsort((inner, row))
+    row, inner = row[order], inner[order]
+    first = np.flatnonzero(runs(row, inner - np.arange(len(inner)))) if len(row) else row
+    return row[first], inner[first], np.diff(np.append(first, len(row))).astype(np.int32)
+
+
+def spread_common(cut: DataFrame, span: int) -> DataFrame:
+    """Replace segments with a common anchor by their stretches, whose anchor is their content's hash.
+
+    They have no bytes.  Those that an earlier document of the batch holds are known to be
+    repeats: their data is null, and their anchor comes from the document.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            common, names = batch.column("common"), ["doc", "place", "size", "anchor", "data"]
+            yield batch.filter(pc.invert(common)).select(names)
+            batch = batch.filter(common)
+            if not batch.num_rows:
+                continue
+            data = batch.column("data").to_pylist()
+            doc, place, size = (batch.column(n).to_numpy() for n in names[:3])
+            row = np.repeat(np.arange(len(doc)), size)
+            inner = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+            start = np.cumsum([0, *map(len, data)])[:-1][row] + inner
+            content = Hashes(np.frombuffer(b"".join(data), np.uint8))(start, start + span)
+            order = np.lexsort((doc[row], content))
+            row, inner, content = row[order], inner[order], content[order]
+            repeat = doc[row] > earliest(runs(content), doc[row])
+            again, first, count = join_neighbours(row[repeat], inner[repeat])
+            # In text order, in which neighbours' fields are alike and take less room.
+            rest = np.flatnonzero(~repeat)[np.argsort(order[~repeat])]
+            row, inner, content = row[rest], inner[rest], content[rest]
+            ones = np.ones(len(row), np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(doc[row]), pa.array(place[row] + inner), pa.array(ones),
+                                              pa.array(content.view(np.int64)), pa.array([b""] * len(row), pa.binary())], names)
+            yield pa.RecordBatch.from_arrays([pa.array(doc[again]), pa.array(place[again] + first), pa.array(count),
+                                              pa.array(scatter(doc[again]).view(np.int64)), pa.nulls(len(again), pa.binary())], names)
+
+    return cut.mapInArrow(run, FOUND + ", data binary")
+
+
 def compare_stretches(cut: DataFrame, buckets: int, span: int) -> DataFrame:
     """The single stretches of the fetched segments that an earlier document holds."""
     def run(table: pa.Table) -> pa.Table:
+        known = table.filter(pc.is_null(table["data"]))
+        table = table.filter(pc.is_valid(table["data"]))
         data = table["data"].to_pylist()
         doc, place, size, anchor = (table[n].to_numpy() for n in ("doc", "place", "size", "anchor"))
         hashes = Hashes(np.frombuffer(b"".join(data), np.uint8))
-        base = np.cumsum([0, *map(len, data)])[:-1]
+        base = np.cumsum([0, *map(len, data)])
         row = np.repeat(np.arange(len(doc)), size)
         inner = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
-        content = hashes(base[row] + inner, base[row] + inner + span)
+        start = base[row] + inner
+        # A stretch without bytes has its content in its anchor.
+        content = hashes(start, np.minimum(start + span, base[row + 1]))
         order = np.lexsort((doc[row], content, anchor[row]))
         row, inner = row[order], inner[order]
-        repeat = doc[row] > earliest(runs(anchor[row], content[order]), doc[row])
-        row, inner = row[repeat], inner[repeat]
-        # Neighbouring stretches of a segment leave as one.
-        order = np.lexsort((inner, row))
-        row, inner = row[order], inner[order]
-        first = np.flatnonzero(runs(row, inner - np.arange(len(inner)))) if len(row) else row
-        count = np.diff(np.append(first, len(row))).astype(np.int32)
-        return pa.table([pa.array(doc[row[first]]), pa.array(place[row[first]] + inner[first]), pa.array(count),
-                         pa.nulls(len(first), pa.int64())], names=["doc", "place", "size", "anchor"])
+        repeat = doc[row] > earliest(runs(anchor[row], content[order]), doc[row]) if len(row) else np.empty(0, bool)
+        row, first, count = join_neighbours(row[repeat], inner[repeat])
+        columns = [np.concatenate([known[n].to_numpy(), c]) for n, c in (("doc", doc[row]), ("place", place[row] + first), ("size", count))]
+        return pa.table([*map(pa.array, columns), pa.nulls(len(columns[0]), pa.int64())], names=["doc", "place", "size", "anchor"])
 
     return cut.withColumn("bucket", F.pmod("anchor", F.lit(buckets))).groupBy("bucket").applyInArrow(run, FOUND)
 
@@ -207,7 +261,10 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets = 1 + total // bucket_bytes
     found = materialize(compare_segments(cut_segments(known, buckets, span)))
-    partly = compare_stretches(fetch_bytes(known, found.where("anchor IS NOT NULL"), span), buckets, span)
+    wanted = found.where("anchor IS NOT NULL")
+    common = wanted.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > bucket_bytes >> 10).select("anchor", F.lit(True).alias("common"))
+    wanted = wanted.join(F.broadcast(common), "anchor", "left").withColumn("common", F.coalesce("common", F.lit(False)))
+    partly = compare_stretches(spread_common(fetch_bytes(known, wanted, span), span), buckets, span)
     repeats = found.where("anchor IS NULL").unionAll(partly)
     lists = materialize(repeats.groupBy("doc").agg(F.collect_list(F.struct("place", "size")).alias("repeats")))
 
