@@ -12,10 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnsentry.llm import bpe, language, minhash, mixing, neighbours, pages, repeats, token_counts
+from txnsentry.llm import bpe, infilling, language, minhash, mixing, neighbours, packing, pages, repeats, token_counts
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
+BYTE_DEFINITION = "byte_bpe_50k.json"
 
 
 BATCH_BYTES = 8 << 20
@@ -82,3 +83,16 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return repeats.remove_repeats(docs).select(
         "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The sequence of at most 1024 tokens that holds each piece of every document, and a checksum of the piece's ids."""
+    pieces = packing.cut_pieces(table(spark, folder, "documents"), vocabulary(BYTE_DEFINITION))
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def rearrange_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut for filling in its middle, with digests of the output and of the text restored from it."""
+    out = infilling.rearrange(table(spark, folder, "documents").select("doc_id", "text"))
+    return out.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(infilling.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
