@@ -18,7 +18,7 @@ from txnsentry.operators.gold import (CUSTOMER_INPUTS, GOLD_INPUTS, Gold, accoun
 from txnsentry.operators.graph import Graph, build_graph
 from txnsentry.operators.silver import Silver, build_silver_tables, silver_rejects as _silver_rejects
 from txnsentry.operators.upsert import merge_increment
-from txnsentry.plans import assistant, catalog, pipeline
+from txnsentry.plans import assistant, catalog, increment, pipeline
 from txnsentry.plans.catalog import register_views
 from txnsentry.session import fresh_work_dir, materialize
 from txnsentry.sources import responses
@@ -379,6 +379,13 @@ def refresh_all_layers(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.refresh_all_layers(spark, _sources(spark, folder), fresh_work_dir(spark, "layers"))
 
 
+def refresh_increment(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """The gold rows that the feed's messages change in freshly stored layers."""
+    root = fresh_work_dir(spark, "layers")
+    pipeline.refresh_all_layers(spark, _sources(spark, folder), root, as_of)
+    return increment.refresh_increment(spark, root, read_table(spark, folder, "txn_feed"), as_of)
+
+
 # Streams over the feed (run to completion of the available input).
 
 def stream_ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,3 +53,13 @@ def merge_increment(current: DataFrame, batch: DataFrame, key: str = "txn_id") -
         cur = cur.withColumn("source", F.lit("current"))
     cur = keep_first(cur, [key], [], tiebreak=[c for c in cols if c != key])
     return cur.join(fresh.select(key), key, "left_anti").unionByName(fresh)
+
+
+def replace_transactions(current: DataFrame, batch: DataFrame, key: str = "txn_id") -> DataFrame:
+    """As ``merge_increment`` without ``source``, but ids only in ``current`` keep all their rows.
+
+    For tables that are deduplicated afterwards, so that the same copy wins before and after.
+    """
+    cols = list(FACT_TRANSACTION.fieldNames())
+    fresh = latest_messages(batch, key).select(*cols)
+    return current.select(*cols).join(fresh.select(key), key, "left_anti").unionByName(fresh)

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from txnsentry.operators.dedup import drop_lineage
 from txnsentry.operators.gold import as_of_timestamp, build_gold_tables
 from txnsentry.operators.graph import TRANSFER_EDGE_COLUMNS, between_nodes, build_graph
+from txnsentry.operators.feed import valid_messages
 from txnsentry.operators.silver import build_silver_tables
-from txnsentry.operators.upsert import upsert_edges, upsert_nodes
+from txnsentry.operators.upsert import replace_transactions, upsert_edges, upsert_nodes
 from txnsentry.plans.catalog import register_views
 from txnsentry.sources.layers import add_lineage, new_batch_id, read_layer, write_layer
-from txnsentry.sources.schemas import SOURCE_ORDER
+from txnsentry.sources.schemas import SILVER_TRANSACTION, SOURCE_ORDER
 
 LAYERS = ("bronze", "silver", "gold", "graph")
 SILVER_TABLES = ("silver_customer", "silver_merchant", "silver_account", "silver_transaction")
@@ -35,9 +36,27 @@ def _table_path(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
+def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stored table; the enriched transactions lie in one folder per day, which their schema describes."""
+    path = _table_path(root, name)
+    if name == "silver_transaction":
+        return spark.read.schema(SILVER_TRANSACTION).parquet(path).select(*SILVER_TRANSACTION.fieldNames())
+    return read_layer(spark, path)
+
+
+def write_by_day(txn: DataFrame, path: str, replace_all: bool = True) -> None:
+    """Store transactions in one folder per ``txn_date``, days of uneven size in files of even size.
+
+    Without ``replace_all`` only the days that ``txn`` holds are replaced.
+    """
+    mode = "static" if replace_all else "dynamic"
+    (txn.hint("rebalance", "txn_date").write.mode("overwrite").option("partitionOverwriteMode", mode)
+     .partitionBy("txn_date").parquet(path))
+
+
 def _counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """table_name, row_count of the stored tables, read back after writing."""
-    parts = [read_layer(spark, p).agg(F.count(F.lit(1)).alias("row_count")).select(
+    parts = [read_stored(spark, *os.path.split(p)).agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(name).alias("table_name"), "row_count") for name, p in paths.items()]
     out = parts[0]
     for p in parts[1:]:
@@ -58,19 +77,32 @@ def ingest_bronze(spark: SparkSession, sources: dict[str, DataFrame], root: str,
     return _counts(spark, paths)
 
 
+def current_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The bronze transactions, replaced by the versions that increments have brought since the extract."""
+    extract = read_layer(spark, _table_path(root, "bronze_fact_transaction"))
+    if "bronze_txn_feed" not in _list_dirs(spark, root):
+        return drop_lineage(extract)
+    since = extract.agg(F.min("_ingested_at")).first()[0]
+    feed = read_layer(spark, _table_path(root, "bronze_txn_feed"))
+    return replace_transactions(drop_lineage(extract), valid_messages(feed.where(F.col("_ingested_at") >= F.lit(since)) if since else feed))
+
+
 def build_silver(spark: SparkSession, root: str) -> DataFrame:
-    bronze = {name: drop_lineage(read_layer(spark, _table_path(root, f"bronze_{name}"))) for name in SOURCE_ORDER}
+    bronze = {name: drop_lineage(read_layer(spark, _table_path(root, f"bronze_{name}"))) for name in SOURCE_ORDER[:-1]}
     silver = build_silver_tables(bronze["dim_customer"], bronze["dim_merchant"], bronze["dim_account"],
-                                 bronze["fact_transaction"])
+                                 current_transactions(spark, root))
     paths = {}
     for name, df in silver.as_dict().items():
-        write_layer(df, _table_path(root, name))
         paths[name] = _table_path(root, name)
+        if name == "silver_transaction":
+            write_by_day(df, paths[name])
+        else:
+            write_layer(df, paths[name])
     return _counts(spark, paths)
 
 
 def build_gold(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    silver = {name: read_layer(spark, _table_path(root, name)) for name in SILVER_TABLES}
+    silver = {name: read_stored(spark, root, name) for name in SILVER_TABLES}
     gold = build_gold_tables(silver["silver_transaction"], silver["silver_customer"], silver["silver_account"],
                              silver["silver_merchant"], as_of_timestamp(as_of))
     paths = {}

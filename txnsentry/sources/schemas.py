@@ -6,7 +6,7 @@ source database declares are checked separately (see operators.quality).
 
 from __future__ import annotations
 
-from pyspark.sql.types import (BooleanType, DecimalType, IntegerType, LongType, StringType, StructField,
+from pyspark.sql.types import (BooleanType, DateType, DecimalType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
 MONEY = DecimalType(15, 2)
@@ -41,6 +41,15 @@ FACT_TRANSACTION = _schema(
     ("is_flagged", BooleanType()), ("flag_reason", StringType()),
 )
 
+# The enriched transactions as they are stored, by day.
+SILVER_TRANSACTION = StructType([*FACT_TRANSACTION.fields, *_schema(
+    ("from_customer_id", StringType()), ("from_customer_name", StringType()), ("from_country", StringType()),
+    ("from_account_type", StringType()), ("to_country", StringType()), ("merchant_name", StringType()),
+    ("merchant_category", StringType()), ("merchant_country", StringType()), ("merchant_risk_tier", StringType()),
+    ("hour_of_day", IntegerType()), ("day_of_week", IntegerType()), ("txn_date", DateType()),
+    ("is_international", BooleanType()), ("amount_bucket", StringType()),
+).fields])
+
 TXN_FEED = _schema(
     ("msg_partition", IntegerType()), ("msg_offset", LongType()), ("received_at", TimestampType()),
     ("msg_key", StringType()), ("payload", StringType()),
