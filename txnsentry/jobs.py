@@ -24,8 +24,8 @@ from txnsentry.session import fresh_work_dir, materialize
 from txnsentry.sources import responses
 from txnsentry.sources.layers import read_layer, write_layer
 from txnsentry.sources.tables import read_sources, read_table, table_glob
-from txnsentry.streaming import ingest, velocity
-from txnsentry.streaming.ingest import read_feed_stream
+from txnsentry.streaming import alerts, ingest, velocity
+from txnsentry.streaming.ingest import read_feed_stream, read_live_stream
 
 
 def silver_tables(spark: SparkSession, folder: str) -> Silver:
@@ -406,6 +406,15 @@ def stream_velocity_windows(spark: SparkSession, folder: str) -> DataFrame:
     return velocity.read_windows(spark, root)
 
 
+def stream_fraud_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Velocity and structuring alerts of the live feed's closed windows, with the owners of the accounts."""
+    root = fresh_work_dir(spark, "stream_alerts")
+    accounts = materialize(silver_tables(spark, folder).account)
+    ingest.stream_ingest(read_live_stream(spark, table_glob(folder, "live_feed")), None, None, root).awaitTermination()
+    alerts.stream_alerts(ingest.read_first_copies_stream(spark, root), accounts, root).awaitTermination()
+    return alerts.read_alerts(spark, root)
+
+
 # Graph extensions.
 
 def associated_customers(spark: SparkSession, folder: str) -> DataFrame:

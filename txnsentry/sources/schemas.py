@@ -55,6 +55,9 @@ TXN_FEED = _schema(
     ("msg_key", StringType()), ("payload", StringType()),
 )
 
+# The live feed comes from one partition, which its messages don't name.
+LIVE_FEED = _schema(*((f.name, f.dataType) for f in TXN_FEED if f.name != "msg_partition"))
+
 ASSISTANT_RESPONSES = _schema(
     ("response_id", LongType()), ("asked_at", TimestampType()), ("question", StringType()),
     ("status_code", IntegerType()), ("body", StringType()),
@@ -84,6 +87,7 @@ SOURCE_SCHEMAS = {
 ALL_SCHEMAS = {
     **SOURCE_SCHEMAS,
     "txn_feed": TXN_FEED,
+    "live_feed": LIVE_FEED,
     "assistant_responses": ASSISTANT_RESPONSES,
     "graph_responses": GRAPH_RESPONSES,
 }

@@ -27,7 +27,7 @@ from txnsentry.operators.detectors import parse_seconds
 from txnsentry.operators.feed import parse_feed
 from txnsentry.operators.silver import enrich_transactions
 from txnsentry.sources.layers import add_lineage, write_layer
-from txnsentry.sources.schemas import FACT_TRANSACTION, TXN_FEED
+from txnsentry.sources.schemas import FACT_TRANSACTION, LIVE_FEED, TXN_FEED
 
 OUTPUT_COLUMNS = ("txn_id", "from_account_id", "to_account_id", "merchant_id", "amount", "currency",
                   "txn_timestamp", "channel", "txn_type", "is_flagged", "flag_reason", "received_at",
@@ -43,6 +43,14 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
+def read_live_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The live feed as a stream, with its one partition numbered 0."""
+    reader = spark.readStream.schema(LIVE_FEED)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path).withColumn("msg_partition", F.lit(0)).select(*TXN_FEED.fieldNames())
+
+
 def first_received(valid: DataFrame) -> DataFrame:
     """One message per txn_id: the earliest received_at, then the lowest partition and offset."""
     ranking = [F.col("received_at").isNull(), F.unix_micros("received_at"), F.col("msg_partition"),
