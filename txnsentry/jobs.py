@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnsentry.operators import (associations, centrality, components, detectors, graph as graph_ops, paths, quality,
+from txnsentry.operators import (associations, centrality, components, detectors, graph as graph_ops, history, paths, quality,
                                  reports)
 from txnsentry.operators.feed import feed_rejects as _feed_rejects, valid_messages
 from txnsentry.operators.gold import (CUSTOMER_INPUTS, GOLD_INPUTS, Gold, account_activity as _account_activity,
@@ -96,6 +96,11 @@ def gold_merchant_risk(spark: SparkSession, folder: str) -> DataFrame:
     return gold_tables(spark, folder)[1].merchant_risk
 
 
+def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transaction with its customer's behaviour just before it."""
+    return history.point_in_time_features(materialize(silver_tables(spark, folder).transaction.select(*history.INPUTS)))
+
+
 def account_activity(spark: SparkSession, folder: str) -> DataFrame:
     return _account_activity(silver_tables(spark, folder).transaction)
 
