@@ -7,9 +7,11 @@ collecting it.  Parameters keep their documented defaults.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from txnsentry.operators import (associations, centrality, components, detectors, graph as graph_ops, history, paths, quality,
+from txnsentry.operators import (associations, centrality, components, detectors, fraud_model, graph as graph_ops, history, paths, quality,
                                  reports)
 from txnsentry.operators.feed import feed_rejects as _feed_rejects, valid_messages
 from txnsentry.operators.gold import (CUSTOMER_INPUTS, GOLD_INPUTS, Gold, account_activity as _account_activity,
@@ -214,6 +216,13 @@ def score_detectors(spark: SparkSession, folder: str) -> DataFrame:
     return detectors.score_detectors(alerts, txn)
 
 
+def fraud_scores(spark: SparkSession, folder: str, cutoff: str = fraud_model.DEFAULT_CUTOFF) -> DataFrame:
+    """Scores of the transactions from ``cutoff`` on, by a model fitted on the earlier ones and saved in the work folder."""
+    s = silver_tables(spark, folder)
+    txn = materialize(s.transaction.select(*fraud_model.INPUTS))
+    return fraud_model.fit_and_score(txn, s.account, os.path.join(fresh_work_dir(spark, "fraud_model"), "model"), cutoff)
+
+
 # Reports.
 
 def top_risk_customers(spark: SparkSession, folder: str) -> DataFrame:

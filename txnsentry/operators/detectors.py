@@ -6,7 +6,7 @@ scoring job compares their alerts with the labels afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnsentry.operators.graph import Graph, high_velocity_pairs
@@ -42,10 +42,12 @@ def parse_seconds(window) -> int:
     return int(float(number) * scale)
 
 
-def trailing_counts(df: DataFrame, key: str, ts: str, window_seconds: int,
-                    bucket_seconds: int | None = None) -> DataFrame:
+def trailing_counts(df: DataFrame, key: str, ts: str, window_seconds: int, bucket_seconds: int | None = None,
+                    measures: dict[str, Column] | None = None) -> DataFrame:
     """Add ``window_count``: rows of the same key with time in [t - window, t], the row itself included.
 
+    ``measures`` names other aggregates over these rows to add instead.
+
     Rows are split into (key, time bucket) groups so that one busy key is
     spread over many tasks.  Each bucket also receives, as context, the rows
     of the previous bucket that fall within one window of its start; every
@@ -60,7 +62,8 @@ def trailing_counts(df: DataFrame, key: str, ts: str, window_seconds: int,
     from pyspark.sql.window import Window
 
     frame = Window.partitionBy(key, "__bucket").orderBy("__t").rangeBetween(-w, 0)
-    counted = real.unionByName(ctx).withColumn("window_count", F.count(F.lit(1)).over(frame))
+    measures = measures or {"window_count": F.count(F.lit(1))}
+    counted = real.unionByName(ctx).withColumns({name: measure.over(frame) for name, measure in measures.items()})
     return counted.filter(~F.col("__ctx")).drop("__t", "__bucket", "__ctx")
 
 
