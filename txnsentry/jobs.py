@@ -7,20 +7,23 @@ collecting it.  Parameters keep their documented defaults.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnsentry.operators import (associations, centrality, components, detectors, fraud_model, graph as graph_ops, history, paths, quality,
                                  reports)
 from txnsentry.operators.feed import feed_rejects as _feed_rejects, valid_messages
 from txnsentry.operators.gold import (CUSTOMER_INPUTS, GOLD_INPUTS, Gold, account_activity as _account_activity,
                                      approx_customer_distincts as _approx_customer_distincts, build_gold_tables,
-                                     gold_customer_features as _gold_customer_features)
+                                     gold_customer_features as _gold_customer_features,
+                                     gold_merchant_risk as _gold_merchant_risk, ts_literal)
 from txnsentry.operators.graph import Graph, build_graph
 from txnsentry.operators.silver import Silver, build_silver_tables, silver_rejects as _silver_rejects
 from txnsentry.operators.upsert import merge_increment
-from txnsentry.plans import assistant, catalog, increment, pipeline
+from txnsentry.plans import assistant, catalog, increment, pipeline, versions
 from txnsentry.plans.catalog import register_views
 from txnsentry.session import fresh_work_dir, materialize
 from txnsentry.sources import responses
@@ -400,6 +403,21 @@ def refresh_increment(spark: SparkSession, folder: str, as_of=None) -> DataFrame
     return increment.refresh_increment(spark, root, read_table(spark, folder, "txn_feed"), as_of)
 
 
+# Weekly refreshes of the merchant risk table: every Monday of August and September.
+RISK_REFRESHES = tuple(dt.datetime(2026, 8, 3) + dt.timedelta(weeks=i) for i in range(9))
+
+
+def merchant_risk_history(spark: SparkSession, folder: str, refreshes: tuple[dt.datetime, ...] = RISK_REFRESHES) -> DataFrame:
+    """Every version of the merchant risk table over refreshes that each see the transactions up to then."""
+    s = silver_tables(spark, folder)
+    txn = materialize(s.transaction.select("merchant_id", "from_customer_id", "is_flagged", "amount", "txn_timestamp"))
+    merchants = materialize(s.merchant)
+    path = os.path.join(fresh_work_dir(spark, "merchant_risk"), "history")
+    for i, at in enumerate(refreshes):
+        versions.extend_history(spark, path, _gold_merchant_risk(txn.where(F.col("txn_timestamp") < ts_literal(at)), merchants), "merchant_id", at, first=i == 0)
+    return versions.read_history(spark, path, "merchant_id")
+
+
 # Streams over the feed (run to completion of the available input).
 
 def stream_ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -435,6 +453,11 @@ def associated_customers(spark: SparkSession, folder: str) -> DataFrame:
     return associations.associated_customers(silver_tables(spark, folder).customer)
 
 
+def customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    s = silver_tables(spark, folder)
+    return associations.customer_clusters(associations.associated_customers(s.customer), s.transaction)
+
+
 def merchant_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return associations.merchant_overlap(silver_tables(spark, folder).transaction)
 

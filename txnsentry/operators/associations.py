@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnsentry.operators.components import connected_components
+
 
 def associated_customers(customers: DataFrame, max_group: int = 50) -> DataFrame:
     """Pairs of customers sharing a phone number or an email domain.
@@ -32,6 +34,22 @@ def associated_customers(customers: DataFrame, max_group: int = 50) -> DataFrame
             .select("customer_id_1", "customer_id_2", "attribute", "value"))
 
 
+def customer_clusters(pairs: DataFrame, txn: DataFrame) -> DataFrame:
+    """Groups of customers that a chain of associated pairs ties together, with what their members sent.
+
+    cluster_id (the smallest member), customer_ids, customer_count, txn_count, flagged_count and
+    total_amount.  Transactions are added up per customer first.
+    """
+    members = connected_components(pairs.select("customer_id_1", "customer_id_2")).select(
+        F.col("component").alias("cluster_id"), F.col("node").alias("customer_id"))
+    sent = txn.groupBy(F.col("from_customer_id").alias("customer_id")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("is_flagged").alias("flagged"), F.sum("amount").alias("amount"))
+    return members.join(sent, "customer_id", "left").groupBy("cluster_id").agg(
+        F.array_sort(F.collect_set("customer_id")).alias("customer_ids"), F.count(F.lit(1)).alias("customer_count"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("txn_count"), F.coalesce(F.sum("flagged"), F.lit(0)).alias("flagged_count"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(25,2)").alias("total_amount"))
+
+
 def merchant_overlap(txn: DataFrame, min_shared: int = 3, max_degree: int | None = None) -> DataFrame:
     """Merchant pairs paid by at least ``min_shared`` of the same accounts.
 
