@@ -56,10 +56,13 @@ def test_envelope_edge_cases(spark):
         (4, json.dumps({"choices": [{"message": {"content": "no envelope here"}}]})),
         (5, json.dumps({"choices": [{"message": {"content": '{"target":"cypher","query":"MATCH (n) RETURN n",'
                                                               '"explanation":"caf\\u00e9 \\"q\\"\\n"}'}}]})),
+        (6, json.dumps({"choices": [{"message": {"content": {"target": "sql", "query": "SELECT 1"}}}]})),
+        (7, json.dumps({"choices": [{"message": {"content": None}}]})),
     ]
     df = spark.createDataFrame([(i, None, "q", 200, b) for i, b in bodies],
                                "response_id bigint, asked_at timestamp, question string, status_code int, body string")
     got = {r.response_id: (r.ok, r.target, r.query, r.explanation) for r in parse_envelopes(df).collect()}
+    assert got[6] == got[7] == (False, None, None, None)
     assert got[1] == (True, "SQL", "SELECT 1", "")
     assert got[2] == (False, None, None, None)
     assert got[3] == (False, None, None, None)
@@ -101,6 +104,18 @@ def test_graph_results_match_json_module(spark, scale):
     assert got == want
 
 
+def test_graph_values_keep_their_text(spark):
+    # A made-up reply with numbers that a JSON reader would write otherwise.
+    row = '[2.50, 1e3, 12345678901234567890123456789012345678901234, {"z": 1.0, "a": [2.50, null]}, "x \\u00e9", null, true, "beyond"]'
+    bodies = [f'{{"results": [{{"columns": ["a","b","c","d","e","f","g"], "data": [{{"row": {row}}}]}}], "errors": []}}',
+              '{"results": [{"columns": ["a"], "data": [{"row": [NaN]}]}]}', '{"results": 5}', "[]", None,
+              '{"results": [{"columns": ["a"], "data": [{"row": [1]}]}], "errors": [{"code": "x"}]}']
+    df = spark.createDataFrame(list(enumerate(bodies)), "response_id bigint, body string")
+    assert [tuple(r) for r in flatten_graph_results(df).collect()] == [
+        (0, 0, 0, "a", "2.50"), (0, 0, 0, "b", "1e3"), (0, 0, 0, "c", "12345678901234567890123456789012345678901234"),
+        (0, 0, 0, "d", '{"z":1.0,"a":[2.50,null]}'), (0, 0, 0, "e", "x é"), (0, 0, 0, "f", None), (0, 0, 0, "g", "true")]
+
+
 def test_feed_reasons(spark):
     # Made-up feed messages for the test.
     good = {"txn_id": "t1", "from_account_id": "a1", "amount": "12.50", "txn_timestamp": "2026-09-29T10:00:00Z",

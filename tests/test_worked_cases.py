@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from builders import account, customer, frames, merchant, ts, txn
 from pyspark.sql import functions as F
 
 from txnsentry.functions.json_text import json_object
@@ -89,3 +90,29 @@ def test_reload_keeps_foreign_keys(spark, tmp_path):
     with pytest.raises(Exception, match="(?i)constraint"):
         orphan = spark.createDataFrame([("v", "none")], "txn_id string, from_account_id string")
         orphan.write.mode("append").jdbc(url, "fact_transaction", properties=props)
+
+
+def test_every_declared_constraint_is_checked(spark):
+    from txnsentry.operators.quality import check_constraints
+
+    long_name = "n" * 201
+    customers = [customer("c1"), customer("c1", email="c2@mail.example", phone="0" * 21), customer(None, email="c2@mail.example", name=None)]
+    merchants = [merchant("m1"), merchant(None, name=long_name, tier="Low")]
+    accounts = [account("a1", "c1", status="frozen"), account("a2", "c9")]
+    txns = [txn("t1", "a1", 5, ts(1), merchant_id="m1"), txn("t1", "a9", 0, ts(1), to="a8"), txn(None, "a1", None, None, merchant_id="m9")]
+    tables = dict(zip(("dim_customer", "dim_merchant", "dim_account", "fact_transaction"), frames(spark, customers, merchants, accounts, txns), strict=True))
+    rows = check_constraints(tables).collect()
+    found = {(r.table_name, r.rule, r.column_name): r.violations for r in rows}
+    assert len(found) == len(rows)
+    optional = {"phone", "city", "closed_at", "to_account_id", "flag_reason"}
+    not_null = {(t, c) for t, df in tables.items() for c in df.columns if c not in optional} - {("fact_transaction", "merchant_id")}
+    assert {(t, c) for t, rule, c in found if rule == "not_null"} == not_null
+    assert {k: n for k, n in found.items() if n} == {
+        ("dim_customer", "not_null", "customer_id"): 1, ("dim_customer", "not_null", "name"): 1, ("dim_customer", "primary_key", "customer_id"): 3,
+        ("dim_customer", "unique", "email"): 2, ("dim_customer", "length", "phone"): 1,
+        ("dim_merchant", "not_null", "merchant_id"): 1, ("dim_merchant", "primary_key", "merchant_id"): 1, ("dim_merchant", "length", "name"): 1,
+        ("dim_merchant", "enum", "risk_tier"): 1, ("dim_account", "enum", "status"): 1, ("dim_account", "foreign_key", "customer_id"): 1,
+        ("fact_transaction", "not_null", "txn_id"): 1, ("fact_transaction", "not_null", "amount"): 1, ("fact_transaction", "not_null", "txn_timestamp"): 1,
+        ("fact_transaction", "primary_key", "txn_id"): 3, ("fact_transaction", "positive", "amount"): 1,
+        ("fact_transaction", "foreign_key", "from_account_id"): 1, ("fact_transaction", "foreign_key", "to_account_id"): 1,
+        ("fact_transaction", "foreign_key", "merchant_id"): 1}

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from txnsentry.operators.gold import as_of_timestamp, ts_literal
 from txnsentry.sources.schemas import SOURCE_SCHEMAS
 
-# Columns the source schema allows to be NULL; every other column is NOT NULL.
-# (The merchant table's key counts under primary_key, NULLs included.)
-NULLABLE_COLUMNS = (("dim_customer", "phone"), ("dim_merchant", "merchant_id"), ("dim_merchant", "city"), ("dim_account", "closed_at"),
+# Columns the source schema allows to be NULL; every other column is NOT NULL, keys too.
+NULLABLE_COLUMNS = (("dim_customer", "phone"), ("dim_merchant", "city"), ("dim_account", "closed_at"),
                     ("fact_transaction", "to_account_id"), ("fact_transaction", "merchant_id"),
                     ("fact_transaction", "flag_reason"))
 

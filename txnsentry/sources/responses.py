@@ -1,23 +1,24 @@
 """Decoding the assistant's and the graph endpoint's logged replies.
 
-Both are JSON documents stored as text.  They are parsed strictly with Spark's
-JSON reader against declared schemas, so decoding stays inside the JVM and
-scales with the log.
+Both are JSON documents stored as text.  Envelopes are parsed strictly with Spark's JSON reader
+against declared schemas.  That reader writes numbers anew and sorts the keys of objects, so
+graph replies, whose values keep their text, are decoded in Arrow batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnsentry.functions.json_text import json_object
+from txnsentry.functions.json_text import json_object, json_text, read_json
 
 # The parts of a chat-completion reply that are used: the first choice's content.
-REPLY_FIELDS = "choices: array<struct<message: struct<content: string>>>"
+REPLY_FIELDS = "choices: array<struct<message: struct<content: variant>>>"
 # The envelope the assistant is asked to answer with.
 ENVELOPE_FIELDS = "target: string, query: string, explanation: string"
-# A graph reply: result blocks of named columns and positional rows.
-GRAPH_REPLY_FIELDS = "results: array<struct<columns: array<string>, data: array<struct<row: array<variant>>>>>, errors: array<string>"
 
 
 def parse_envelopes(responses: DataFrame) -> DataFrame:
@@ -28,7 +29,8 @@ def parse_envelopes(responses: DataFrame) -> DataFrame:
     give ''; replies that cannot be decoded give ok = false and NULL fields.
     """
     reply = json_object(F.col("body"), REPLY_FIELDS)
-    content = F.get(reply["choices"], F.lit(0))["message"]["content"]
+    given = F.get(reply["choices"], F.lit(0))["message"]["content"]
+    content = F.when(F.schema_of_variant(given) == "STRING", given.cast("string"))
     envelope_text = F.regexp_extract(content, r"(?s)(\{.*\})", 1)
     envelope = json_object(envelope_text, ENVELOPE_FIELDS)
     df = responses.select("response_id", envelope.alias("__env"))
@@ -38,21 +40,43 @@ def parse_envelopes(responses: DataFrame) -> DataFrame:
     return df.select("response_id", ok.alias("ok"), *fields)
 
 
+def _values(body: str | None) -> Iterator[tuple[int, int, str | None, str | None]]:
+    """(block, row, column name, value) of every value of a graph reply."""
+    reply = read_json(body)
+    if not isinstance(reply, dict) or reply.get("errors"):
+        return
+    for i, block in enumerate(_items(reply, "results")):
+        columns = _items(block, "columns")
+        for j, entry in enumerate(_items(block, "data")):
+            for name, value in zip(columns, _items(entry, "row"), strict=False):
+                yield i, j, json_text(name), json_text(value)
+
+
+def _items(value: object, name: str) -> list:
+    found = value.get(name) if isinstance(value, dict) else None
+    return found if isinstance(found, list) else []
+
+
+def _valid_text(text: str | None) -> str | None:
+    """The text with halves of characters, which escapes can name, replaced by question marks."""
+    return text if text is None or text.isascii() else text.encode("utf-8", "replace").decode()
+
+
 def flatten_graph_results(responses: DataFrame) -> DataFrame:
     """One row per returned value: response_id, result_index, row_index, column_name, value.
 
-    Values are text: strings as they are, numbers and lists as JSON text,
-    JSON null as NULL.  Replies with errors or without data give no rows;
-    row positions beyond the column list are dropped.
+    Values are text: strings as they are, numbers as they are written, lists and objects as
+    compact JSON in their own order, JSON null as NULL.  Replies with errors or without data
+    give no rows; row positions beyond the column list are dropped.
     """
-    reply = json_object(F.col("body"), GRAPH_REPLY_FIELDS)
-    df = (responses.select("response_id", reply.alias("r"))
-          .filter(F.col("r").isNotNull() & (F.coalesce(F.size("r.errors"), F.lit(0)) <= 0)))
-    blocks = df.select("response_id", F.posexplode("r.results").alias("result_index", "block"))
-    rows = blocks.select("response_id", "result_index", F.col("block.columns").alias("columns"),
-                         F.posexplode("block.data").alias("row_index", "entry"))
-    values = rows.select("response_id", "result_index", "row_index", "columns",
-                         F.posexplode("entry.row").alias("k", "value"))
-    return (values.filter(F.col("k") < F.size("columns"))
-            .select("response_id", F.col("result_index").cast("int"), F.col("row_index").cast("int"),
-                    F.col("columns")[F.col("k")].alias("column_name"), F.col("value").cast("string").alias("value")))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(r, *v) for r, body in zip(*(c.to_pylist() for c in batch.columns), strict=True) for v in _values(body)]
+            ids, blocks, rows, names, values = ([f[i] for f in found] for i in range(5))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(blocks, pa.int32()), pa.array(rows, pa.int32()),
+                 pa.array(map(_valid_text, names), pa.string()), pa.array(map(_valid_text, values), pa.string())],
+                ["response_id", "result_index", "row_index", "column_name", "value"])
+
+    return responses.select(F.col("response_id").cast("long"), "body").mapInArrow(
+        run, "response_id long, result_index int, row_index int, column_name string, value string")
