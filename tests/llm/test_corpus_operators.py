@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -48,6 +49,18 @@ def test_word_bpe_equals_the_tokenizer_library(odd_docs, no_docs):
     assert bpe.encode(no_docs, path).count() == 0
 
 
+def test_long_words_merge_quickly_and_exactly():
+    from tokenizers import Tokenizer
+
+    path, draw = jobs.vocabulary(jobs.WORD_VOCABULARY), random.Random(2)
+    own, known = bpe.WordBpe(bpe.read_definition(path)), Tokenizer.from_file(path)
+    for letters in ("abcdefghijklmnopqrstuvwxyz", "aab", "é中a"):
+        word = "".join(draw.choices(letters, k=50_000))
+        started = time.process_time()
+        assert own.merge(word) == known.encode(word, add_special_tokens=False).ids
+        assert time.process_time() - started < 10
+
+
 @pytest.mark.parametrize("rule", token_counts.RULES)
 def test_section_tokens_add_up(odd_docs, rule):
     path = jobs.vocabulary(jobs.BYTE_VOCABULARY)

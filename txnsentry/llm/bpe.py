@@ -7,6 +7,7 @@ depend on which words the lexicon holds.
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
 import re
@@ -15,6 +16,7 @@ import unicodedata
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +31,11 @@ from txnsentry.session import materialize
 
 # White space as Unicode defines it; the separators U+001C to U+001F are not part of it.
 SPACE = r"\t-\r \x85\xa0  -     　"
-MEMO_WORDS = 400_000
+MEMO_WORDS = 100_000
 PART = 500
 NO_MERGE = 1 << 30
 LONG_WORD = 64
-TRACKED_WORDS = 2_000_000
+TRACKED_WORDS = 200_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -59,10 +61,8 @@ class WordBpe:
         self.ids = spec["model"]["vocab"]
         self.end = spec["model"]["end_of_word_suffix"]
         merges = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
-        self.ranks = {tuple(m): i for i, m in enumerate(merges)}
-        self.letters = byte_letters()
-        self.byte_ids = np.array([[self.ids[x + end] for x in map(self.letters.get, range(256))] for end in ("", self.end)], np.int32)
-        pairs = [(self.ids[a] * len(self.ids) + self.ids[b], i, self.ids[a + b]) for (a, b), i in self.ranks.items()]
+        self.byte_ids = np.array([[self.ids[x + end] for x in map(byte_letters().get, range(256))] for end in ("", self.end)], np.int32)
+        pairs = [(self.ids[a] * len(self.ids) + self.ids[b], i, self.ids[a + b]) for i, (a, b) in enumerate(merges)]
         self.pairs, self.pair_ranks, merged = np.array(sorted(pairs)).reshape(-1, 3).T
         self.merged = np.zeros(len(merged), np.int32)
         self.merged[self.pair_ranks] = merged
@@ -92,25 +92,38 @@ class WordBpe:
         return (self.find_words if self.is_rare(text) else self.find_common)(text)
 
     def merge(self, word: str) -> list[int]:
-        """Apply the merges to one word, lowest rank first and leftmost among equals."""
+        """Apply the merges to one word, lowest rank first and leftmost among equals.
+
+        Possible merges wait in a heap, and merged letters leave a linked list, so the time hardly
+        grows faster than the word.
+        """
         if word in self.special:
             return [self.special[word]]
-        parts = [self.letters[b] for b in word.encode()]
-        parts[-1] += self.end
-        while len(parts) > 1:
-            rank, _ = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(parts, parts[1:], strict=False)))
-            if rank == len(self.ranks):
-                break
-            merged, i = [], 0
-            while i < len(parts):
-                if i + 1 < len(parts) and self.ranks.get((parts[i], parts[i + 1])) == rank:
-                    merged.append(parts[i] + parts[i + 1])
-                    i += 2
-                else:
-                    merged.append(parts[i])
-                    i += 1
-            parts = merged
-        return [self.ids[p] for p in parts]
+        raw = np.frombuffer(word.encode(), np.uint8)
+        codes = self.byte_ids[0][raw]
+        codes[-1] = self.byte_ids[1][raw[-1]]
+        ranks = self._rank(codes[:-1], codes[1:]).astype(np.int64)
+        waiting = (ranks << 32 | np.arange(len(ranks)))[ranks < NO_MERGE].tolist()
+        heapq.heapify(waiting)
+        ids, size = codes.tolist(), len(self.ids)
+        after, before = [*range(1, len(ids)), -1], list(range(-1, len(ids) - 1))
+        while waiting:
+            rank, at = divmod(heapq.heappop(waiting), 1 << 32)
+            other = after[at]
+            if ids[at] < 0 or other < 0 or self.rank_of.get(ids[at] * size + ids[other]) != rank:
+                continue  # one of the two was merged meanwhile
+            ids[at], ids[other], after[at] = int(self.merged[rank]), -1, after[other]
+            if after[at] >= 0:
+                before[after[at]] = at
+            for left, right in ((before[at], at), (at, after[at])):
+                if left >= 0 and right >= 0 and (new := self.rank_of.get(ids[left] * size + ids[right])) is not None:
+                    heapq.heappush(waiting, new << 32 | left)
+        return [i for i in ids if i >= 0]
+
+    @cached_property
+    def rank_of(self) -> dict[int, int]:
+        """Ranks of merges by their pair of ids, for words too long for ``merge_many``."""
+        return dict(zip(self.pairs.tolist(), self.pair_ranks.tolist(), strict=True))
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the merge of each pair of ids; ``NO_MERGE`` if there is none or one is missing (-1)."""
@@ -186,15 +199,12 @@ def once(shared: Broadcast, name: str, build: Callable[[str], object]) -> object
     return kept[name]
 
 
-def frequent_words(docs: DataFrame, definition: str, share: float, text: str = "text") -> list[str]:
+def frequent_words(docs: DataFrame, shared: Broadcast, share: float, text: str = "text") -> list[str]:
     """Words that make up at least ``share`` of all words, so at most 1 / ``share`` of them.
 
     Such a word reaches that share in some partition, so each task reports only its own
     frequent words and no full vocabulary is shuffled.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast({"definition": definition})
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, seen, total = once(shared, "bpe", WordBpe), Counter(), 0
         for batch in batches:
@@ -222,19 +232,19 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
     spark = docs.sparkSession
     definition = read_definition(tokenizer)
     bpe = WordBpe(definition)
-    frequent = bpe.merge_many(frequent_words(docs, definition, share, text))
+    shared = spark.sparkContext.broadcast({"definition": definition})  # both passes use a worker's one encoder
+    frequent = bpe.merge_many(frequent_words(docs, shared, share, text))
     compiled = build_lexicon((w, np.frombuffer(ids, "<i4").tolist()) for w, ids in frequent.items())
     name = f"lexicon-{uuid.uuid4().hex}.bin"
     path = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="lexicon-")), name)
     with open(path, "wb") as file:
         file.write(compiled)
     spark.sparkContext.addFile(path)  # every executor fetches its copy from the driver, new ones too
-    shared = spark.sparkContext.broadcast({"definition": definition})
     kept = docs.drop(ids)
     at = kept.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = once(shared, "words", lambda text: WordIds(WordBpe(text), Lexicon(SparkFiles.get(name))))
+        words = once(shared, "words", lambda _: WordIds(once(shared, "bpe", WordBpe), Lexicon(SparkFiles.get(name))))
         for batch in batches:
             coded = [c for i in range(0, len(batch), PART) for c in words.encode(batch.column(at).slice(i, PART).to_pylist())]
             bounds = np.cumsum([0, *(len(c) // 4 for c in coded)])

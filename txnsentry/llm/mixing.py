@@ -156,7 +156,13 @@ def mix(docs: DataFrame, *, key: str = "doc_id", source: str = "source", text: s
                          F.when(taken > 0, F.transform(F.sequence(F.lit(0), taken - 1), shard)).otherwise(F.array().cast("array<int>")).alias("shards"))
 
 
-def lay_out(mixed: DataFrame, *, key: str = "doc_id", seed: int = 7) -> DataFrame:
-    """The mix itself: a row for each time a document is taken, grouped by shard and shuffled within it."""
+def lay_out(mixed: DataFrame, *, key: str = "doc_id", seed: int = 7, parts: int = 8) -> DataFrame:
+    """The mix itself: a row for each time a document is taken, grouped by shard and shuffled within it.
+
+    A shard is a run of ``parts`` pieces of about equal size, so that few shards make many even files.
+    """
     drawn = mixed.select("*", F.posexplode("shards").alias("turn", "shard")).drop("shards")
-    return drawn.repartition("shard").sortWithinPartitions("shard", F.xxhash64(F.col(key), "turn", F.lit(seed)))
+    place = F.xxhash64(F.col(key), "turn", F.lit(seed))
+    part = F.pmod(place, F.lit(parts)).cast("int")
+    files = int(mixed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return drawn.repartitionById(files, F.pmod(F.col("shard") * parts + part, F.lit(files)).cast("int")).sortWithinPartitions("shard", part, place)
