@@ -255,6 +255,32 @@ def test_near_duplicates_find_planted_copies(spark, odd_docs, no_docs):
     assert minhash.near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_around_a_widespread_template_match_all_pairs(spark):
+    draw, template = random.Random(7), words(1, 200).split()
+
+    def altered(text: list[str], n: int) -> list[str]:
+        text = list(text)
+        for i in draw.sample(range(len(text)), n):
+            text[i] = f"new{draw.randrange(10**9)}"
+        return text
+
+    texts = [template, *(altered(template, 2) for _ in range(80))]
+    for _ in range(60):  # pairs that are alike, but neither is to the template
+        first = altered(template, 6)
+        texts += [first, altered(first, 3)]
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and root[a] != root[b]:
+                old, new = max(root[a], root[b]), min(root[a], root[b])
+                root = [new if r == old else r for r in root]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in minhash.near_duplicates(docs).collect()}
+    assert len(set(root)) > 20
+    assert found == dict(enumerate(root))
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     import corpus_pipeline
 

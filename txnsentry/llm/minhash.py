@@ -4,7 +4,7 @@ Every element of a weighted set owns a region as wide as its weight, into which
 random; their places follow from hashes alone, so equal elements get equal darts.  A text
 throws only as many darts as it needs for each coordinate to receive some and keeps the
 earliest of each.  Two texts agree on a coordinate with the probability of their weighted
-Jaccard similarity.  Bands of coordinates find candidates, and an exact comparison follows.
+Jaccard similarity.  Bands of coordinates find candidates, and exact comparisons follow.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnsentry.operators.components import connected_components
@@ -25,6 +25,8 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 PART = 500
+# Leaders that each band chooses one after another.
+LEADERS = 2
 # An odd base for word hashes and its inverse modulo 2 to the 64th.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
@@ -137,39 +139,78 @@ def sign(docs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int
     return docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).mapInPandas(run, "id long, content binary, bands array<long>")
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """(id, leader) for texts that share a band with another: each with that band's leader.
+def shared_bands(signed: DataFrame) -> DataFrame:
+    """(band, id, n) for bands that ``n`` texts share, at least two."""
+    banded = signed.select("id", F.explode("bands").alias("band"))
+    return banded.join(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
+
 
-    The leader is the text that meets most others over all bands, as the original of many
-    altered copies does.  A band of n texts gives n - 1 pairs.
+def with_leaders(met: DataFrame) -> DataFrame:
+    """(band, id, leader): every text of a band with the one that meets most others over all bands.
+
+    The original of many altered copies leads their bands, and a band of n texts gives n - 1 pairs.
     """
-    banded = signed.select("id", F.explode("bands").alias("band"))
-    sizes = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    met = materialize(banded.join(sizes, "band"))
     popular = met.join(met.groupBy("id").agg(F.sum("n").alias("met")), "id")
-    leaders = popular.groupBy("band").agg(F.min(F.struct(-F.col("met"), F.col("id")))["id"].alias("leader"))
-    return met.join(leaders, "band").where("id != leader").select("id", "leader").distinct()
+    leaders = popular.groupBy("band").agg(F.min(F.struct((-F.col("met")).alias("met"), "id"))["id"].alias("leader"))
+    return met.join(leaders, "band").where("id != leader").select("band", "id", "leader")
 
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:
-    """The pairs (id, leader) whose sets of word runs have at least the given Jaccard similarity."""
-    pairs = materialize(pairs)
-    # The candidates grow with the corpus, so texts meet them by key at any size and aren't sent a copy.
-    wanted = pairs.select("id").unionAll(pairs.select("leader")).distinct().hint("merge")
-
+def run_sets(docs: DataFrame, ids: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = WORDS) -> DataFrame:
+    """(id, runs): the distinct word runs of the texts with these ids."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for part in (frame.iloc[i:i + PART] for i in range(0, len(frame), PART)):
                 runs, owner = shingles(part["text"].tolist(), words)
                 yield pd.DataFrame({"id": part["id"], "runs": np.split(runs.view(np.int64), np.searchsorted(owner, np.arange(1, len(part))))})
 
-    sets = materialize(docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
-                       .dropDuplicates(["id"]).mapInPandas(run, "id long, runs array<long>"))
-    both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("leader"), F.col("runs").alias("others")), "leader")
+    # The ids grow with the corpus, so texts meet them by key at any size and aren't sent a copy.
+    picked = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(ids.distinct().hint("merge"), "id", "left_semi")
+    return picked.groupBy("id").agg(F.min("text").alias("text")).mapInPandas(run, "id long, runs array<long>")
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The pairs (id, leader) whose sets of word runs have at least the given Jaccard similarity."""
+    both = pairs.select("id", "leader").distinct().join(sets, "id").join(sets.select(F.col("id").alias("leader"), F.col("runs").alias("others")), "leader")
     shared = F.size(F.array_intersect("runs", "others"))
     return both.where(shared >= similarity * (F.size("runs") + F.size("others") - shared)).select("id", "leader")
 
 
+def rare_run_pairs(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """(id, leader) for all pairs that can be similar: they share one of their rarest runs.
+
+    Two sets that are alike enough can't differ in all of the first ``1 - similarity`` of their
+    runs in any common order.  With the rarest first, few texts meet.
+    """
+    runs = sets.select("id", F.size("runs").alias("size"), F.explode("runs").alias("run"))
+    counted = runs.join(runs.groupBy("run").agg(F.count("*").alias("n")), "run")
+    place = F.row_number().over(Window.partitionBy("id").orderBy("n", "run"))
+    first = counted.withColumn("place", place).where((F.col("place") <= F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1) & (F.col("n") > 1))
+    first = materialize(first.select("id", "run", "size"))
+    other = first.select(F.col("id").alias("leader"), "run", F.col("size").alias("length"))
+    near_size = F.least("size", "length") >= similarity * F.greatest("size", "length")
+    return first.join(other, "run").where((F.col("leader") < F.col("id")) & near_size).select("id", "leader").distinct()
+
+
+def similar_texts(docs: DataFrame, texts: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:
+    """Links (id, leader) that tie similar texts which share a band together.
+
+    Every text is compared with its bands' leaders.  Those that differ from a leader choose
+    another among themselves, ``LEADERS`` times in all, which settles large groups of copies.
+    Texts that are still left over in some band are compared with all that share a rare run.
+    """
+    met = materialize(shared_bands(texts))
+    sets = materialize(run_sets(docs, met.select("id"), key=key, text=text, words=words))
+    links = None
+    for _ in range(LEADERS):
+        asked = materialize(with_leaders(met))
+        found = materialize(similar_pairs(asked, sets, similarity))
+        links = found if links is None else links.unionAll(found)
+        left = asked.join(found, ["id", "leader"], "left_anti").select("band", "id")
+        met = materialize(left.join(left.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"))
+    rest = materialize(sets.join(met.select("id").distinct(), "id", "left_semi"))
+    return links.unionAll(similar_pairs(materialize(rare_run_pairs(rest, similarity)), rest, similarity))
+
+
 def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: the key, ``class_id`` (the smallest key of its class) and ``class_size``.
 
@@ -180,7 +221,7 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     signed = materialize(sign(docs, key=key, text=text, words=words))
     texts = signed.where("content IS NOT NULL AND id IS NOT NULL").groupBy("content").agg(F.min(F.struct("id", "bands")).alias("first"))
     texts = materialize(texts.select("content", "first.*"))
-    links = similar_pairs(docs, candidate_pairs(texts), key=key, text=text, words=words, similarity=similarity)
+    links = similar_texts(docs, texts, key=key, text=text, words=words, similarity=similarity)
     classes = connected_components(links).withColumnRenamed("node", "id")
     known = texts.join(classes, "id", "left").select("content", F.coalesce("component", "id").alias("class_id"))
     members = signed.select("id", "content").join(known, "content", "left").select(F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id"))
