@@ -236,6 +236,28 @@ def test_nearest_match_brute_force(spark, factor, least):
     assert hits >= least * 600
 
 
+def test_nearest_settle_ties_by_exact_scores(spark):
+    draw = np.random.default_rng(5)
+    vectors = draw.integers(-3, 4, size=(2000, 4)) * 0.1
+    vectors = vectors[(vectors != 0).any(axis=1)]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(9000 + i, [0.1 * i, 0.2]) for i in range(1, 4)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found: dict[int, list[tuple[int, float]]] = {}
+    for r in neighbours.nearest(table, table.where("vec_id % 25 = 0 OR vec_id = 9001"), 20, shard_rows=700).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    assert [i for i, _ in found.pop(9001)] == [9003, 9002]
+    for q, best in found.items():
+        scores = (vectors * vectors[q]).sum(axis=1)
+        expected = [i for i in np.lexsort((np.arange(len(vectors)), -scores)) if i != q][:20]
+        assert best == [(i, scores[i]) for i in expected]
+    assert nearest_of_none(spark) == 0
+
+
+def nearest_of_none(spark) -> int:
+    table = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    return neighbours.nearest(table, table).count()
+
+
 def test_darts_estimate_weighted_similarity():
     draw = np.random.default_rng(0)
     elements, weights = draw.integers(1, 2**62, 400).astype(np.uint64), draw.uniform(0.3, 6, 400)

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LEAF = 512
+# Pairs whose exact scores are taken together.
+SCORED = 50_000
 RESULT = "query_id long, vec_id long, score double"
 
 
@@ -68,6 +70,19 @@ class Search:
             gap = np.abs(away[there] - radius)
             self.visit(second, who[there][gap * self.factor <= self.best[who[there], -1] + self.slack])
 
+    def within(self, node: tuple, who: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        """Collect (query, row) for all rows that may be as near as a query's last best one, rounding errors included."""
+        bound = self.best[who, -1] + self.slack
+        if len(node) == 1:
+            query, row = np.nonzero(distances(self.points[node[0]], self.queries[who]) <= bound[:, None])
+            found.append((who[query], node[0][row]))
+            return
+        vantage, radius, near, far = node
+        away = distances(vantage[None], self.queries[who])[:, 0]
+        for half, gap in ((near, away - radius), (far, radius - away)):
+            if len(some := who[gap * self.factor <= bound]):
+                self.within(half, some, found)
+
 
 def nearest_in_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int,
                      factor: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,20 +100,22 @@ def nearest_in_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray
     bounds = np.searchsorted(which[members], np.arange(len(points) + 1))
     lifted = lift(points)
     search = Search(lifted, np.column_stack([queries, np.zeros(len(queries))]), min(k + 1, len(points)), factor)
-    search.visit(build_tree(lifted, np.arange(len(points))), np.arange(len(queries)))
-    found_query, found_id, found_score = [], [], []
-    for i, row in enumerate(search.rows):
-        row = row[row < len(points)]
-        owners = [ids[members[bounds[p]:min(bounds[p + 1], bounds[p] + k + 1)]] for p in row]
-        scores = np.repeat((points[row] * queries[i]).sum(axis=1), [len(o) for o in owners])
-        owners = np.concatenate(owners) if owners else np.empty(0, np.int64)
-        keep = owners != query_ids[i]
-        owners, scores = owners[keep], scores[keep]
-        best = np.lexsort((owners, -scores))[:k]
-        found_query.append(np.full(len(best), query_ids[i]))
-        found_id.append(owners[best])
-        found_score.append(scores[best])
-    return tuple(np.concatenate(x) if x else np.empty(0, np.int64) for x in (found_query, found_id, found_score))
+    tree, every = build_tree(lifted, np.arange(len(points))), np.arange(len(queries))
+    search.visit(tree, every)
+    # Rows at nearly the same distance are told apart by their exact scores.
+    pairs: list[tuple[np.ndarray, np.ndarray]] = []
+    search.within(tree, every, pairs)
+    query, row = (np.concatenate(x) for x in zip(*pairs, strict=True))
+    scores = np.concatenate([(points[row[i:i + SCORED]] * queries[query[i:i + SCORED]]).sum(axis=1) for i in range(0, len(row), SCORED)])
+    copies = np.minimum(bounds[row + 1] - bounds[row], k + 1)
+    query, score = np.repeat(query, copies), np.repeat(scores, copies)
+    found = ids[members[np.repeat(bounds[row], copies) + np.arange(len(query)) - np.repeat(np.cumsum(copies) - copies, copies)]]
+    other = found != query_ids[query]
+    query, found, score = query[other], found[other], score[other]
+    order = np.lexsort((found, -score, query))
+    query, found, score = query[order], found[order], score[order]
+    best = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query_ids[query[best]], found[best], score[best]
 
 
 def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
@@ -115,7 +132,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, *, key: str = "
 
     Ties go to the smaller id, and a query never finds its own id; with fewer candidates all
     are returned.  Vectors that are null, zero or hold null or non-finite components take no
-    part, and rows that repeat an id count once.  Vectors must have one length.  Shards and
+    part, and rows that repeat an id count once.  Only vectors of equal length meet.  Shards and
     blocks of queries have about the given numbers of rows, and every pair of them is one
     task's work, so memory stays bounded while any number of queries meets all vectors.
     """
@@ -124,6 +141,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, *, key: str = "
     blocks = max(1, math.ceil(queries.count() / query_rows))
 
     def dealt(rows: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
+        rows = rows.withColumn("length", F.size("vector"))
         return rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(m - 1))))
 
     def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -137,7 +155,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, *, key: str = "
         return pa.table([pa.array(x, t) for x, t in zip(found, (pa.int64(), pa.int64(), pa.float64()), strict=True)],
                         names=["query_id", "vec_id", "score"])
 
-    found = (dealt(base, "shard", shards, "block", blocks).groupBy("shard", "block")
-             .cogroup(dealt(asked, "block", blocks, "shard", shards).groupBy("shard", "block")).applyInArrow(search, RESULT))
+    found = (dealt(base, "shard", shards, "block", blocks).groupBy("length", "shard", "block")
+             .cogroup(dealt(asked, "block", blocks, "shard", shards).groupBy("length", "shard", "block")).applyInArrow(search, RESULT))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
