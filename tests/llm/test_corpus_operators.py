@@ -94,11 +94,25 @@ def test_main_text_leaves_page_furniture_out():
     ("<div><p>One two.</div><div id='comments'><article class='comment-body'>First!</article></div>", "One two."),
     ("<article><div class='entry-header'><h1 id='share'>Title</h1></div><p>One.<section id='related-work'><h2>Related work</h2><p>Two."
      "</section><section id='comments'>First!</section></article>", "Title\nOne.\nRelated work\nTwo."),
+    ("<article><p class=\"a\"\">One two.</p><p>Three.</article>", "One two.\nThree."),
+    ("<article><p>One <img alt=it's> two.</p><p>It's three.</article>", "One two.\nIt's three."),
+    ("<article><p title='a>b'>One.<p title=\"x>One two.</article>", "One.\nOne two."),
+    ("<article><div class='social-history'>One.</div><p class='menu-prices'>Two.<div class='notice-board'>Three.</div>"
+     "<blockquote class='social'>Four.</blockquote><div class='share-buttons'>Share</div><div class='newsletter-box'>Join</div></article>",
+     "One.\nTwo.\nThree.\nFour."),
+    ("<article><p>One <button>Copy</button> two.</article>", "One two."),
 ])
 def test_main_text_survives_marked_wrappers(page, text):
     assert pages.main_text(page, {}) == text
 
 
+def test_short_blocks_at_the_ends_of_an_article_stay():
+    weights = {(pages.WORD, "div"): 0.1, (pages.WORD, "p"): 5.0}
+    page = "<div>Menu</div><article><div>Intro</div><p>One two three.</p><div>End</div></article><div>Foot</div>"
+    assert pages.main_text(page, weights) == "Intro\nOne two three.\nEnd"
+    assert pages.main_text("<div>a</div><p>One two three.</p>", weights) == "One two three."
+
+
 def test_page_weights_come_from_marked_pages(spark):
     rows = spark.createDataFrame([(1, "<div>x y</div><article><p>a b c</p></article>"), (2, None), (3, "<p>plain text")], "page_id long, html string")
     weights = pages.fit_weights(rows)

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe)\b(?:.*?</\1[^>]*>|.*)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>|<[a-z][^>]*\Z", re.S | re.I)
+    # Quotes only count where a value starts; elsewhere they are part of a name or value, as in browsers.
+    r"|<(/?)([a-z][^\s/>]*)((?:[^=>]|=\s*+(?>\"[^\"]*\"|'[^']*'|[^\s>]*))*+)>|<[!?/][^>]*>|<[a-z][^>]*\Z", re.S | re.I)
 MAIN = frozenset({"article", "main"})
 # Elements that never hold main text, and words in class, id or role that mark others as such.
 BOILERPLATE = frozenset({"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "svg", "header"})
@@ -33,6 +34,14 @@ MARKS = frozenset({
 LAYOUT = frozenset({"has", "no", "with", "without"})
 TITLES = frozenset({"header", "masthead"})
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+# Elements of a text that a label doesn't turn into furniture, and words that only say what kind of box a label names.
+# Inside the main text a label with any other word, such as social-history, names a subject.
+TEXTUAL = HEADINGS | {"blockquote", "figure", "pre", "table"}
+BOXES = frozenset({
+    "area", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "content", "form", "group", "inner", "item", "items", "large",
+    "left", "link", "links", "list", "outer", "panel", "post", "posts", "right", "section", "slot", "small", "top", "unit", "widget", "wrap", "wrapper"})
+# Furniture that can stand inside a sentence.
+INSERTED = frozenset({"button", "select", "svg"})
 # Furniture that holds articles of its own, such as comments and teasers.
 OTHERS = frozenset({
     "nav", "footer", "aside", "header", "menu", "dialog", "ad", "ads", "advert", "advertisement", "comment", "comments", "promo",
@@ -55,13 +64,14 @@ def furniture(name: str, attributes: str, in_main: bool) -> set[str]:
     """
     if name in BOILERPLATE:
         return set() if name == "header" and in_main else {name}
-    if not attributes or name in ("html", "body") or name in MAIN or (in_main and name in HEADINGS):
+    if not attributes or name in ("html", "body") or name in MAIN or (in_main and name in TEXTUAL):
         return set()
     found = set()
     for kind, *value in NAMED.findall(attributes):
         for label in "".join(value).lower().split():
             words = [w for w in re.split(r"[^a-z]+", label) if w]
-            if LAYOUT.isdisjoint(words[:1]) and not (in_main and kind.lower() == "id" and not MARKS.issuperset(words)):
+            known = MARKS if kind.lower() == "id" else MARKS | BOXES
+            if LAYOUT.isdisjoint(words[:1]) and not (in_main and not known.issuperset(words)):
                 found |= MARKS.intersection(words)
     return found - TITLES if in_main else found
 
@@ -155,7 +165,8 @@ def best_stretch(html: str, weights: dict[tuple[str, str], float]) -> list[tuple
     """The tokens of the highest-scoring contiguous stretch; none if no word scores.
 
     Words outside the main element of a page that has one count against a stretch, and tags
-    inside it cost least.
+    inside it cost least.  A stretch that reaches into a main element takes in all of it, also
+    short blocks at its ends.
     """
     found = tokens(html)
     marked = any(inside for *_, inside in found)
@@ -170,6 +181,10 @@ def best_stretch(html: str, weights: dict[tuple[str, str], float]) -> list[tuple
             total, start = 0.0, i + 1
         elif total > best:
             best, first, last = total, start, i + 1
+    while 0 < first < last and found[first][3] and found[first - 1][3]:
+        first -= 1
+    while first < last < len(found) and found[last - 1][3] and found[last][3]:
+        last += 1
     return found[first:last]
 
 
@@ -181,7 +196,7 @@ def main_text(html: str, weights: dict[tuple[str, str], float]) -> str:
             block.append(text)
         elif name == "br":
             block.append(" ")
-        elif name not in INLINE:
+        elif name not in INLINE and not (kind == SKIPPED and name in INSERTED):
             blocks.append(" ".join(characters.unescape("".join(block)).split()))
             block = []
     return "\n".join(filter(None, blocks))
