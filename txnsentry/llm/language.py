@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 
 BUCKETS = 1 << 16
 UNKNOWN = "und"
+# Texts judged together, and letters whose likelihoods are held at once.
+PART, LETTERS = 100, 1 << 18
 LETTER = regex.compile(r"\p{L}")
 # ASCII characters other than letters part words; bytes of other characters count as letters.
 CODES = np.array([b if b >= 128 or chr(b).isalpha() else 0 for b in range(256)], np.uint32)
@@ -80,6 +82,13 @@ def proportions(likelihood: np.ndarray, doc: np.ndarray, n_docs: int, allowed: n
     return shares, total
 
 
+def word_likelihoods(table: np.ndarray, buckets: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums over the letters of each word, a bounded number of letters at a time."""
+    cuts = np.unique([*np.searchsorted(starts, np.arange(0, len(buckets), LETTERS)), len(starts)])
+    ends = np.append(starts, len(buckets))
+    return np.concatenate([np.add.reduceat(table[buckets[ends[a]:ends[b]]], starts[a:b] - starts[a]) for a, b in zip(cuts, cuts[1:], strict=False)])
+
+
 def infer(texts: list[str], table: np.ndarray, most: int = 3, rounds: int = 6) -> np.ndarray:
     """Each document's language shares; a row of zeros if it has no letters.
 
@@ -90,7 +99,7 @@ def infer(texts: list[str], table: np.ndarray, most: int = 3, rounds: int = 6) -
     buckets, word, doc = trigrams(texts)
     if not len(word) or not table.shape[1]:
         return out
-    likelihood = np.add.reduceat(table[buckets], np.flatnonzero(np.diff(word, prepend=-1)))
+    likelihood = word_likelihoods(table, buckets, np.flatnonzero(np.diff(word, prepend=-1)))
     likelihood = np.exp(likelihood - likelihood.max(axis=1, keepdims=True))
     every = np.ones_like(out)
     out, _ = proportions(likelihood, doc, len(texts), every, rounds)
@@ -123,7 +132,7 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], *, text: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, table = shared.value
         for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+            for part in (batch.slice(i, PART) for i in range(0, batch.num_rows, PART)):
                 shares = infer([t or "" for t in part.column(at).to_pylist()], table)
                 top = shares.argmax(axis=1) if names else np.zeros(len(shares), int)
                 score = shares.max(axis=1, initial=0)

@@ -24,7 +24,7 @@ from txnsentry.session import materialize
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
-PART = 500
+PART = 200
 # Leaders that each band chooses one after another.
 LEADERS = 2
 # An odd base for word hashes and its inverse modulo 2 to the 64th.
@@ -126,7 +126,7 @@ def sign(docs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int
     """(id, content, bands): a digest of each text's words and a hash of each band of its signature."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for part in (frame.iloc[i:i + 500] for i in range(0, len(frame), PART)):
+            for part in (frame.iloc[i:i + PART] for i in range(0, len(frame), PART)):
                 texts = part["text"].fillna("").tolist()
                 elements, owner = shingles(texts, words)
                 signature = dart_signatures(elements, np.ones(len(elements)), owner, len(texts), bands * rows)
