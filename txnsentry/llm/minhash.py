@@ -176,19 +176,21 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILAR
 
 
 def rare_run_pairs(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(id, leader) for all pairs that can be similar: they share one of their rarest runs.
+    """(id, leader) for all pairs from different classes that can be similar: they share one of their rarest runs.
 
     Two sets that are alike enough can't differ in all of the first ``1 - similarity`` of their
-    runs in any common order.  With the rarest first, few texts meet.
+    runs in any common order.  With the rarest first, few texts meet.  ``sets`` has id, runs and class.
     """
-    runs = sets.select("id", F.size("runs").alias("size"), F.explode("runs").alias("run"))
-    counted = runs.join(runs.groupBy("run").agg(F.count("*").alias("n")), "run")
+    runs = sets.select("id", "class", F.size("runs").alias("size"), F.explode("runs").alias("run"))
+    counts = runs.groupBy("run").agg(F.count("*").alias("n"), F.min("class").alias("one"), F.max("class").alias("other"))
     place = F.row_number().over(Window.partitionBy("id").orderBy("n", "run"))
-    first = counted.withColumn("place", place).where((F.col("place") <= F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1) & (F.col("n") > 1))
-    first = materialize(first.select("id", "run", "size"))
-    other = first.select(F.col("id").alias("leader"), "run", F.col("size").alias("length"))
+    first = runs.join(counts, "run").withColumn("place", place)
+    first = first.where((F.col("place") <= F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1) & (F.col("one") != F.col("other")))
+    first = materialize(first.select("id", "run", "size", "class"))
+    other = first.select(F.col("id").alias("leader"), "run", F.col("size").alias("length"), F.col("class").alias("their"))
     near_size = F.least("size", "length") >= similarity * F.greatest("size", "length")
-    return first.join(other, "run").where((F.col("leader") < F.col("id")) & near_size).select("id", "leader").distinct()
+    meet = (first["run"] == other["run"]) & (F.col("leader") < F.col("id")) & (F.col("class") != F.col("their")) & near_size
+    return first.join(other, meet).select("id", "leader").distinct()
 
 
 def similar_texts(docs: DataFrame, texts: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -196,7 +198,8 @@ def similar_texts(docs: DataFrame, texts: DataFrame, *, key: str = "doc_id", tex
 
     Every text is compared with its bands' leaders.  Those that differ from a leader choose
     another among themselves, ``LEADERS`` times in all, which settles large groups of copies.
-    Texts that are still left over in some band are compared with all that share a rare run.
+    Texts that are still left over in a band with others of another class are compared with all
+    of these that share a rare run.
     """
     met = materialize(shared_bands(texts))
     sets = materialize(run_sets(docs, met.select("id"), key=key, text=text, words=words))
@@ -207,7 +210,10 @@ def similar_texts(docs: DataFrame, texts: DataFrame, *, key: str = "doc_id", tex
         links = found if links is None else links.unionAll(found)
         left = asked.join(found, ["id", "leader"], "left_anti").select("band", "id")
         met = materialize(left.join(left.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"))
-    rest = materialize(sets.join(met.select("id").distinct(), "id", "left_semi"))
+    known = connected_components(links).select(F.col("node").alias("id"), "component")
+    met = materialize(met.select("band", "id").join(known, "id", "left").select("band", "id", F.coalesce("component", "id").alias("class")))
+    apart = met.groupBy("band").agg(F.min("class").alias("one"), F.max("class").alias("other")).where("one != other").select("band")
+    rest = materialize(sets.join(met.join(apart, "band", "left_semi").select("id", "class").distinct(), "id"))
     return links.unionAll(similar_pairs(materialize(rare_run_pairs(rest, similarity)), rest, similarity))
 
 
