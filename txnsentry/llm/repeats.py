@@ -259,7 +259,7 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     keyed = docs.select(F.col(key).cast("long").alias("doc"), data.alias("data")).withColumn("tag", F.crc32("data") % (1 << 16))
     known = keyed.where("doc IS NOT NULL AND length(data) >= " + str(span))
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    buckets = 1 + total // bucket_bytes
+    buckets = 1 + 4 * total // bucket_bytes  # a bucket is sorted with about four times its size in work space
     found = materialize(compare_segments(cut_segments(known, buckets, span)))
     wanted = found.where("anchor IS NOT NULL")
     common = wanted.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > bucket_bytes >> 10).select("anchor", F.lit(True).alias("common"))
