@@ -31,7 +31,7 @@ from txnsentry.session import materialize
 
 SPAN = 50
 KEY = 16
-SLICE = 1 << 19
+SLICE = 1 << 21
 # A byte's place in its document, with bits of the text's checksum above it: rows that share
 # an id but not a text are told apart by them.
 PLACE_BITS = 40
