@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Settings every job relies on: UTC wall clock for hour/day extraction and
 # adaptive execution for skewed joins and partition coalescing.
@@ -87,9 +88,15 @@ def materialize(df):
     Used where a table feeds many joins or an iteration: it cuts the lineage
     (a lost executor re-reads the stored table instead of recomputing from the
     sources), keeps plans small, and the read-back still prunes columns and
-    pushes filters into the scan.
+    pushes filters into the scan.  The shuffle files behind it are removed once
+    it is written, so a chain of tables needs the disk of its largest link only.
     """
     spark = df.sparkSession
     path = os.path.join(checkpoint_root(spark), f"stage-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
