@@ -31,7 +31,7 @@ from txnsentry.session import materialize
 
 SPAN = 50
 KEY = 16
-SLICE = 1 << 21
+SLICE = 1 << 19
 # A byte's place in its document, with bits of the text's checksum above it: rows that share
 # an id but not a text are told apart by them.
 PLACE_BITS = 40
@@ -264,21 +264,24 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     wanted = found.where("anchor IS NOT NULL")
     common = wanted.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > bucket_bytes >> 10).select("anchor", F.lit(True).alias("common"))
     wanted = wanted.join(F.broadcast(common), "anchor", "left").withColumn("common", F.coalesce("common", F.lit(False)))
-    partly = compare_stretches(spread_common(fetch_bytes(known, wanted, span), span), buckets, span)
+    # Stretches take about four times the work space of the segments that they come from.
+    partly = compare_stretches(spread_common(fetch_bytes(known, wanted, span), span), 4 * buckets, span)
     repeats = found.where("anchor IS NULL").unionAll(partly)
     lists = materialize(repeats.groupBy("doc").agg(F.collect_list(F.struct("place", "size")).alias("repeats")))
 
     own = docs.drop("kept", "n_bytes", "n_removed", "spans")
-    joined = own.withColumn("doc", F.col(key).cast("long")).withColumn("data", data).join(lists, "doc", "left").drop("doc")
+    joined = own.withColumn("doc", F.col(key).cast("long")).join(lists, "doc", "left").drop("doc")
     names = own.columns
+    at = names.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed, spans = [], [], []
-            lists_, tags = batch.column(len(names) + 1), batch.column(len(names) + 2).to_pylist()
+            lists_, tags = batch.column(len(names)), batch.column(len(names) + 1).to_pylist()
             flat, bounds = lists_.flatten(), np.concatenate([[0], np.cumsum([len(x) if x.is_valid else 0 for x in lists_])])
             places, sizes = flat.field(0).to_numpy(), flat.field(1).to_numpy()
-            for i, value in enumerate(batch.column(len(names)).to_pylist()):
+            for i, value in enumerate(batch.column(at).cast(pa.binary()).fill_null(b"")):
+                value = value.as_py()
                 place, size = places[bounds[i]:bounds[i + 1]], sizes[bounds[i]:bounds[i + 1]]
                 own_ = place >> PLACE_BITS == tags[i]
                 start = place[own_] & ((1 << PLACE_BITS) - 1)
@@ -297,5 +300,5 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
                 [*names, "kept", "n_bytes", "n_removed", "spans"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in own.schema.fields)
-    return (joined.select(*names, "data", "repeats", (F.crc32("data") % (1 << 16)).alias("tag"))
+    return (joined.select(*names, "repeats", (F.crc32(data) % (1 << 16)).alias("tag"))
             .mapInArrow(run, f"{fields}, kept binary, n_bytes long, n_removed long, spans array<struct<start:long,end:long>>"))
