@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnsentry.operators import (associations, centrality, components, detectors, fraud_model, graph as graph_ops, history, paths, quality,
+from txnsentry.operators import (associations, centrality, components, dense, detectors, fraud_model, graph as graph_ops, history, paths, quality,
                                  reports)
 from txnsentry.operators.feed import feed_rejects as _feed_rejects, valid_messages
 from txnsentry.operators.gold import (CUSTOMER_INPUTS, GOLD_INPUTS, Gold, account_activity as _account_activity,
@@ -467,6 +467,11 @@ def communities(spark: SparkSession, folder: str) -> DataFrame:
     return components.communities(materialize(g.accounts.select("account_id")), g.transfers)
 
 
+def dense_communities(spark: SparkSession, folder: str) -> DataFrame:
+    g = graph_tables(spark, folder)
+    return dense.dense_communities(materialize(g.accounts.select("account_id")), g.transfers)
+
+
 def betweenness(spark: SparkSession, folder: str) -> DataFrame:
     g = graph_tables(spark, folder)
     return centrality.betweenness(materialize(g.accounts.select("account_id")), g.transfers)
