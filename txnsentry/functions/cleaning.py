@@ -84,11 +84,11 @@ def spread_null_key(key: str | Column, unique: str | Column, marker: str = "\u00
     """A join key that never matches when ``key`` is NULL and spreads those rows.
 
     Outer joins keep rows whose key is NULL, but hashing sends all of them to
-    one shuffle partition.  Replacing the NULL by a marker plus a unique column
-    keeps them unmatched while spreading them evenly.
+    one shuffle partition.  Replacing the NULL by a marker plus a short number
+    made of a unique column keeps them unmatched while spreading them evenly.
     """
     k = as_col(key)
-    return F.when(k.isNull(), F.concat(F.lit(marker), as_col(unique).cast("string"))).otherwise(k)
+    return F.when(k.isNull(), F.concat(F.lit(marker), F.pmod(F.xxhash64(as_col(unique)), F.lit(4096)).cast("string"))).otherwise(k)
 
 
 def decimals_to_doubles(df):

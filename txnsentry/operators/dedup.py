@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnsentry.session import materialize
+
 LINEAGE_COLUMNS = ("_ingested_at", "_source_table", "_batch_id")
 
 
@@ -47,6 +49,22 @@ def keep_first(df: DataFrame, keys: Sequence[str], ranking: Sequence[Column],
     return best.select(*[F.col(f"__best.`{c}`").alias(c) for c in cols], *([copies] if copies else []))
 
 
+def keep_first_of_repeated(df: DataFrame, key: str, ranking: Sequence[Column], tiebreak: Sequence[str] = (),
+                           copies: str | None = None) -> DataFrame:
+    """As ``keep_first`` for a table whose ``key`` seldom repeats, such as a log with a few re-sent rows.
+
+    Only hashes of the key are shuffled to find the repeated ones; rows whose
+    hash is alone pass as they are, without a sort or a shuffle of whole rows.
+    """
+    key_hash = F.xxhash64(f"`{key}`")
+    repeated = materialize(df.groupBy(key_hash.alias("__hash")).agg(F.count(F.lit(1)).alias("n"))
+                           .where("n > 1").select("__hash"))
+    hashed = df.withColumn("__hash", key_hash)
+    once = hashed.join(repeated, "__hash", "left_anti").select(*df.columns, *([F.lit(1).cast("long").alias(copies)] if copies else []))
+    again = hashed.join(repeated, "__hash", "left_semi").select(*df.columns)
+    return once.unionByName(keep_first(again, [key], ranking, tiebreak, copies))
+
+
 def keep_first_by_id(df: DataFrame, keys: Sequence[str], ranking: Sequence[Column], id_col: str) -> DataFrame:
     """As ``keep_first`` with ``id_col`` as the tie-break, for tables whose ids are unique.
 

@@ -17,7 +17,7 @@ from txnsentry.functions.cleaning import (ACCOUNT_STATUSES, MERCHANT_TIERS, amou
                                           is_international, spread_null_key, upper_trimmed, valid_email)
 from txnsentry.operators.cleaning import (keep_enum, normalize, positive_amount, project, repair_status,
                                           require_not_null, time_parts)
-from txnsentry.operators.dedup import drop_lineage, keep_first, keep_first_by_id, largest_first, newest_first
+from txnsentry.operators.dedup import drop_lineage, keep_first, keep_first_by_id, keep_first_of_repeated, largest_first, newest_first
 from txnsentry.session import materialize
 
 CUSTOMER_REQUIRED = ("name", "email", "country")
@@ -63,8 +63,8 @@ def silver_account(account: DataFrame, customers: DataFrame) -> DataFrame:
 
 def dedup_transactions(txn: DataFrame, copies: str | None = None) -> DataFrame:
     """One row per ``txn_id``: the latest copy, then the largest amount, then the other columns."""
-    return keep_first(txn, ["txn_id"], newest_first("txn_timestamp") + largest_first("amount"),
-                      tiebreak=list(TXN_TIEBREAK), copies=copies)
+    return keep_first_of_repeated(txn, "txn_id", newest_first("txn_timestamp") + largest_first("amount"),
+                                  tiebreak=list(TXN_TIEBREAK), copies=copies)
 
 
 def enrich_transactions(base: DataFrame, accounts: DataFrame, merchants: DataFrame,
@@ -87,12 +87,13 @@ def enrich_transactions(base: DataFrame, accounts: DataFrame, merchants: DataFra
                               F.col("risk_tier").alias("merchant_risk_tier"))
 
     # Payments have no receiver and transfers no merchant: spread those NULL
-    # keys so the left joins do not pile them into one partition.
-    df = (base.join(senders, "from_account_id", "inner")
-          .withColumn("__to_key", spread_null_key("to_account_id", "txn_id"))
+    # keys so the left joins do not pile them into one partition.  Senders add
+    # the most text, so they come last and few shuffles carry it.
+    df = (base.withColumn("__to_key", spread_null_key("to_account_id", "txn_id"))
           .withColumn("__m_key", spread_null_key("merchant_id", "txn_id"))
-          .join(receivers, "__to_key", "left")
-          .join(payees, "__m_key", "left"))
+          .join(receivers, "__to_key", "left").drop("__to_key")
+          .join(payees, "__m_key", "left").drop("__m_key")
+          .join(senders, "from_account_id", "inner"))
 
     return time_parts(df).select(
         *source_cols, *keep,

@@ -22,6 +22,7 @@ from txnsentry.operators.feed import valid_messages
 from txnsentry.operators.silver import build_silver_tables
 from txnsentry.operators.upsert import replace_transactions, upsert_edges, upsert_nodes
 from txnsentry.plans.catalog import register_views
+from txnsentry.session import COMPRESSION
 from txnsentry.sources.layers import add_lineage, new_batch_id, read_layer, write_layer
 from txnsentry.sources.schemas import SILVER_TRANSACTION, SOURCE_ORDER
 
@@ -51,7 +52,7 @@ def write_by_day(txn: DataFrame, path: str, replace_all: bool = True) -> None:
     """
     mode = "static" if replace_all else "dynamic"
     (txn.hint("rebalance", "txn_date").write.mode("overwrite").option("partitionOverwriteMode", mode)
-     .partitionBy("txn_date").parquet(path))
+     .option("compression", COMPRESSION).partitionBy("txn_date").parquet(path))
 
 
 def _counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:

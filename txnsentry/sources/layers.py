@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnsentry.session import COMPRESSION
+
 DEFAULT_FORMAT = "parquet"
 
 
@@ -28,6 +30,8 @@ def add_lineage(df: DataFrame, source: str, batch_id: str, ingested_at: dt.datet
 def write_layer(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_by: list[str] | None = None) -> None:
     """Replace the data and schema stored at ``path``."""
     writer = df.write.format(fmt).mode("overwrite")
+    if fmt == DEFAULT_FORMAT:
+        writer = writer.option("compression", COMPRESSION)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
