@@ -8,6 +8,7 @@ no row.  Amounts are summed across currencies without conversion.  One
 from __future__ import annotations
 
 import datetime as dt
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -213,15 +214,22 @@ def account_activity(txn: DataFrame) -> DataFrame:
 
 
 def approx_customer_distincts(txn: DataFrame, customers: DataFrame, as_of=None, rsd: float = 0.02) -> DataFrame:
-    """Customer distinct-merchant counts estimated with HyperLogLog++ (relative error about ``rsd``).
+    """Customer distinct-merchant counts estimated with HyperLogLog sketches (relative error about ``rsd``).
 
     Sketches merge on the map side, so no (customer, merchant) pairs are
-    shuffled; an empty set is estimated as exactly 0.
+    shuffled; an empty set is estimated as exactly 0.  A sketch is as small as
+    the few merchants it holds, so memory doesn't grow by a full register set
+    per customer.
     """
     as_of = as_of_timestamp(as_of)
     in7 = within(7, as_of)
+    lg_k = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
+
+    def distinct(merchants: Column) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(merchants, lg_k)), F.lit(0).cast("long"))
+
     feats = (txn.groupBy(F.col("from_customer_id").alias("customer_id"))
              .agg(F.count(F.lit(1)).alias("total_txn_count"),
-                  F.approx_count_distinct("merchant_id", rsd).alias("unique_merchants_total"),
-                  F.approx_count_distinct(F.when(in7, F.col("merchant_id")), rsd).alias("unique_merchants_7d")))
+                  distinct(F.col("merchant_id")).alias("unique_merchants_total"),
+                  distinct(F.when(in7, F.col("merchant_id"))).alias("unique_merchants_7d")))
     return feats.join(customers.select("customer_id"), "customer_id", "left_semi")
