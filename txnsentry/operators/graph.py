@@ -16,10 +16,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnsentry.functions.cleaning import decimals_to_doubles
+from txnsentry.session import materialize
 
 CUSTOMER_NODE_COLUMNS = ("customer_id", "name", "country", "risk_score", "total_txn_count", "avg_amount",
                          "max_single_txn", "pct_flagged", "unique_merchants_total", "international_txn_count")
@@ -76,6 +77,29 @@ def transfer_edges(transaction_pairs: DataFrame, accounts: DataFrame, keep_dangl
     return edges.select(*TRANSFER_EDGE_COLUMNS)
 
 
+def numbered(ids: DataFrame) -> DataFrame:
+    """(account_id, n): the distinct ids of a one-column table, numbered from 0 without gaps, stored.
+
+    Searches that meet an id many times carry its number, a tenth of its size.
+    """
+    row = F.monotonically_increasing_id()
+    stored = materialize(ids.toDF("account_id").where("account_id IS NOT NULL").distinct().withColumn("row", row))
+    # Rows are numbered within their partition, whose own number stands in the upper bits.
+    part = F.shiftright("row", 33)
+    sizes = stored.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("size"))
+    earlier = F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("part", F.coalesce(earlier, F.lit(0)).alias("start"))
+    n = F.col("start") + F.col("row") - F.shiftleft("part", 33)
+    return materialize(stored.withColumn("part", part).join(F.broadcast(starts), "part").select("account_id", n.cast("int").alias("n")))
+
+
+def by_number(edges: DataFrame, numbers: DataFrame, src: str = "from_account_id", dst: str = "to_account_id") -> DataFrame:
+    """The distinct (src, dst) of an edge table with numbers in place of ids; edges with an unnumbered end are left out."""
+    return (edges.select(src, dst).distinct()
+            .join(numbers.toDF(src, "__src"), src).join(numbers.toDF(dst, "__dst"), dst)
+            .select(F.col("__src").alias(src), F.col("__dst").alias(dst)))
+
+
 @dataclass(frozen=True)
 class Graph:
     customers: DataFrame

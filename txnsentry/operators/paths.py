@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnsentry.operators.graph import Graph, top_k
+from txnsentry.operators.graph import Graph, by_number, numbered, top_k
 from txnsentry.session import materialize
 
 SRC, DST = "from_account_id", "to_account_id"
@@ -204,32 +204,33 @@ def _self_closers(edges: DataFrame, hops: int) -> DataFrame:
 def neighbourhood_sizes(accounts: DataFrame, edges: DataFrame, hops: int = 3, checkpoint: bool = True) -> DataFrame:
     """account_id and the number of distinct accounts reachable over 1..hops undirected edges without reusing one.
 
-    Other accounts count when within ``hops`` undirected steps (breadth-first
-    frontiers, deduplicated per step).  The account itself counts when it
+    Other accounts count when within ``hops`` undirected steps.  Each account
+    hands the list of what it reaches to its neighbours, so a step moves lists
+    of numbers instead of pairs of ids.  The account itself counts when it
     closes a trail of at most ``hops`` distinct edges: a self-loop (1), a
     reciprocal pair (2) or an undirected triangle (3).
     """
     if not 1 <= hops <= 3:
         raise ValueError("hops must be between 1 and 3")
-    pairs = undirected_pairs(edges)
-    adj = (pairs.select(F.col("a").alias("node"), F.col("b").alias("nbr"))
-           .unionAll(pairs.select(F.col("b").alias("node"), F.col("a").alias("nbr"))))
-    visited = adj.select(F.col("node").alias("root"), F.col("nbr").alias("node"))
-    frontier = visited
+    numbers = numbered(accounts.select("account_id").unionAll(edges.select(SRC)).unionAll(edges.select(DST)))
+    links = by_number(edges, numbers)
+    links = materialize(links) if checkpoint else links
+    pairs = undirected_pairs(links)
+    adj = pairs.select(F.col("a").alias("root"), F.col("b").alias("node")).unionAll(pairs.select("b", "a"))
+    reached = adj
     for _ in range(2, hops + 1):
-        step = (frontier.join(adj, "node").select("root", F.col("nbr").alias("node"))
-                .filter(F.col("root") != F.col("node")).distinct()
-                .join(visited, ["root", "node"], "left_anti"))
-        if checkpoint:
-            step = materialize(step)
-        visited = visited.unionAll(step)
-        frontier = step
-    others = visited.groupBy(F.col("root").alias("account_id")).agg(F.count(F.lit(1)).alias("others"))
-
-    selfs = _self_closers(edges, hops)
-    return (accounts.select("account_id").join(others, "account_id", "left").join(selfs, "account_id", "left")
-            .select("account_id", (F.coalesce("others", F.lit(0)) + F.coalesce("itself", F.lit(0)))
-                    .cast("bigint").alias("cluster_size")))
+        lists = reached.groupBy(F.col("root").alias("node")).agg(F.collect_list("node").alias("nodes"))
+        lists = materialize(lists) if checkpoint else lists
+        # Lists meet at their root before they are opened, so only lists are shuffled.
+        met = adj.join(lists, "node").select("root", F.array_append("nodes", F.col("node")).alias("nodes")).repartition("root")
+        reached = met.select("root", F.explode("nodes").alias("node")).where("root != node").distinct()
+    others = reached.groupBy(F.col("root").alias("n")).agg(F.count(F.lit(1)).alias("others"))
+
+    selfs = _self_closers(links, hops).withColumnRenamed("account_id", "n")
+    sizes = numbers.join(others, "n", "left").join(selfs, "n", "left").select(
+        "account_id", (F.coalesce("others", F.lit(0)) + F.coalesce("itself", F.lit(0))).alias("size"))
+    return accounts.select("account_id").join(sizes, "account_id", "left").select(
+        "account_id", F.coalesce("size", F.lit(0)).cast("bigint").alias("cluster_size"))
 
 
 def cluster_stats(g: Graph, hops: int = 3, store_edges: bool = True) -> DataFrame:
