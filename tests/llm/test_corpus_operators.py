@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from txnsentry.llm import bpe, chat, fingerprints, jobs, language, minhash, mixing, neighbours, pages, repeats, token_counts
 from txnsentry.llm.templates import TemplateError, compile_template
+from txnsentry.operators.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size string"
 ODD_TEXTS = [None, "", " \n", "a", "a b c", "ééé ß 中文 😀 <|endoftext|> don't", "x" * 5000, "word " * 3000, "same text here again and again", "same text here again and again"]
@@ -317,6 +318,32 @@ def test_near_duplicates_around_a_widespread_template_match_all_pairs(spark):
     assert found == dict(enumerate(root))
 
 
+def reworded(draw: random.Random, text: list[str], places: range, n: int) -> list[str]:
+    text = list(text)
+    for i in draw.sample(places, n):
+        text[i] = f"new{draw.randrange(10**9)}"
+    return text
+
+
+def test_texts_of_one_band_keep_links_through_a_text_that_is_like_its_leader(spark):
+    draw, template = random.Random(3), words(1, 200).split()
+    texts = [template, *(reworded(draw, template, range(200), 1) for _ in range(40))]
+    for _ in range(30):  # the second text is alike to the first only, which is alike to the template
+        first = reworded(draw, template, range(0, 100), 3)
+        texts += [first, reworded(draw, first, range(100, 200), 3)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    links = minhash.similar_texts(docs, docs.select(F.col("doc_id").alias("id"), F.array(F.lit(1)).alias("bands")))
+    assert {(r.node, r.component) for r in connected_components(links).collect()} == {(i, 0) for i in range(len(texts))}
+
+
+def test_texts_that_differ_too_much_from_a_shared_template_are_not_paired(spark):
+    draw, template = random.Random(5), words(1, 200).split()
+    texts = [" ".join(reworded(draw, template, range(i % 5, 200, 5), 8)) for i in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = minhash.run_sets(docs, docs.select(F.col("doc_id").alias("id"))).withColumn("class", F.col("id"))
+    assert minhash.rare_run_pairs(sets).count() == 0
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     import corpus_pipeline
 

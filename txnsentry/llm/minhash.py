@@ -23,7 +23,8 @@ from txnsentry.session import materialize
 
 WORDS = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 24, 5
+# A pair at the threshold shares none of these bands once in 20 million times.
+BANDS, ROWS = 32, 4
 PART = 200
 # Leaders that each band chooses one after another.
 LEADERS = 2
@@ -176,21 +177,27 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILAR
 
 
 def rare_run_pairs(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(id, leader) for all pairs from different classes that can be similar: they share one of their rarest runs.
+    """(id, leader) for all pairs from different classes that can be similar.
 
     Two sets that are alike enough can't differ in all of the first ``1 - similarity`` of their
-    runs in any common order.  With the rarest first, few texts meet.  ``sets`` has id, runs and class.
+    runs in any common order.  With the rarest first, few texts meet.  At the first run that two
+    sets share, both must also have enough runs left, which keeps texts apart that differ in
+    many runs of their own.  The largest class at a run isn't paired with itself.  ``sets`` has
+    id, runs and class.
     """
     runs = sets.select("id", "class", F.size("runs").alias("size"), F.explode("runs").alias("run"))
-    counts = runs.groupBy("run").agg(F.count("*").alias("n"), F.min("class").alias("one"), F.max("class").alias("other"))
+    sizes = runs.groupBy("run", "class").agg(F.count("*").alias("members"))
+    counts = sizes.groupBy("run").agg(F.sum("members").alias("n"), F.count("*").alias("classes"), F.max(F.struct("members", "class"))["class"].alias("largest"))
     place = F.row_number().over(Window.partitionBy("id").orderBy("n", "run"))
-    first = runs.join(counts, "run").withColumn("place", place)
-    first = first.where((F.col("place") <= F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1) & (F.col("one") != F.col("other")))
-    first = materialize(first.select("id", "run", "size", "class"))
-    other = first.select(F.col("id").alias("leader"), "run", F.col("size").alias("length"), F.col("class").alias("their"))
-    near_size = F.least("size", "length") >= similarity * F.greatest("size", "length")
-    meet = (first["run"] == other["run"]) & (F.col("leader") < F.col("id")) & (F.col("class") != F.col("their")) & near_size
-    return first.join(other, meet).select("id", "leader").distinct()
+    first = runs.join(counts, "run").withColumn("left", F.col("size") - place + 1)
+    first = first.where((F.col("left") >= F.col("size") * similarity - 1e-9) & (F.col("classes") > 1))
+    first = materialize(first.select("id", "run", "size", "left", "class", "largest"))
+    one = first.where("class != largest")
+    other = first.select(F.col("id").alias("leader"), "run", F.col("size").alias("length"), F.col("left").alias("rest"), F.col("class").alias("their"))
+    enough = F.least("left", "rest") * (1 + similarity) >= (F.col("size") + F.col("length")) * similarity - 1e-9
+    once = (F.col("leader") < F.col("id")) | (F.col("their") == F.col("largest"))
+    meet = (one["run"] == other["run"]) & (F.col("class") != F.col("their")) & once & enough
+    return one.join(other, meet).select("id", "leader").distinct()
 
 
 def similar_texts(docs: DataFrame, texts: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -198,22 +205,23 @@ def similar_texts(docs: DataFrame, texts: DataFrame, *, key: str = "doc_id", tex
 
     Every text is compared with its bands' leaders.  Those that differ from a leader choose
     another among themselves, ``LEADERS`` times in all, which settles large groups of copies.
-    Texts that are still left over in a band with others of another class are compared with all
-    of these that share a rare run.
+    Then all texts of a band that holds several classes are compared across these classes,
+    those that a leader has settled too, since each may be the only link to another text.
     """
-    met = materialize(shared_bands(texts))
-    sets = materialize(run_sets(docs, met.select("id"), key=key, text=text, words=words))
-    links = None
-    for _ in range(LEADERS):
+    shared = materialize(shared_bands(texts))
+    sets = materialize(run_sets(docs, shared.select("id"), key=key, text=text, words=words))
+    met, links = shared, None
+    for turn in range(LEADERS):
         asked = materialize(with_leaders(met))
         found = materialize(similar_pairs(asked, sets, similarity))
         links = found if links is None else links.unionAll(found)
-        left = asked.join(found, ["id", "leader"], "left_anti").select("band", "id")
-        met = materialize(left.join(left.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"))
+        if turn < LEADERS - 1:
+            left = asked.join(found, ["id", "leader"], "left_anti").select("band", "id")
+            met = materialize(left.join(left.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"))
     known = connected_components(links).select(F.col("node").alias("id"), "component")
-    met = materialize(met.select("band", "id").join(known, "id", "left").select("band", "id", F.coalesce("component", "id").alias("class")))
-    apart = met.groupBy("band").agg(F.min("class").alias("one"), F.max("class").alias("other")).where("one != other").select("band")
-    rest = materialize(sets.join(met.join(apart, "band", "left_semi").select("id", "class").distinct(), "id"))
+    classed = materialize(shared.select("band", "id").join(known, "id", "left").select("band", "id", F.coalesce("component", "id").alias("class")))
+    apart = classed.groupBy("band").agg(F.min("class").alias("one"), F.max("class").alias("other")).where("one != other").select("band")
+    rest = materialize(sets.join(classed.join(apart, "band", "left_semi").select("id", "class").distinct(), "id"))
     return links.unionAll(similar_pairs(materialize(rare_run_pairs(rest, similarity)), rest, similarity))
 
 
