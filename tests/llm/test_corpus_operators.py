@@ -50,6 +50,15 @@ def test_word_bpe_equals_the_tokenizer_library(odd_docs, no_docs):
     assert bpe.encode(no_docs, path).count() == 0
 
 
+def test_decoding_takes_null_empty_and_many_lists(spark):
+    path = jobs.vocabulary(jobs.WORD_VOCABULARY)
+    tokens = bpe.token_texts(bpe.read_definition(path))
+    lists = {i: None if i % 7 == 0 else [(i * j) % len(tokens) for j in range(i % 5)] for i in range(2 * bpe.PART + 3)}
+    rows = spark.createDataFrame(list(lists.items()), "n int, ids array<int>").coalesce(1)
+    found = {r.n: r.decoded for r in bpe.decode(rows, path).collect()}
+    assert found == {n: " ".join(tokens[i] for i in ids or []) for n, ids in lists.items()}
+
+
 def test_long_words_merge_quickly_and_exactly():
     from tokenizers import Tokenizer
 

@@ -20,6 +20,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame
@@ -266,14 +267,14 @@ def decode(coded: DataFrame, tokenizer: str, ids: str = "ids", text: str = "deco
     at = kept.columns.index(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = once(shared, "tokens", token_texts)
+        tokens = once(shared, "tokens", lambda definition: pa.array(token_texts(definition), pa.string()))
         for batch in batches:
             texts = []
             for i in range(0, len(batch), PART):
                 lists = batch.column(at).slice(i, PART)
-                values = list(map(tokens.__getitem__, lists.flatten().to_pylist()))
-                bounds = np.cumsum([0, *np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(int)]).tolist()
-                texts += [" ".join(values[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text])
+                bounds = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_numpy()])
+                parts = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), tokens.take(lists.flatten()))
+                texts.append(pc.binary_join(parts, " "))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.concat_arrays(texts) if texts else pa.array([], pa.string())], [*batch.schema.names, text])
 
     return kept.mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField(text, T.StringType())]))
