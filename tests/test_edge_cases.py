@@ -12,7 +12,7 @@ from txnsentry.operators import paths
 from txnsentry.operators.detectors import velocity_spikes
 from txnsentry.operators.gold import build_gold_tables
 from txnsentry.operators.graph import build_graph
-from txnsentry.operators.silver import build_silver_tables, numbered_copies, silver_rejects
+from txnsentry.operators.silver import build_silver_tables, enrich_transactions, numbered_copies, silver_rejects
 
 
 def silver(spark, **kw):
@@ -164,3 +164,18 @@ def test_numbered_copies_in_several_parts(spark):
     df = spark.createDataFrame([("a", 7), ("b", 1), ("c", 3)], "id string, n bigint")
     got = sorted((r.id, r.copy) for r in numbered_copies(df, "n", "copy", part=3).collect())
     assert got == [("a", i) for i in range(1, 8)] + [("b", 1)] + [("c", i) for i in range(1, 4)]
+
+
+def test_only_transfers_are_joined_to_look_up_a_receiver(spark):
+    base = spark.createDataFrame(
+        [("t1", "a", "b", None), ("t2", "a", None, "m"), ("t3", "a", "b", "m"), ("t4", "a", "gone", None), ("t5", "a", None, None)],
+        "txn_id string, from_account_id string, to_account_id string, merchant_id string").selectExpr(
+        "*", "CAST(5 AS DECIMAL(15,2)) AS amount", "TIMESTAMP '2026-08-01 10:00:00' AS txn_timestamp")
+    accounts = spark.createDataFrame([("a", "c1", "Ann", "GB", "savings"), ("b", "c2", "Bo", "FR", "savings")],
+                                     "account_id string, customer_id string, customer_name string, customer_country string, account_type string")
+    merchants = spark.createDataFrame([("m", "Shop", "food", "DE", "low")],
+                                      "merchant_id string, name string, category string, country string, risk_tier string")
+    out = enrich_transactions(base, accounts, merchants)
+    assert {r.txn_id: (r.to_country, r.merchant_country, r.is_international) for r in out.collect()} == {
+        "t1": ("FR", None, True), "t2": (None, "DE", True), "t3": ("FR", "DE", True), "t4": (None, None, False), "t5": (None, None, False)}
+    assert "Filter isnotnull(to_account_id" in out._jdf.queryExecution().analyzed().toString()

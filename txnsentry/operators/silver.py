@@ -86,12 +86,14 @@ def enrich_transactions(base: DataFrame, accounts: DataFrame, merchants: DataFra
                               F.col("country").alias("merchant_country"),
                               F.col("risk_tier").alias("merchant_risk_tier"))
 
-    # Payments have no receiver and transfers no merchant: spread those NULL
-    # keys so the left joins do not pile them into one partition.  Senders add
-    # the most text, so they come last and few shuffles carry it.
-    df = (base.withColumn("__to_key", spread_null_key("to_account_id", "txn_id"))
+    # Payments have no receiver, so they are not shuffled to look one up.  Transfers
+    # have no merchant: those NULL keys are spread, so that the left join does not pile
+    # them into one partition.  Senders add the most text, so they come last and few
+    # shuffles carry it.
+    known = F.col("to_account_id").isNotNull()
+    received = base.where(known).join(receivers, F.col("to_account_id") == F.col("__to_key"), "left").drop("__to_key")
+    df = (received.unionByName(base.where(~known).withColumn("to_country", F.lit(None).cast("string")))
           .withColumn("__m_key", spread_null_key("merchant_id", "txn_id"))
-          .join(receivers, "__to_key", "left").drop("__to_key")
           .join(payees, "__m_key", "left").drop("__m_key")
           .join(senders, "from_account_id", "inner"))
 

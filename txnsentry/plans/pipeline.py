@@ -19,7 +19,7 @@ from txnsentry.operators.dedup import drop_lineage
 from txnsentry.operators.gold import as_of_timestamp, build_gold_tables
 from txnsentry.operators.graph import TRANSFER_EDGE_COLUMNS, between_nodes, build_graph
 from txnsentry.operators.feed import valid_messages
-from txnsentry.operators.silver import build_silver_tables
+from txnsentry.operators.silver import silver_account, silver_customer, silver_merchant, silver_transaction
 from txnsentry.operators.upsert import replace_transactions, upsert_edges, upsert_nodes
 from txnsentry.plans.catalog import register_views
 from txnsentry.session import COMPRESSION
@@ -89,17 +89,18 @@ def current_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_silver(spark: SparkSession, root: str) -> DataFrame:
-    bronze = {name: drop_lineage(read_layer(spark, _table_path(root, f"bronze_{name}"))) for name in SOURCE_ORDER[:-1]}
-    silver = build_silver_tables(bronze["dim_customer"], bronze["dim_merchant"], bronze["dim_account"],
-                                 current_transactions(spark, root))
-    paths = {}
-    for name, df in silver.as_dict().items():
-        paths[name] = _table_path(root, name)
-        if name == "silver_transaction":
-            write_by_day(df, paths[name])
-        else:
-            write_layer(df, paths[name])
-    return _counts(spark, paths)
+    """Write the silver tables; later ones are built from the stored earlier ones."""
+    customer, merchant, account = (drop_lineage(read_layer(spark, _table_path(root, f"bronze_{name}"))) for name in SOURCE_ORDER[:-1])
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        write_layer(df, _table_path(root, name))
+        return read_stored(spark, root, name)
+
+    customers = store("silver_customer", silver_customer(customer))
+    merchants = store("silver_merchant", silver_merchant(merchant))
+    accounts = store("silver_account", silver_account(account, customers))
+    write_by_day(silver_transaction(current_transactions(spark, root), accounts, merchants), _table_path(root, "silver_transaction"))
+    return _counts(spark, {name: _table_path(root, name) for name in SILVER_TABLES})
 
 
 def build_gold(spark: SparkSession, root: str, as_of=None) -> DataFrame:
