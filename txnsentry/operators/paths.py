@@ -41,8 +41,8 @@ def triangles(edges: DataFrame) -> DataFrame:
     ranked = (pairs.join(deg.select(F.col("n").alias("a"), F.col("d").alias("da")), "a")
               .join(deg.select(F.col("n").alias("b"), F.col("d").alias("db")), "b"))
     a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
-    oriented = ranked.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
-                             F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"))
+    oriented = materialize(ranked.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
+                                         F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v")))
     first = oriented.select(F.col("u").alias("p"), F.col("v").alias("q"))
     second = oriented.select(F.col("u").alias("q"), F.col("v").alias("r"))
     closing = oriented.select(F.col("u").alias("p"), F.col("v").alias("r"))
@@ -193,8 +193,7 @@ def _self_closers(edges: DataFrame, hops: int) -> DataFrame:
         recip = directed.join(directed.select(F.col(DST).alias(SRC), F.col(SRC).alias(DST)), [SRC, DST], "left_semi")
         closers.append(recip.select(F.col(SRC).alias("account_id")))
     if hops >= 3:
-        t = triangles(edges)
-        closers += [t.select(F.col(c).alias("account_id")) for c in ("x", "y", "z")]
+        closers.append(triangles(edges).select(F.explode(F.array("x", "y", "z")).alias("account_id")))
     selfs = closers[0]
     for df in closers[1:]:
         selfs = selfs.unionAll(df)
@@ -254,18 +253,19 @@ def approx_neighbourhood_sizes(accounts: DataFrame, edges: DataFrame, hops: int
     """
     if not 1 <= hops <= 3:
         raise ValueError("hops must be between 1 and 3")
-    pairs = undirected_pairs(edges)
+    pairs = materialize(undirected_pairs(edges))  # every hop reads them
     adj = (pairs.select(F.col("a").alias("node"), F.col("b").alias("nbr"))
            .unionAll(pairs.select(F.col("b").alias("node"), F.col("a").alias("nbr"))))
     ids = accounts.select(F.col("account_id").alias("node"))
     nodes = ids.unionAll(adj.select("node")).distinct()
     sketches = materialize(nodes.groupBy("node").agg(F.hll_sketch_agg("node", lg_k).alias("sk")))
-    for _ in range(hops):
+    for hop in range(hops):
         incoming = adj.join(sketches.withColumnRenamed("node", "nbr"), "nbr").select("node", "sk")
-        sketches = materialize(incoming.unionAll(sketches).groupBy("node")
-                               .agg(F.hll_union_agg("sk", True).alias("sk")))
-    others = sketches.select(F.col("node").alias("account_id"),
-                             (F.hll_sketch_estimate("sk") - 1).alias("others"))
+        merged = incoming.unionAll(sketches).groupBy("node").agg(F.hll_union_agg("sk", True).alias("sk"))
+        sketches = materialize(merged) if hop < hops - 1 else merged
+    # Of the last and largest sketches only the estimates are stored.
+    others = materialize(sketches.select(F.col("node").alias("account_id"),
+                                         (F.hll_sketch_estimate("sk") - 1).alias("others")))
     closers = _self_closers(edges, hops)
     return (accounts.select("account_id").join(others, "account_id", "left").join(closers, "account_id", "left")
             .select("account_id", (F.greatest(F.coalesce("others", F.lit(0)), F.lit(0))
