@@ -6,6 +6,7 @@ import glob
 import os
 
 from builders import accounts_of, edges
+from txnsentry.jobs import silver_tables
 from txnsentry.operators.centrality import betweenness
 from txnsentry.operators.graph import numbered
 from txnsentry.operators.paths import neighbourhood_sizes
@@ -33,3 +34,16 @@ def test_neighbourhoods_move_lists_of_numbers(spark):
     sizes = neighbourhood_sizes(accounts_of(spark, ["hub", *"abcd"]), star, checkpoint=False)
     assert "collect_list" in sizes._jdf.queryExecution().optimizedPlan().toString()
     assert {r.cluster_size for r in sizes.collect()} == {4}
+
+
+def test_neighbourhoods_are_the_same_with_long_lists_opened(spark):
+    pairs = [("hub", f"made-up-{i}") for i in range(12)] + [(f"made-up-{i}", f"made-up-{i + 1}") for i in range(5)] + [("far", "made-up-11")]
+    accounts, links = accounts_of(spark, sorted({a for pair in pairs for a in pair})), edges(spark, pairs)
+    joined, opened, mixed = ({r.account_id: r.cluster_size for r in neighbourhood_sizes(accounts, links, longest=n).collect()} for n in (1000, 0, 20))
+    assert joined == opened == mixed and joined["hub"] == 14 and joined["far"] == 13
+
+
+def test_unread_lookups_are_left_out(spark, sf0001):
+    txn = silver_tables(spark, sf0001).transaction
+    plan = txn.select("from_account_id", "amount")._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftOuter" not in plan and "LeftOuter" in txn._jdf.queryExecution().optimizedPlan().toString()

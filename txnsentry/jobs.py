@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from txnsentry.operators import (associations, centrality, components, dense, detectors, fraud_model, graph as graph_ops, history, paths, quality,
                                  reports)
 from txnsentry.operators.feed import feed_rejects as _feed_rejects, valid_messages
-from txnsentry.operators.gold import (CUSTOMER_INPUTS, GOLD_INPUTS, Gold, account_activity as _account_activity,
+from txnsentry.operators.gold import (CUSTOMER_INPUTS, GOLD_INPUTS, NETWORK_INPUTS, Gold, account_activity as _account_activity,
                                      approx_customer_distincts as _approx_customer_distincts, build_gold_tables,
+                                     gold_account_features as _gold_account_features,
                                      gold_customer_features as _gold_customer_features,
-                                     gold_merchant_risk as _gold_merchant_risk, ts_literal)
+                                     gold_merchant_risk as _gold_merchant_risk,
+                                     gold_transaction_pairs as _gold_transaction_pairs, ts_literal)
 from txnsentry.operators.graph import Graph, build_graph
 from txnsentry.operators.silver import Silver, build_silver_tables, silver_rejects as _silver_rejects
 from txnsentry.operators.upsert import merge_increment
@@ -56,6 +59,21 @@ def graph_tables(spark: SparkSession, folder: str, as_of=None) -> Graph:
     return _graph(s, materialize(s.transaction.select(*GOLD_INPUTS)), as_of)
 
 
+def transfer_network(spark: SparkSession, folder: str) -> Graph:
+    """The graph for searches along transfers: accounts with only their ids, transfers with only their count and amount.
+
+    Its other tables are described but not computed.
+    """
+    s = silver_tables(spark, folder)
+    txn = materialize(s.transaction.select(*NETWORK_INPUTS))
+    accounts = materialize(graph_ops.account_nodes(_gold_account_features(txn, s.account)).select("account_id"))
+    transfers = graph_ops.transfer_edges(_gold_transaction_pairs(txn), accounts)
+    g = build_gold_tables(s.transaction, s.customer, s.account, s.merchant)
+    described = build_graph(g.customer_features, g.account_features, g.transaction_pairs, g.merchant_risk)
+    return replace(described, accounts=accounts,
+                   transfers=materialize(transfers.select("from_account_id", "to_account_id", "txn_count", "total_amount")))
+
+
 # Silver and gold tables.
 
 def silver_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,15 +159,15 @@ def edge_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rings_3(spark: SparkSession, folder: str) -> DataFrame:
-    return paths.rings_3(graph_tables(spark, folder))
+    return paths.rings_3(transfer_network(spark, folder), store_edges=False)
 
 
 def rings_4(spark: SparkSession, folder: str) -> DataFrame:
-    return paths.rings_4(graph_tables(spark, folder))
+    return paths.rings_4(transfer_network(spark, folder), store_edges=False)
 
 
 def ring_rotations(spark: SparkSession, folder: str) -> DataFrame:
-    return paths.ring_rotations(graph_tables(spark, folder))
+    return paths.ring_rotations(transfer_network(spark, folder), store_edges=False)
 
 
 def high_velocity_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,11 +195,11 @@ def cross_border_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return paths.cluster_stats(graph_tables(spark, folder))
+    return paths.cluster_stats(transfer_network(spark, folder), store_edges=False)
 
 
 def cycles(spark: SparkSession, folder: str) -> DataFrame:
-    return paths.cycles(graph_tables(spark, folder))
+    return paths.cycles(transfer_network(spark, folder), store_edges=False)
 
 
 # Detectors.
@@ -463,23 +481,23 @@ def merchant_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def communities(spark: SparkSession, folder: str) -> DataFrame:
-    g = graph_tables(spark, folder)
-    return components.communities(materialize(g.accounts.select("account_id")), g.transfers)
+    g = transfer_network(spark, folder)
+    return components.communities(g.accounts, g.transfers)
 
 
 def dense_communities(spark: SparkSession, folder: str) -> DataFrame:
-    g = graph_tables(spark, folder)
-    return dense.dense_communities(materialize(g.accounts.select("account_id")), g.transfers)
+    g = transfer_network(spark, folder)
+    return dense.dense_communities(g.accounts, g.transfers)
 
 
 def betweenness(spark: SparkSession, folder: str) -> DataFrame:
-    g = graph_tables(spark, folder)
-    return centrality.betweenness(materialize(g.accounts.select("account_id")), g.transfers)
+    g = transfer_network(spark, folder)
+    return centrality.betweenness(g.accounts, g.transfers)
 
 
 def approx_betweenness(spark: SparkSession, folder: str) -> DataFrame:
-    g = graph_tables(spark, folder)
-    return centrality.approx_betweenness(materialize(g.accounts.select("account_id")), g.transfers)
+    g = transfer_network(spark, folder)
+    return centrality.approx_betweenness(g.accounts, g.transfers)
 
 
 def approx_customer_distincts(spark: SparkSession, folder: str) -> DataFrame:
@@ -489,14 +507,11 @@ def approx_customer_distincts(spark: SparkSession, folder: str) -> DataFrame:
 
 def neighbourhood_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Per account node, the distinct accounts within three undirected hops (the rows behind cluster_stats)."""
-    g = graph_tables(spark, folder)
-    return paths.neighbourhood_sizes(materialize(g.accounts.select("account_id")),
-                                     materialize(g.transfers.select("from_account_id", "to_account_id",
-                                                                    "total_amount", "txn_count")))
+    g = transfer_network(spark, folder)
+    return paths.neighbourhood_sizes(g.accounts, g.transfers)
 
 
 def approx_neighbourhood_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch-based estimate of neighbourhood_sizes, for graphs whose hubs make the exact measure quadratic."""
-    g = graph_tables(spark, folder)
-    return paths.approx_neighbourhood_sizes(materialize(g.accounts.select("account_id")),
-                                            materialize(g.transfers.select("from_account_id", "to_account_id")))
+    g = transfer_network(spark, folder)
+    return paths.approx_neighbourhood_sizes(g.accounts, g.transfers)

@@ -57,6 +57,8 @@ CUSTOMER_INPUTS = ("from_customer_id", "merchant_id", "txn_timestamp", "amount",
                    "is_international")
 # Every transaction column that the gold tables read.
 GOLD_INPUTS = (*CUSTOMER_INPUTS, "from_account_id", "to_account_id", "txn_date")
+# What the account features and transaction pairs read, without any looked-up column.
+NETWORK_INPUTS = ("from_account_id", "to_account_id", "txn_timestamp", "amount", "hour_of_day", "is_flagged", "txn_date")
 
 
 def merchants_per_customer(txn: DataFrame, as_of: dt.datetime) -> DataFrame:

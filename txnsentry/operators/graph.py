@@ -83,7 +83,8 @@ def numbered(ids: DataFrame) -> DataFrame:
     Searches that meet an id many times carry its number, a tenth of its size.
     """
     row = F.monotonically_increasing_id()
-    stored = materialize(ids.toDF("account_id").where("account_id IS NOT NULL").distinct().withColumn("row", row))
+    stored = materialize(ids.toDF("account_id").where("account_id IS NOT NULL").distinct()
+                         .sortWithinPartitions("account_id").withColumn("row", row))
     # Rows are numbered within their partition, whose own number stands in the upper bits.
     part = F.shiftright("row", 33)
     sizes = stored.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("size"))

@@ -200,7 +200,27 @@ def _self_closers(edges: DataFrame, hops: int) -> DataFrame:
     return selfs.distinct().withColumn("itself", F.lit(1))
 
 
-def neighbourhood_sizes(accounts: DataFrame, edges: DataFrame, hops: int = 3, checkpoint: bool = True) -> DataFrame:
+def _gather(adj: DataFrame, lists: DataFrame, longest: int, checkpoint: bool) -> DataFrame:
+    """(node, nodes): for every account the distinct others among its neighbours and the ``nodes`` of their lists.
+
+    Lists are joined to one array per account, which takes a tenth of the memory of a row per
+    pair.  Accounts whose lists hold more than ``longest`` numbers are opened into rows instead.
+    """
+    root = F.col("root")
+    lengths = adj.join(lists.select("node", F.size("nodes").alias("n")), "node").groupBy("root").agg(F.sum("n").alias("n"))
+    busy = lengths.where(F.col("n") > longest).select("root")
+    busy = materialize(busy) if checkpoint else busy
+    met = adj.join(lists, "node").select("root", F.array_append("nodes", F.col("node")).alias("nodes"))
+    joined = (met.join(busy, "root", "left_anti").groupBy("root")
+              .agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))
+              .select(root.alias("node"), F.array_remove("nodes", root).alias("nodes")))
+    opened = (met.join(busy, "root", "left_semi").repartition("root").select("root", F.explode("nodes").alias("node"))
+              .where("root != node").distinct().groupBy("root").agg(F.collect_list("node").alias("nodes")))
+    return joined.unionAll(opened)
+
+
+def neighbourhood_sizes(accounts: DataFrame, edges: DataFrame, hops: int = 3, checkpoint: bool = True,
+                        longest: int = 1_000_000) -> DataFrame:
     """account_id and the number of distinct accounts reachable over 1..hops undirected edges without reusing one.
 
     Other accounts count when within ``hops`` undirected steps.  Each account
@@ -215,15 +235,12 @@ def neighbourhood_sizes(accounts: DataFrame, edges: DataFrame, hops: int = 3, ch
     links = by_number(edges, numbers)
     links = materialize(links) if checkpoint else links
     pairs = undirected_pairs(links)
+    pairs = materialize(pairs) if checkpoint else pairs
     adj = pairs.select(F.col("a").alias("root"), F.col("b").alias("node")).unionAll(pairs.select("b", "a"))
-    reached = adj
+    lists = adj.groupBy(F.col("root").alias("node")).agg(F.collect_list(adj["node"]).alias("nodes"))
     for _ in range(2, hops + 1):
-        lists = reached.groupBy(F.col("root").alias("node")).agg(F.collect_list("node").alias("nodes"))
-        lists = materialize(lists) if checkpoint else lists
-        # Lists meet at their root before they are opened, so only lists are shuffled.
-        met = adj.join(lists, "node").select("root", F.array_append("nodes", F.col("node")).alias("nodes")).repartition("root")
-        reached = met.select("root", F.explode("nodes").alias("node")).where("root != node").distinct()
-    others = reached.groupBy(F.col("root").alias("n")).agg(F.count(F.lit(1)).alias("others"))
+        lists = _gather(adj, materialize(lists) if checkpoint else lists, longest, checkpoint)
+    others = lists.select(F.col("node").alias("n"), F.size("nodes").alias("others"))
 
     selfs = _self_closers(links, hops).withColumnRenamed("account_id", "n")
     sizes = numbers.join(others, "n", "left").join(selfs, "n", "left").select(

@@ -80,12 +80,13 @@ def enrich_transactions(base: DataFrame, accounts: DataFrame, merchants: DataFra
                               F.col("customer_name").alias("from_customer_name"),
                               F.col("customer_country").alias("from_country"),
                               F.col("account_type").alias("from_account_type"))
-    receivers = accounts.select(F.col("account_id").alias("__to_key"), F.col("customer_country").alias("to_country"))
+    receivers = accounts.select(F.col("account_id").alias("__to_key"), F.col("customer_country").alias("to_country")).dropDuplicates(["__to_key"])
     payees = merchants.select(F.col("merchant_id").alias("__m_key"), F.col("name").alias("merchant_name"),
                               F.col("category").alias("merchant_category"),
                               F.col("country").alias("merchant_country"),
-                              F.col("risk_tier").alias("merchant_risk_tier"))
+                              F.col("risk_tier").alias("merchant_risk_tier")).dropDuplicates(["__m_key"])
 
+    # Receivers and merchants are told to be unique, so that Spark leaves out a lookup whose columns nobody reads.
     # Payments have no receiver, so they are not shuffled to look one up.  Transfers
     # have no merchant: those NULL keys are spread, so that the left join does not pile
     # them into one partition.  Senders add the most text, so they come last and few
