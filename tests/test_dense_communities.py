@@ -6,6 +6,7 @@ from itertools import combinations
 
 from builders import accounts_of, edges
 
+from txnsentry.operators import dense
 from txnsentry.operators.dense import dense_communities
 
 
@@ -31,3 +32,10 @@ def test_groups_joined_by_few_transfers_are_told_apart(spark):
 
 def test_without_pairs_every_account_is_alone(spark):
     assert found(spark, ["x", "y"], [("x", "x")]) == [["x"], ["y"]]
+
+
+def test_rounds_move_numbers_instead_of_ids(spark, monkeypatch):
+    seen, search = [], dense.modular_groups
+    monkeypatch.setattr(dense, "modular_groups", lambda links: seen.append(dict(links.dtypes)) or search(links))
+    assert found(spark, ["x", "y", "z"], [("y", "x")]) == [["x", "y"], ["z"]]
+    assert seen == [{"node": "int", "other": "int", "weight": "double"}]

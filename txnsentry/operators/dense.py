@@ -4,7 +4,8 @@ Accounts start alone.  In each round every account weighs the groups around it,
 half of those that would gain by it move to the best one; were all to move at once, neighbours
 would keep swapping places.  When hardly any move is left, each group becomes one node of a
 smaller graph and the rounds go on there.  A last series over the single accounts mends what
-moving whole groups could not.  Each round is stored in the shared folder.
+moving whole groups could not.  Each round is stored in the shared folder, with numbers in place
+of account ids.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnsentry.operators.components import DST, SRC, connected_components
+from txnsentry.operators.graph import numbered
 from txnsentry.session import materialize
 
 
@@ -83,13 +85,13 @@ def dense_communities(accounts: DataFrame, edges: DataFrame) -> DataFrame:
     A group whose members are not all tied together inside it is split into its connected parts,
     which never lowers the modularity.
     """
-    own = accounts.select("account_id").distinct()
-    links = materialize(account_pairs(edges.join(own.withColumnRenamed("account_id", SRC), SRC, "left_semi")
-                                      .join(own.withColumnRenamed("account_id", DST), DST, "left_semi")))
+    numbers = numbered(accounts.select("account_id"))
+    known = edges.join(numbers.toDF(SRC, "one"), SRC).join(numbers.toDF(DST, "other"), DST)
+    links = materialize(account_pairs(known.select(F.col("one").alias(SRC), F.col("other").alias(DST), "txn_count")))
     groups = materialize(modular_groups(links))
     inside = (links.join(groups, "node").join(groups.select(F.col("node").alias("other"), F.col("label").alias("other_label")), "other")
               .where(F.col("label") == F.col("other_label")).select("node", "other"))
-    found = own.join(connected_components(inside).withColumnRenamed("node", "account_id"), "account_id", "left")
-    found = found.select("account_id", F.coalesce("component", "account_id").alias("community_id"))
-    sizes = found.groupBy("community_id").agg(F.count(F.lit(1)).alias("community_size"))
-    return found.join(sizes, "community_id").select("account_id", "community_id", "community_size")
+    found = numbers.join(connected_components(inside).withColumnRenamed("node", "n"), "n", "left")
+    found = materialize(found.select("account_id", F.coalesce("component", "n").alias("component")))
+    named = found.groupBy("component").agg(F.min("account_id").alias("community_id"), F.count(F.lit(1)).alias("community_size"))
+    return found.join(named, "component").select("account_id", "community_id", "community_size")
