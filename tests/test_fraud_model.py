@@ -43,3 +43,9 @@ def test_scores_rank_later_fraud_and_ignore_later_labels(spark, silver, tmp_path
     rows = fraud_model.features(txn.where(day), accounts).where(late)
     alone = fraud_model.score(PipelineModel.load(str(tmp_path / "model")), rows).toPandas().merge(scores, on="txn_id")
     assert len(alone) > 100 and (alone["fraud_score_x"] - alone["fraud_score_y"]).abs().max() < 1e-9
+
+
+def test_features_are_joined_by_row_number(spark, silver):
+    plan = fraud_model.features(*silver)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert any("row#" in line for line in joins) and not any("txn_id#" in line for line in joins)

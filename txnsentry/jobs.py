@@ -240,8 +240,7 @@ def score_detectors(spark: SparkSession, folder: str) -> DataFrame:
 def fraud_scores(spark: SparkSession, folder: str, cutoff: str = fraud_model.DEFAULT_CUTOFF) -> DataFrame:
     """Scores of the transactions from ``cutoff`` on, by a model fitted on the earlier ones and saved in the work folder."""
     s = silver_tables(spark, folder)
-    txn = materialize(s.transaction.select(*fraud_model.INPUTS))
-    return fraud_model.fit_and_score(txn, s.account, os.path.join(fresh_work_dir(spark, "fraud_model"), "model"), cutoff)
+    return fraud_model.fit_and_score(s.transaction, s.account, os.path.join(fresh_work_dir(spark, "fraud_model"), "model"), cutoff)
 
 
 # Reports.

@@ -27,29 +27,38 @@ FEATURES = ("amount", "relative_amount", "hour_count", "hour_payments", "large_c
 
 
 def features(txn: DataFrame, accounts: DataFrame) -> DataFrame:
-    """txn_id, txn_timestamp, label and ``FEATURES`` of every transaction with a time."""
-    rows = txn.select(*INPUTS).where(F.col("txn_timestamp").isNotNull()).withColumn("value", F.col("amount").cast("double"))
-    paid = F.col("merchant_id").isNotNull()
+    """txn_id, txn_timestamp, label and ``FEATURES`` of every transaction with a time.
+
+    Transactions are stored with a row number.  Each group of features is found from the few columns
+    it needs and brought back by that number, so whole rows are shuffled only once.
+    """
+    opened = accounts.select(F.col("account_id").alias("from_account_id"), "opened_at")
+    stored = materialize(txn.select(*INPUTS).where(F.col("txn_timestamp").isNotNull()).join(opened, "from_account_id", "left")
+                         .withColumn("row", F.monotonically_increasing_id()))
+    value, paid = F.col("amount").cast("double"), F.col("merchant_id").isNotNull()
     low, high = NEAR_THRESHOLD
-    rows = trailing_counts(rows, "from_account_id", "txn_timestamp", 3600, measures={
-        "hour_count": F.count(F.lit(1)), "hour_payments": F.count_if(paid & (F.col("value") < LARGE))})
+    hours = trailing_counts(stored.select("row", "from_account_id", "txn_timestamp", (paid & (value < LARGE)).alias("small")),
+                            "from_account_id", "txn_timestamp", 3600,
+                            measures={"hour_count": F.count(F.lit(1)), "hour_payments": F.count_if("small")})
     # Long windows only hold the large amounts, of which there are few.
-    large = rows.where(F.col("value") >= LARGE).select("txn_id", "from_account_id", "to_account_id", "txn_timestamp", "value")
-    recent = trailing_counts(large, "from_account_id", "txn_timestamp", 7 * DAY_SECONDS, measures={
+    large = stored.where(value >= LARGE).select("row", "from_account_id", "to_account_id", "txn_timestamp", value.alias("value"))
+    recent = trailing_counts(large.drop("to_account_id"), "from_account_id", "txn_timestamp", 7 * DAY_SECONDS, measures={
         "large_count": F.count(F.lit(1)), "near_count": F.count_if((F.col("value") >= low) & (F.col("value") < high))})
     pairs = trailing_counts(large.where("to_account_id IS NOT NULL").withColumn("pair", F.struct("from_account_id", "to_account_id")),
                             "pair", "txn_timestamp", 7 * DAY_SECONDS, measures={"pair_count": F.count(F.lit(1)), "pair_amount": F.sum("value")})
-    known = point_in_time_features(txn).select("txn_id", F.col("avg_amount_30d").cast("double").alias("usual"), F.col("txn_count_7d").alias("earlier_week"))
-    opened = accounts.select(F.col("account_id").alias("from_account_id"), "opened_at")
-    out = (rows.join(recent.select("txn_id", "large_count", "near_count"), "txn_id", "left")
-           .join(pairs.select("txn_id", "pair_count", "pair_amount"), "txn_id", "left").join(known, "txn_id").join(opened, "from_account_id", "left"))
+    # No feature counts a customer's merchants, so they are not handed over.
+    known = point_in_time_features(stored.withColumns({"txn_id": F.col("row"), "merchant_id": F.lit(None).cast("string")})).select(
+        F.col("txn_id").alias("row"), F.col("avg_amount_30d").cast("double").alias("usual"), F.col("txn_count_7d").alias("earlier_week"))
     age = (F.unix_seconds("txn_timestamp") - F.unix_seconds("opened_at")) / DAY_SECONDS
-    derived = {
-        "amount": F.col("value"), "relative_amount": F.col("value") / (F.coalesce("usual", F.lit(0.0)) + 50), "account_days": F.coalesce(age, F.lit(-1.0)),
-        "is_transfer": F.col("to_account_id").isNotNull(), "is_payment": paid, "is_abroad": F.col("is_international"),
-        "is_risky": F.coalesce(F.col("merchant_risk_tier") == "high", F.lit(False)), **{c: F.coalesce(F.lower("channel") == c, F.lit(False)) for c in CHANNELS}}
-    return out.select("txn_id", "txn_timestamp", F.col("is_flagged").cast("int").alias("label"),
-                      *(F.coalesce(derived.get(f, F.col(f)).cast("double"), F.lit(0.0)).alias(f) for f in FEATURES))
+    own = {
+        "amount": value, "account_days": F.coalesce(age, F.lit(-1.0)), "is_transfer": F.col("to_account_id").isNotNull(), "is_payment": paid,
+        "is_abroad": F.col("is_international"), "is_risky": F.coalesce(F.col("merchant_risk_tier") == "high", F.lit(False)),
+        **{c: F.coalesce(F.lower("channel") == c, F.lit(False)) for c in CHANNELS}}
+    rows = stored.select("row", "txn_id", "txn_timestamp", F.col("is_flagged").cast("int").alias("label"), *(c.alias(name) for name, c in own.items()))
+    out = (rows.join(hours.select("row", "hour_count", "hour_payments"), "row").join(known, "row")
+           .join(recent.select("row", "large_count", "near_count"), "row", "left").join(pairs.select("row", "pair_count", "pair_amount"), "row", "left")
+           .withColumn("relative_amount", F.col("amount") / (F.coalesce("usual", F.lit(0.0)) + 50)))
+    return out.select("txn_id", "txn_timestamp", "label", *(F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in FEATURES))
 
 
 def fit(known: DataFrame) -> PipelineModel:
